@@ -14,7 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from survey_mart.operators.flatten import flatten_submissions
-from survey_mart.plans import model
+from survey_mart.plans import diagnostics, model, reports
+from survey_mart.sources.landed import of_survey, responded_on_or_after
 from survey_mart.settings import LoadSettings
 from survey_mart.sources.tables import TableFolder
 
@@ -98,3 +99,182 @@ def fact_backfill(spark: SparkSession, folder: str, settings: LoadSettings = DEF
     t = TableFolder(spark, folder)
     return model.fact_rows(staging_of(spark, folder), t.dim_survey, t.dim_question,
                            t.dim_respondent, settings, as_of=None)
+
+
+# ---- data-quality checks ---------------------------------------------------------------------
+
+def survey_lookup(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Each survey name and window end of staging with the survey key it resolves to."""
+    t = TableFolder(spark, folder)
+    return diagnostics.survey_lookup(staging_of(spark, folder), t.dim_survey, settings)
+
+
+def survey_window_conflicts(spark: SparkSession, folder: str,
+                            settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Window end dates shared by several surveys, which the end-date check silently drops."""
+    t = TableFolder(spark, folder)
+    return diagnostics.survey_window_conflicts(staging_of(spark, folder), t.dim_survey, settings)
+
+
+def unloadable_questions(spark: SparkSession, folder: str,
+                         settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Questions of staging that can never get a question row, with the reason."""
+    t = TableFolder(spark, folder)
+    return diagnostics.unloadable_questions(staging_of(spark, folder), t.dim_survey,
+                                            t.dim_response_item, t.dim_question, settings)
+
+
+def unmatched_respondents(spark: SparkSession, folder: str,
+                          settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Participants who get no respondent row, with the first reason they are dropped."""
+    t = TableFolder(spark, folder)
+    return diagnostics.unmatched_respondents(staging_of(spark, folder), t.students, t.schools,
+                                             settings)
+
+
+def roster_placement(spark: SparkSession, folder: str,
+                     settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Every roster student placed in schools by campus and inclusive grade band."""
+    t = TableFolder(spark, folder)
+    return diagnostics.roster_placement(t.students, t.schools, settings)
+
+
+def overlapping_grade_bands(spark: SparkSession, folder: str,
+                            settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Students placed in more than one school."""
+    t = TableFolder(spark, folder)
+    return diagnostics.overlapping_grade_bands(t.students, t.schools, settings)
+
+
+def case_twin_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of participant ids that differ only in letter case."""
+    return diagnostics.case_twin_participants(TableFolder(spark, folder).pulse_responses)
+
+
+def untyped_response_items(spark: SparkSession, folder: str,
+                           settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Choice labels of staging without a typed scale item."""
+    t = TableFolder(spark, folder)
+    return diagnostics.untyped_response_items(staging_of(spark, folder), t.dim_response_item,
+                                              settings)
+
+
+def orphan_facts(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Fact rows whose question or respondent is missing from its dimension."""
+    t = TableFolder(spark, folder)
+    return diagnostics.orphan_facts(t.fact_response, t.dim_question, t.dim_respondent, settings)
+
+
+def duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows loaded more than once."""
+    return diagnostics.duplicate_facts(TableFolder(spark, folder).fact_response)
+
+
+# ---- reports ---------------------------------------------------------------------------------
+
+def favorable_rate_by_question(spark: SparkSession, folder: str,
+                               settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Share of favourable answers per loaded question."""
+    t = TableFolder(spark, folder)
+    return reports.favorable_rate_by_question(t.fact_response, t.dim_question,
+                                              t.dim_response_item, settings)
+
+
+def response_distribution(spark: SparkSession, folder: str,
+                          settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Count and share of each answer label per loaded question."""
+    t = TableFolder(spark, folder)
+    return reports.response_distribution(t.fact_response, t.dim_question, settings)
+
+
+def participation_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions, participants and empty submissions per survey window."""
+    return reports.participation_by_window(TableFolder(spark, folder).pulse_responses)
+
+
+def participation_rate_by_school(spark: SparkSession, folder: str,
+                                 settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Respondents per survey and school against the students placed there."""
+    t = TableFolder(spark, folder)
+    return reports.participation_rate_by_school(t.dim_respondent, t.students, t.schools, settings)
+
+
+def favorable_rate_by_subgroup(spark: SparkSession, folder: str,
+                               settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Favourable share per survey and demographic subgroup."""
+    t = TableFolder(spark, folder)
+    return reports.favorable_rate_by_subgroup(t.fact_response, t.dim_question,
+                                              t.dim_response_item, t.dim_respondent, settings)
+
+
+def domain_scores(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Mean scale value per survey and question domain."""
+    t = TableFolder(spark, folder)
+    return reports.domain_scores(t.fact_response, t.dim_question, t.dim_response_item, settings)
+
+
+def favorable_trend_by_question(spark: SparkSession, folder: str,
+                                settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Favourable share of each question across successive windows, with the change."""
+    t = TableFolder(spark, folder)
+    return reports.favorable_trend_by_question(t.fact_response, t.dim_question,
+                                               t.dim_response_item, t.dim_survey, settings)
+
+
+def needs_assistance_followup(spark: SparkSession, folder: str,
+                              as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                              settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Students who asked for help in the last two weeks, latest request first."""
+    t = TableFolder(spark, folder)
+    return reports.needs_assistance_followup(t.pulse_responses, t.students, t.schools, as_of,
+                                             settings)
+
+
+def comments_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text comments with their question, naming only respondents who agreed."""
+    return reports.comments_export(TableFolder(spark, folder).pulse_responses)
+
+
+def multi_select_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each option of a select-all question is chosen."""
+    return reports.multi_select_counts(staging_of(spark, folder))
+
+
+def skip_rate_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of skipped answers per window and question."""
+    return reports.skip_rate_by_question(TableFolder(spark, folder).pulse_responses)
+
+
+def approx_distinct_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct participants per survey window."""
+    return reports.approx_distinct_respondents(TableFolder(spark, folder).pulse_responses)
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of the chosen scale number per question."""
+    return reports.approx_value_quantiles(staging_of(spark, folder))
+
+
+def stratified_sample_submissions(spark: SparkSession, folder: str, fraction: float = 0.1,
+                                  seed: int = 7) -> DataFrame:
+    """A reproducible sample of submission ids, with every landed copy of each."""
+    landed = TableFolder(spark, folder).pulse_responses
+    return reports.counted(reports.sample_submissions(landed, fraction, seed))
+
+
+def source_after_filter(spark: SparkSession, folder: str, after: str = "2025-01-06") -> DataFrame:
+    """Landed submissions responded on or after a date, as the feed's date parameter reads."""
+    landed = TableFolder(spark, folder).pulse_responses
+    return reports.counted(responded_on_or_after(landed, after))
+
+
+def source_survey_filter(spark: SparkSession, folder: str, pulse_id: int = 12,
+                         pulse_window_id: int | None = None) -> DataFrame:
+    """Landed submissions of one survey (and window), as the feed's survey filters read."""
+    landed = TableFolder(spark, folder).pulse_responses
+    return reports.counted(of_survey(landed, pulse_id, pulse_window_id))
+
+
+def page_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed submissions and staging rows per landing run and page."""
+    return reports.page_row_counts(TableFolder(spark, folder).pulse_responses)
