@@ -13,8 +13,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from survey_mart.operators.flatten import flatten_submissions
-from survey_mart.plans import diagnostics, model, reports
+from survey_mart.operators.flatten import flatten_submissions, with_response_count
+from survey_mart.plans import diagnostics, feed, model, reports
+from survey_mart.sources.feed_pages import land_pages, rejected_pages
 from survey_mart.sources.landed import of_survey, responded_on_or_after
 from survey_mart.settings import LoadSettings
 from survey_mart.sources.tables import TableFolder
@@ -278,3 +279,44 @@ def source_survey_filter(spark: SparkSession, folder: str, pulse_id: int = 12,
 def page_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Landed submissions and staging rows per landing run and page."""
     return reports.page_row_counts(TableFolder(spark, folder).pulse_responses)
+
+
+# ---- fetched feed pages ----------------------------------------------------------------------
+
+def land_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions of every usable fetched page, with the page they came from."""
+    fed = land_pages(TableFolder(spark, folder).feed_pages)
+    return with_response_count(fed.drop("submission_index"))
+
+
+def rejected_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched page rows that give no submissions, with the reason."""
+    return rejected_pages(TableFolder(spark, folder).feed_pages)
+
+
+def feed_page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetched page: usable or not, end of feed or not, submissions and staging rows."""
+    return feed.feed_page_counts(TableFolder(spark, folder).feed_pages)
+
+
+def feed_run_page_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run: the first empty page, data pages before it, pages fetched again."""
+    return feed.feed_run_page_count(TableFolder(spark, folder).feed_pages)
+
+
+def validate_feed_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of a fed submission that cannot be converted, naming its field."""
+    return feed.validation_failures(TableFolder(spark, folder).feed_pages)
+
+
+def dedupe_resent_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per submission id across landed history and the new feed."""
+    t = TableFolder(spark, folder)
+    return feed.dedupe_resent(t.pulse_responses, t.feed_pages)
+
+
+def late_responses(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Fed submissions older than the incremental cursor, which a weekly run never fetches."""
+    t = TableFolder(spark, folder)
+    cursor = model.latest_response(staging_of(spark, folder)).first()["next_after"]
+    return feed.late_responses(t.feed_pages, t.pulse_responses, cursor, settings.broadcast_max_rows)
