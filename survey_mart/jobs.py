@@ -9,16 +9,21 @@ parameters are keyword arguments with the site's usual values.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
-from survey_mart.plans import diagnostics, feed, model, reports
+from survey_mart.plans import diagnostics, feed, model, reports, runs
+from survey_mart.plans.store import TableStore, scratch_root
+from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING
+from survey_mart.streaming import feed_stream
 from survey_mart.sources.feed_pages import land_pages, rejected_pages
 from survey_mart.sources.landed import of_survey, responded_on_or_after
 from survey_mart.settings import LoadSettings
-from survey_mart.sources.tables import TableFolder
+from survey_mart.sources.tables import TableFolder, table_path
 
 DEFAULT = LoadSettings()
 
@@ -320,3 +325,190 @@ def late_responses(spark: SparkSession, folder: str, settings: LoadSettings = DE
     t = TableFolder(spark, folder)
     cursor = model.latest_response(staging_of(spark, folder)).first()["next_after"]
     return feed.late_responses(t.feed_pages, t.pulse_responses, cursor, settings.broadcast_max_rows)
+
+
+# ---- whole runs --------------------------------------------------------------------------------
+
+def seeded_store(spark: SparkSession, folder: str, with_staging: bool = False) -> TableStore:
+    """A fresh table store started from the folder's model tables (and its staging)."""
+    t = TableFolder(spark, folder)
+    store = TableStore.fresh(spark)
+    store.seed({name: getattr(t, name) for name in MODEL_LOAD_ORDER})
+    if with_staging:
+        store.replace("staging", staging_of(spark, folder))
+    return store
+
+
+def _counts(spark: SparkSession, counts: dict[str, int], column: str) -> DataFrame:
+    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()],
+                                 f"table_name string, {column} bigint")
+
+
+def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a staging table holding an earlier run with this run's rows, then read it back."""
+    t = TableFolder(spark, folder)
+    store = TableStore.fresh(spark)
+    store.replace("staging", flatten_submissions(land_pages(t.feed_pages)))
+    store.replace("staging", staging_of(spark, folder), keep_if_empty=True)
+    return store.read("staging")
+
+
+def load_model(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+               settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Load the star schema from staging: four dimensions then facts; rows appended per table."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    counts = runs.load_model(store, store.read("staging"), t.students, t.schools, settings, as_of)
+    return _counts(spark, counts, "rows_written")
+
+
+def incremental_run(spark: SparkSession, folder: str,
+                    as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                    settings: LoadSettings = DEFAULT) -> DataFrame:
+    """The weekly run over the fetched feed pages, after the landed history as staging."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    counts = runs.incremental_run(store, t.feed_pages, t.students, t.schools, settings, as_of)
+    return _counts(spark, counts, "rows_written")
+
+
+def full_reload(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Full reload of landed history and fetched pages, appending missing model rows."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder)
+    counts = runs.full_reload(store, t.pulse_responses, t.feed_pages, t.students, t.schools,
+                              settings, as_of)
+    return _counts(spark, counts, "rows_written")
+
+
+def fact_load_by_id(spark: SparkSession, folder: str, load_id: str = "run-2025-06-01",
+                    as_of: datetime = datetime(2024, 6, 9, 6, 0, 0),
+                    settings: LoadSettings = DEFAULT) -> DataFrame:
+    """The fact table after loading the same facts twice under one load id."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    for _ in range(2):
+        runs.load_model(store, store.read("staging"), t.students, t.schools, settings, as_of,
+                        load_id=load_id, steps=["fact_response"])
+    return store.read("fact_response", with_load_id=True)
+
+
+def resume_model_load(spark: SparkSession, folder: str,
+                      as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                      settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Table sizes after a load stopped before its fact step is restarted with its load id."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    load_id = f"model-{as_of:%Y%m%dT%H%M%S}"
+    runs.load_model(store, store.read("staging"), t.students, t.schools, settings, as_of,
+                    load_id=load_id, steps=MODEL_LOAD_ORDER[:4])
+    runs.load_model(store, store.read("staging"), t.students, t.schools, settings, as_of,
+                    load_id=load_id)
+    return _counts(spark, store.counts(), "total_rows")
+
+
+def purge_recent(spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 6, 9, 6, 0, 0),
+                 settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Rows removed per table when the last week's surveys are purged."""
+    store = seeded_store(spark, folder)
+    return _counts(spark, runs.purge_recent(store, settings, as_of), "rows_removed")
+
+
+def purge_and_reload(spark: SparkSession, folder: str,
+                     as_of: datetime = datetime(2024, 6, 9, 6, 0, 0),
+                     settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Table sizes after purging the last week and reloading that week's landing run."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder)
+    counts = runs.purge_and_reload(store, t.pulse_responses, t.students, t.schools, settings,
+                                   as_of)
+    return _counts(spark, counts, "total_rows")
+
+
+def weekly_replay(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Table sizes after replaying every landed weekly run in order."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder)
+    counts = runs.weekly_replay(store, t.pulse_responses, t.students, t.schools, settings)
+    return _counts(spark, counts, "total_rows")
+
+
+# ---- streaming -----------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    # The file source lists a folder or a pattern; this pattern matches the one table file.
+    return feed_stream.page_stream(spark, table_path(folder, "feed_page[s]"),
+                                   max_files_per_trigger=1)
+
+
+def _run_twice(start) -> None:
+    """Run a stream to the end of what has landed, then restart it from its checkpoint.
+
+    The second start finds its progress in the checkpoint and processes nothing again.
+    """
+    for _ in range(2):
+        feed_stream.run_until_caught_up(start())
+
+
+def stream_flatten_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows (with page id) written by the streaming flatten, across a restart."""
+    root = _stream_root(spark, "stream-flatten")
+    _run_twice(lambda: feed_stream.flatten_feed(
+        _pages_stream(spark, folder), f"{root}/staging", f"{root}/rejected",
+        f"{root}/checkpoint"))
+    schema = T.StructType([T.StructField("page_id", T.LongType())] + list(STAGING.fields))
+    return feed_stream.read_batches(spark, f"{root}/staging", schema)
+
+
+def stream_dedupe_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fed submission id passed on once, the first time the stream sees it."""
+    root = _stream_root(spark, "stream-dedupe")
+    _run_twice(lambda: feed_stream.append_stream(
+        feed_stream.first_submissions(_pages_stream(spark, folder)), f"{root}/out",
+        f"{root}/checkpoint"))
+    return feed_stream.read_batches(spark, f"{root}/out", feed_stream.DEDUPE_SCHEMA)
+
+
+def stream_assistance_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per participant and window, raised by their first fed request for help."""
+    root = _stream_root(spark, "stream-alerts")
+    _run_twice(lambda: feed_stream.append_stream(
+        feed_stream.assistance_alerts(_pages_stream(spark, folder)), f"{root}/out",
+        f"{root}/checkpoint"))
+    alerts = feed_stream.read_batches(spark, f"{root}/out", feed_stream.ALERT_SCHEMA)
+    return alerts.drop("submission_index")
+
+
+def stream_window_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct fed submissions and participants per window and response day."""
+    root = _stream_root(spark, "stream-counts")
+    for name, which in (("ids", 0), ("people", 1)):
+        _run_twice(lambda name=name, which=which: feed_stream.append_stream(
+            feed_stream.window_day_keys(_pages_stream(spark, folder))[which],
+            f"{root}/{name}", f"{root}/checkpoint-{name}"))
+    ids_schema = T.StructType([T.StructField("pulse_window_id", T.LongType()),
+                               T.StructField("response_date", T.DateType()),
+                               T.StructField("id", T.StringType())])
+    people_schema = T.StructType([T.StructField("pulse_window_id", T.LongType()),
+                                  T.StructField("response_date", T.DateType()),
+                                  T.StructField("participant_id", T.StringType())])
+    return feed_stream.window_day_counts(
+        feed_stream.read_batches(spark, f"{root}/ids", ids_schema),
+        feed_stream.read_batches(spark, f"{root}/people", people_schema))
+
+
+def stream_fact_load(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Fact rows appended by the stream for fed submissions resolving to the dimensions."""
+    t = TableFolder(spark, folder)
+    root = _stream_root(spark, "stream-facts")
+    _run_twice(lambda: feed_stream.append_stream(
+        feed_stream.fact_stream(_pages_stream(spark, folder), t.dim_survey, t.dim_question,
+                                t.dim_respondent, settings),
+        f"{root}/out", f"{root}/checkpoint"))
+    schema = T.StructType([T.StructField("page_id", T.LongType())] + list(FACT_RESPONSE.fields))
+    return feed_stream.read_batches(spark, f"{root}/out", schema)

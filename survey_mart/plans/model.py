@@ -162,7 +162,7 @@ def new_response_items(staging: DataFrame, dim_response_item: DataFrame,
 
 
 def question_rows(staging: DataFrame, dim_survey: DataFrame, dim_response_item: DataFrame,
-                  settings: LoadSettings) -> DataFrame:
+                  settings: LoadSettings, carry: list[str] | None = None) -> DataFrame:
     """Answers with their survey key and the scale type of the items people picked.
 
     An answer's type comes from items with the same label and sentiment; items of
@@ -170,8 +170,8 @@ def question_rows(staging: DataFrame, dim_survey: DataFrame, dim_response_item:
     the per-question overrides apply.
     """
     answers = staging.select(
-        "pulse_name", "pulse_window_end_date", "responses_question_id", "responses_stem",
-        "responses_dimension", "choice", "responses_is_favorable",
+        *(carry or []), "pulse_name", "pulse_window_end_date", "responses_question_id",
+        "responses_stem", "responses_dimension", "choice", "responses_is_favorable",
     ).distinct()
     answers = attach_survey_key(answers, dim_survey, settings, how="left")
     typed = attach_items_by_sentiment(answers, typed_items(dim_response_item, settings))
@@ -231,7 +231,7 @@ def new_questions(staging: DataFrame, dim_survey: DataFrame, dim_response_item:
 
 def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame,
               dim_respondent: DataFrame, settings: LoadSettings,
-              as_of: datetime | None) -> DataFrame:
+              as_of: datetime | None, carry: list[str] | None = None) -> DataFrame:
     """Fact rows: one per selected choice resolving to a survey, question and respondent.
 
     Only windows ending after ``as_of`` minus ``settings.lookback`` load (no upper
@@ -239,10 +239,13 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
     window. Nothing is de-duplicated: repeated staging or dimension rows multiply.
     Survey and question lookups are broadcast; the respondent dimension grows with
     the feed, so that join shuffles on (participant id, survey key), the only
-    shuffle of the fact load.
+    shuffle of the fact load. ``carry`` columns of staging (such as ``page_id``)
+    are kept in front of the fact columns.
     """
+    carry = carry or []
     rows = staging.select(
-        "pulse_name", "pulse_window_end_date", "responses_stem", "participant_id", "choice"
+        *carry, "pulse_name", "pulse_window_end_date", "responses_stem", "participant_id",
+        "choice",
     )
     cutoff = lookback_cutoff(as_of, settings.lookback) if as_of is not None else None
     if cutoff is not None:
@@ -270,7 +273,8 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
         & (rows["survey_key"] == respondents["_r_survey"]),
         "inner",
     )
-    return rows.select("respondent_key", "question_key", F.col("choice").alias("response_orig"))
+    return rows.select(*carry, "respondent_key", "question_key",
+                       F.col("choice").alias("response_orig"))
 
 
 def latest_response(staging: DataFrame) -> DataFrame:
