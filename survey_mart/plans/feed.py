@@ -83,6 +83,18 @@ def _failure(field: str, raw: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), raw.cast("string").alias("raw_value"))
 
 
+def _choice_failures(field: str):
+    """For one answer: the failing values of ``field`` over its choices."""
+
+    def of_answer(a: Column) -> Column:
+        return F.transform(
+            F.filter(F.coalesce(a["choices"], F.array()), lambda c: _bad_integer(c[field])),
+            lambda c: _failure(field, c[field]),
+        )
+
+    return of_answer
+
+
 def submission_failures(submissions: DataFrame) -> Column:
     """Array of (field, raw_value) for every value of a submission the load cannot convert."""
     scalar = [
@@ -103,16 +115,8 @@ def submission_failures(submissions: DataFrame) -> Column:
         F.filter(answers, lambda a: _bad_integer(a["question_id"])),
         lambda a: _failure("responses_question_id", a["question_id"]),
     )
-    nested = [questions]
-    for field in ["sort_order", "number"]:
-        nested.append(F.flatten(F.transform(
-            answers,
-            lambda a, field=field: F.transform(
-                F.filter(F.coalesce(a["choices"], F.array()),
-                         lambda c: _bad_integer(c[field])),
-                lambda c: _failure(field, c[field]),
-            ),
-        )))
+    nested = [questions] + [F.flatten(F.transform(answers, _choice_failures(field)))
+                            for field in ["sort_order", "number"]]
     return F.concat(
         F.filter(F.array(*scalar), lambda x: x.isNotNull()),
         *[F.coalesce(n, empty) for n in nested],
