@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
-from survey_mart.plans import diagnostics, feed, model, reports, runs
+from survey_mart.plans import diagnostics, feed, identity, inference, model, reports, runs
 from survey_mart.plans.store import TableStore, scratch_root
 from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING
 from survey_mart.streaming import feed_stream
@@ -512,3 +512,30 @@ def stream_fact_load(spark: SparkSession, folder: str, settings: LoadSettings =
         f"{root}/out", f"{root}/checkpoint"))
     schema = T.StructType([T.StructField("page_id", T.LongType())] + list(FACT_RESPONSE.fields))
     return feed_stream.read_batches(spark, f"{root}/out", schema)
+
+
+# ---- identities, keys and inference ------------------------------------------------------------
+
+def respondent_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Participant ids that belong to one person, linked by student number or e-mail."""
+    return identity.respondent_identity_groups(TableFolder(spark, folder).pulse_responses)
+
+
+def surrogate_keys(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Stable content keys of the new survey rows and the new question rows after them."""
+    t = TableFolder(spark, folder)
+    return identity.surrogate_keys(staging_of(spark, folder), t.dim_survey, t.dim_response_item,
+                                   t.dim_question, settings)
+
+
+def infer_response_type(spark: SparkSession, folder: str,
+                        settings: LoadSettings = DEFAULT) -> DataFrame:
+    """A guessed scale type for each new answer label, from the known typed items."""
+    t = TableFolder(spark, folder)
+    return inference.infer_response_types(staging_of(spark, folder), t.dim_response_item,
+                                          settings)
+
+
+def predict_needs_assistance(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of recent submissions by how likely the respondent asks for help."""
+    return inference.predict_needs_assistance(TableFolder(spark, folder).pulse_responses)
