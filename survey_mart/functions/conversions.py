@@ -16,19 +16,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Text a decimal integer field accepts: optional sign, digits.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def text_to_long(c: Column | str) -> Column:
-    """Trimmed decimal text to BIGINT; leading zeros drop, empty or junk text is NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_INTEGER), t.try_cast("bigint"))
+    """Trimmed decimal text to BIGINT; leading zeros drop, empty or junk text is NULL.
+
+    ``try_cast`` of trimmed text accepts exactly an optionally signed run of
+    decimal digits in range (no fractions, exponents or separators), so no
+    pattern check is needed on this hot path.
+    """
+    return F.trim(_col(c)).try_cast("bigint")
 
 
 def text_to_int(c: Column | str) -> Column:
     """Trimmed decimal text to INT; empty or junk text is NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_INTEGER), t.try_cast("int"))
+    return F.trim(_col(c)).try_cast("int")
 
 
 def text_to_timestamp(c: Column | str) -> Column:
@@ -41,15 +45,25 @@ def text_to_timestamp(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast("timestamp_ntz")
 
 
-def true_text(c: Column | str) -> Column:
-    """True when the text is 'true' in any letter case (NULL stays false)."""
-    return F.coalesce(F.lower(F.trim(_col(c))) == F.lit("true"), F.lit(False))
+def text_to_bool(c: Column | str) -> Column:
+    """'true' / 'false' in any letter case to BOOLEAN; anything else is NULL.
 
+    The usual spellings are matched byte for byte first; only other text pays for
+    trimming and case folding.
+    """
+    raw = _col(c)
+    folded = F.lower(F.trim(raw))
+    return (
+        F.when(raw == "true", F.lit(True))
+        .when(raw == "false", F.lit(False))
+        .when(folded == "true", F.lit(True))
+        .when(folded == "false", F.lit(False))
+    )
 
-def text_to_bool(c: Column | str) -> Column:
-    """'true' / 'false' in any letter case to BOOLEAN; anything else is NULL."""
-    t = F.lower(F.trim(_col(c)))
-    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+
+def true_text(c: Column | str) -> Column:
+    """True when the text is 'true' in any letter case (NULL and anything else: false)."""
+    return F.coalesce(text_to_bool(c), F.lit(False))
 
 
 def fold(c: Column | str) -> Column:

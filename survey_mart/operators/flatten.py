@@ -19,7 +19,7 @@ from survey_mart.functions.conversions import (
     text_to_long,
     text_to_timestamp,
 )
-from survey_mart.schemas import ANSWER_FIELDS, STAGING_COLUMNS, SUBMISSION_FIELDS
+from survey_mart.schemas import ANSWER_FIELDS, CHOICE_FIELDS, STAGING_COLUMNS, SUBMISSION_FIELDS
 
 _LONG = {"pulse_id", "pulse_window_id", "pulse_window_number", "state_id", "display_id",
          "responses_question_id"}
@@ -45,30 +45,36 @@ def typed(name: str, raw: Column) -> Column:
 
 
 def explode_choices(submissions: DataFrame, keep_empty: bool = False,
-                    extra: list[str] | None = None) -> DataFrame:
-    """Untyped flat rows: submission fields, ``responses_*`` answer fields, choice fields.
+                    extra: list[str] | None = None, convert: bool = False) -> DataFrame:
+    """Flat rows: submission fields, ``responses_*`` answer fields, choice fields.
 
     With ``keep_empty`` an answer without choices, and a submission without answers,
-    still give one row with the missing levels NULL.
+    still give one row with the missing levels NULL. With ``convert`` each level is
+    converted to its staging type before the next level is unnested, so a
+    submission's fields are converted once, not once per choice.
     """
     explode = F.explode_outer if keep_empty else F.explode
     extra = extra or []
+
+    def level(name: str, col: Column) -> Column:
+        return typed(name, col) if convert else col.alias(name)
+
     answers = submissions.select(
-        *extra, *SUBMISSION_FIELDS, explode("responses").alias("_answer")
+        *extra,
+        *[level(f, F.col(f)) for f in SUBMISSION_FIELDS],
+        explode("responses").alias("_answer"),
     )
     choices = answers.select(
         *extra,
         *SUBMISSION_FIELDS,
-        *[F.col(f"_answer.{f}").alias(f"responses_{f}") for f in ANSWER_FIELDS],
+        *[level(f"responses_{f}", F.col(f"_answer.{f}")) for f in ANSWER_FIELDS],
         explode("_answer.choices").alias("_choice"),
     )
     return choices.select(
         *extra,
         *SUBMISSION_FIELDS,
         *[f"responses_{f}" for f in ANSWER_FIELDS],
-        F.col("_choice.choice").alias("choice"),
-        F.col("_choice.sort_order").alias("sort_order"),
-        F.col("_choice.number").alias("number"),
+        *[level(f, F.col(f"_choice.{f}")) for f in CHOICE_FIELDS],
     )
 
 
@@ -83,8 +89,8 @@ def flatten_submissions(submissions: DataFrame, keep_empty: bool = False,
     (such as ``page_id``) are carried in front unchanged.
     """
     extra = extra or []
-    flat = explode_choices(submissions, keep_empty=keep_empty, extra=extra)
-    cols = [F.col(c) for c in extra] + [typed(c, F.col(c)) for c in STAGING_COLUMNS]
+    flat = explode_choices(submissions, keep_empty=keep_empty, extra=extra, convert=True)
+    cols = [F.col(c) for c in extra + STAGING_COLUMNS]
     if load_time is not None:
         cols.append(F.lit(load_time).cast("timestamp_ntz").alias("last_updated"))
     return flat.select(*cols)

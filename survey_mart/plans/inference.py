@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from survey_mart.functions.conversions import fold, text_to_long, text_to_timestamp, true_text
 from survey_mart.operators.lookups import broadcast_if_small
 from survey_mart.plans.model import new_response_items
+from survey_mart.plans.store import scratch_root
 from survey_mart.settings import LoadSettings
 
 
@@ -140,16 +142,20 @@ def predict_needs_assistance(landed: DataFrame, split: datetime = datetime(2025,
 
     A logistic regression over hashed answer tokens is trained on submissions
     responded before ``split``; Spark ML fits it in parallel over the partitions.
+    The fitted pipeline is saved to the shared scratch folder and loaded back
+    before scoring: that is how a team keeps a model per run, and the loaded model
+    carries no training summary into the scoring tasks.
     """
     examples = assistance_examples(landed).checkpoint(eager=True)
     start = F.lit(split).cast("timestamp_ntz")
-    train = examples.where(F.col("responded_at") < start)
-    score = examples.where(F.col("responded_at") >= start)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            maxIter=100),
     ])
-    fitted = pipeline.fit(train)
-    return fitted.transform(score).select(
+    fitted = pipeline.fit(examples.where(F.col("responded_at") < start))
+    path = f"{scratch_root(landed.sparkSession)}/models/needs-assistance-{uuid.uuid4().hex}"
+    fitted.write().save(path)
+    model = PipelineModel.load(path)
+    return model.transform(examples.where(F.col("responded_at") >= start)).select(
         "id", vector_to_array("probability")[1].alias("score"))

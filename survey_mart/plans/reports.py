@@ -222,30 +222,34 @@ def favorable_trend_by_question(fact_response: DataFrame, dim_question: DataFram
 def needs_assistance_followup(landed: DataFrame, students: DataFrame, schools: DataFrame,
                               as_of: datetime, settings: LoadSettings,
                               days: int = 14) -> DataFrame:
-    """Participants who asked for help in the ``days`` before ``as_of``, latest request first."""
+    """Participants who asked for help in the ``days`` before ``as_of``, latest request first.
+
+    The latest request is found with aggregates (latest time, then least id among
+    requests at that time), which combine map-side, so a participant with very
+    many requests never gathers them in one task.
+    """
     responded = text_to_timestamp("responded_at")
     start = F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz")
     end = F.lit(as_of).cast("timestamp_ntz")
     asks = landed.where(true_text("needs_assistance")).select(
         "participant_id", "id", responded.alias("ts"), text_to_long("display_id").alias("num")
     ).where((F.col("ts") >= start) & (F.col("ts") < end))
-    latest = Window.partitionBy("participant_id").orderBy(
-        F.desc_nulls_last("ts"), F.asc_nulls_last("id"), F.asc_nulls_last("num")
-    )
-    per = asks.withColumn("_rank", F.row_number().over(latest)).withColumn(
-        "requests", F.size(F.collect_set("id").over(Window.partitionBy("participant_id")))
-    ).where(F.col("_rank") == 1)
+    per = asks.groupBy("participant_id").agg(
+        F.max("ts").alias("last_request"), F.countDistinct("id").alias("requests"))
+    at_last = asks.join(
+        per, asks["participant_id"].eqNullSafe(per["participant_id"])
+        & (asks["ts"] == per["last_request"])
+    ).groupBy(per["participant_id"], "last_request", "requests").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", F.col("num").isNull(), "num")).alias("_p"))
     schools_of = place_students(students, schools, settings, how="inner").where(
         ~F.col("excluded")
     ).groupBy(F.col("student_id").alias("_s_id")).agg(F.min("school_name").alias("school_name"))
-    out = per.join(schools_of, id_to_text(per["num"]) == schools_of["_s_id"], "left")
+    chosen = at_last.select("participant_id", "last_request", "requests",
+                            F.col("_p.id").alias("id"), F.col("_p.num").alias("display_id"))
+    out = chosen.join(schools_of, id_to_text(chosen["display_id"]) == schools_of["_s_id"], "left")
     return out.select(
-        "participant_id",
-        F.col("ts").alias("last_request"),
-        "id",
-        F.col("requests").cast("bigint"),
-        F.col("num").alias("display_id"),
-        "school_name",
+        "participant_id", "last_request", "id", F.col("requests").cast("bigint"),
+        "display_id", "school_name",
     ).orderBy(F.desc("last_request"), "participant_id")
 
 
@@ -257,7 +261,9 @@ def comments_export(landed: DataFrame) -> DataFrame:
     """Free-text comments with their question; the respondent is named only if they agreed.
 
     Answers without choices count. Landed copies of one submission give one row:
-    the copy fetched last (then the latest page, then the least comment).
+    the copy fetched last (then the latest page, then the least comment, stem and
+    participant). The pick is two aggregates and a join, which combine map-side,
+    so a submission landed very many times never gathers its copies in one task.
     """
     answers = landed.select(
         "id", "pulse_window_id", "participant_id", "responded_at", "fetched_at", "page_no",
@@ -271,16 +277,23 @@ def comments_export(landed: DataFrame) -> DataFrame:
         F.col("a.comment").alias("comment"),
         F.when(true_text("a.comment_share_name"), F.col("participant_id")).alias("participant_id"),
         text_to_timestamp("responded_at").alias("responded_at"),
-        "fetched_at",
-        "page_no",
-    )
-    pick = Window.partitionBy("id", "question_id").orderBy(
-        F.desc_nulls_last("fetched_at"), F.desc_nulls_last("page_no"),
-        F.asc_nulls_last("comment"), F.asc_nulls_last("stem"), F.asc_nulls_last("participant_id"),
-    )
-    return rows.withColumn("_n", F.row_number().over(pick)).where(F.col("_n") == 1).select(
-        "id", "question_id", "pulse_window_id", "stem", "comment", "participant_id",
-        "responded_at",
+        F.struct(F.col("fetched_at").isNotNull(), "fetched_at", F.col("page_no").isNotNull(),
+                 "page_no").alias("_copy"),
+    )
+    newest = rows.groupBy(F.col("id").alias("_id"), F.col("question_id").alias("_qid")).agg(
+        F.max("_copy").alias("_newest"))
+    latest = rows.join(newest, rows["id"].eqNullSafe(newest["_id"])
+                       & rows["question_id"].eqNullSafe(newest["_qid"])
+                       & rows["_copy"].eqNullSafe(newest["_newest"]))
+    picked = latest.groupBy("id", "question_id").agg(F.min(F.struct(
+        F.col("comment").isNull(), "comment", F.col("stem").isNull(), "stem",
+        F.col("participant_id").isNull(), "participant_id", "pulse_window_id", "responded_at",
+    )).alias("_p"))
+    return picked.select(
+        "id", "question_id", F.col("_p.pulse_window_id").alias("pulse_window_id"),
+        F.col("_p.stem").alias("stem"), F.col("_p.comment").alias("comment"),
+        F.col("_p.participant_id").alias("participant_id"),
+        F.col("_p.responded_at").alias("responded_at"),
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,42 +107,43 @@ class TableStore:
         """Add ``rows`` to a model table and return how many were written.
 
         Without a load id the rows are appended; with one they replace that load's
-        partition and nothing else. An empty result writes nothing, so an earlier
-        load's partition stays in place.
+        partition and nothing else. The rows are counted while they are written (an
+        ``Observation``), so the anti-join that produced them is evaluated once,
+        against the file listing taken when the step was planned; the new files only
+        become visible when the write job commits. An empty result writes no data
+        files, so an earlier load's partition stays in place.
         """
-        rows = fixed(rows.withColumn(LOAD_ID, F.lit(load_id).cast("string")))
-        n = rows.count()
-        if n == 0:
-            return 0
+        seen = Observation(f"rows-{uuid.uuid4().hex}")
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id).cast("string")).observe(
+            seen, F.count(F.lit(1)).alias("rows"))
         writer = rows.write.partitionBy(LOAD_ID)
         if load_id is None:
             writer.mode("append").parquet(self.path(name))
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
                 self.path(name))
-        return n
+        return int(seen.get["rows"])
 
     def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False,
                 already_fixed: bool = False) -> int:
         """Replace a whole table: write a new directory, then swap it in.
 
+        The new rows are written beside the table, so they may be computed from it.
         With ``keep_if_empty`` an empty result leaves the current table untouched.
-        ``already_fixed`` says ``rows`` no longer depends on the tables being swapped.
         Returns the number of rows of the new table (0 when kept).
         """
         if name != "staging" and LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
-        if not already_fixed:
-            rows = fixed(rows)
-        n = rows.count()
-        if n == 0 and keep_if_empty:
-            return 0
         tag = uuid.uuid4().hex
         staged = f"{self.root}/_incoming/{name}-{tag}"
-        writer = rows.write.mode("error")
+        seen = Observation(f"rows-{tag}")
+        writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error")
         if name != "staging":
             writer = writer.partitionBy(LOAD_ID)
         writer.parquet(staged)
+        n = int(seen.get["rows"])
+        if n == 0 and keep_if_empty:
+            return 0
         if self.exists(name):
             rename(self.spark, self.path(name), f"{self.root}/_replaced/{name}-{tag}")
         rename(self.spark, staged, self.path(name))

@@ -11,6 +11,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the default parallelism when its scan has fewer splits.
+
+    A landed feed is normally many files, and this is a no-op; a small feed stored
+    as one row group would otherwise unnest every submission in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; the feed tables with their declared schema."""
     declared = {
@@ -20,7 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if declared is not None:
         reader = reader.schema(declared)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in SPREAD else df
+
+
+# Tables whose rows each carry much nested work (unnesting, JSON parsing).
+SPREAD = {"pulse_responses", "feed_pages"}
 
 
 class TableFolder:

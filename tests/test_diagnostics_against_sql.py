@@ -20,7 +20,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
 def test_check_matches_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"

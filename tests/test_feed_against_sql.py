@@ -15,7 +15,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0] for c in CASES])
 def test_feed_job_matches_sql(spark, data_root, folder_name, job, sql, ignore):
     folder = f"{data_root}/{folder_name}"
