@@ -234,17 +234,16 @@ def needs_assistance_followup(landed: DataFrame, students: DataFrame, schools: D
     asks = landed.where(true_text("needs_assistance")).select(
         "participant_id", "id", responded.alias("ts"), text_to_long("display_id").alias("num")
     ).where((F.col("ts") >= start) & (F.col("ts") < end))
-    per = asks.groupBy("participant_id").agg(
+    per = asks.groupBy(F.col("participant_id").alias("_who")).agg(
         F.max("ts").alias("last_request"), F.countDistinct("id").alias("requests"))
     at_last = asks.join(
-        per, asks["participant_id"].eqNullSafe(per["participant_id"])
-        & (asks["ts"] == per["last_request"])
-    ).groupBy(per["participant_id"], "last_request", "requests").agg(
+        per, asks["participant_id"].eqNullSafe(per["_who"]) & (asks["ts"] == per["last_request"])
+    ).groupBy("_who", "last_request", "requests").agg(
         F.min(F.struct(F.col("id").isNull(), "id", F.col("num").isNull(), "num")).alias("_p"))
     schools_of = place_students(students, schools, settings, how="inner").where(
         ~F.col("excluded")
     ).groupBy(F.col("student_id").alias("_s_id")).agg(F.min("school_name").alias("school_name"))
-    chosen = at_last.select("participant_id", "last_request", "requests",
+    chosen = at_last.select(F.col("_who").alias("participant_id"), "last_request", "requests",
                             F.col("_p.id").alias("id"), F.col("_p.num").alias("display_id"))
     out = chosen.join(schools_of, id_to_text(chosen["display_id"]) == schools_of["_s_id"], "left")
     return out.select(

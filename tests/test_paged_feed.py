@@ -14,9 +14,16 @@ from survey_mart.sources.tables import TableFolder
 FETCH = "survey_mart.sources.paged_feed:read_captured_page"
 
 
+def complete_array(body):
+    try:
+        return isinstance(json.loads(body), list)
+    except ValueError:
+        return False
+
+
 def captured_pages(spark, odd):
     bodies = [r["body"] for r in TableFolder(spark, odd).feed_pages.orderBy("page_id").collect()
-              if r["http_status"] == 200 and r["body"].startswith("[") and r["body"] != "[]"]
+              if r["http_status"] == 200 and complete_array(r["body"]) and r["body"] != "[]"]
     folder = tempfile.mkdtemp(prefix="captured-")
     for i, body in enumerate(bodies):
         with open(os.path.join(folder, f"page-{i}.json"), "w", encoding="utf-8") as fh:
