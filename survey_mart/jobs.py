@@ -330,10 +330,14 @@ def late_responses(spark: SparkSession, folder: str, settings: LoadSettings = DE
 # ---- whole runs --------------------------------------------------------------------------------
 
 def seeded_store(spark: SparkSession, folder: str, with_staging: bool = False) -> TableStore:
-    """A fresh table store started from the folder's model tables (and its staging)."""
+    """A fresh table store over the folder's model tables (and with its staging).
+
+    The folder's tables are read in place as the store's base; the store writes
+    only under its own root.
+    """
     t = TableFolder(spark, folder)
     store = TableStore.fresh(spark)
-    store.seed({name: getattr(t, name) for name in MODEL_LOAD_ORDER})
+    store.overlay({name: getattr(t, name) for name in MODEL_LOAD_ORDER})
     if with_staging:
         store.replace("staging", staging_of(spark, folder))
     return store

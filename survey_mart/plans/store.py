@@ -64,17 +64,29 @@ def fixed(df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """Staging and model tables under one root folder."""
+    """Staging and model tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A store may start from read-only base tables (``overlay``): reading a table
+    gives its base rows followed by the rows the store wrote itself; appends and
+    load-id overwrites write only under the root, so the base is never touched;
+    a whole-table replacement holds every row and takes over from the base.
+    """
+
+    def __init__(self, spark: SparkSession, root: str,
+                 base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "store") -> TableStore:
         """A new, empty store in the shared scratch folder."""
         return cls(spark, f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}")
 
+    def overlay(self, tables: dict[str, DataFrame]) -> None:
+        """Start the named tables from read-only rows (which carry no load id)."""
+        self.base.update(tables)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -91,10 +103,19 @@ class TableStore:
              excluding_load: str | None = None) -> DataFrame:
         """The table's current rows; an absent table reads as empty."""
         schema = self.schema_of(name)
-        if not self.exists(name):
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+        parts = []
+        if name in self.base:
+            given = self.base[name]
+            parts.append(given.select(*[
+                (F.col(f.name) if f.name in given.columns else F.lit(None))
+                .cast(f.dataType).alias(f.name) for f in schema.fields]))
+        if self.exists(name):
+            parts.append(self.spark.read.schema(schema).parquet(self.path(name)))
+        if not parts:
+            parts.append(self.spark.createDataFrame([], schema))
+        df = parts[0]
+        for more in parts[1:]:
+            df = df.unionByName(more)
         if name == "staging":
             return df
         if excluding_load is not None:
@@ -147,6 +168,7 @@ class TableStore:
         if self.exists(name):
             rename(self.spark, self.path(name), f"{self.root}/_replaced/{name}-{tag}")
         rename(self.spark, staged, self.path(name))
+        self.base.pop(name, None)
         return n
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
