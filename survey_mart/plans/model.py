@@ -110,11 +110,15 @@ def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFra
     loaded = dim_respondent.select(
         F.col("respondent_key").alias("_r_key"), F.col("survey_key").alias("_r_survey")
     )
-    subs = subs.join(
+    # A NULL participant or survey key never matches a loaded pair: such rows are new
+    # without the shuffle anti-join, however many of them there are.
+    null_key = F.col("participant_id").isNull() | F.col("survey_key").isNull()
+    keyed = subs.where(~null_key)
+    subs = keyed.join(
         loaded,
-        (subs["participant_id"] == loaded["_r_key"]) & (subs["survey_key"] == loaded["_r_survey"]),
+        (keyed["participant_id"] == loaded["_r_key"]) & (keyed["survey_key"] == loaded["_r_survey"]),
         "left_anti",
-    )
+    ).unionByName(subs.where(null_key))
     placed = attach_roster(subs, eligible_placements(students, schools, settings))
     return placed.select(
         F.col("participant_id").alias("respondent_key"),
