@@ -543,3 +543,16 @@ def infer_response_type(spark: SparkSession, folder: str,
 def predict_needs_assistance(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of recent submissions by how likely the respondent asks for help."""
     return inference.predict_needs_assistance(TableFolder(spark, folder).pulse_responses)
+
+
+def common_question_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """A key linking the rows of one question asked in several survey windows."""
+    return identity.common_question_keys(TableFolder(spark, folder).dim_question)
+
+
+def stale_respondent_attributes(spark: SparkSession, folder: str,
+                                settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Respondent rows whose frozen demographics or school differ from the roster now."""
+    t = TableFolder(spark, folder)
+    return identity.stale_respondent_attributes(t.dim_respondent, t.students, t.schools,
+                                                settings)
