@@ -1,6 +1,11 @@
 """Column expressions: typed conversions of feed text, text folding, dates and keys."""
 
-from survey_mart.functions.calendar import lookback_cutoff, next_day_cursor, school_year
+from survey_mart.functions.calendar import (
+    lookback_cutoff,
+    next_day_cursor,
+    school_year,
+    wall_clock,
+)
 from survey_mart.functions.conversions import (
     fold,
     id_to_text,
@@ -26,4 +31,5 @@ __all__ = [
     "text_to_long",
     "text_to_timestamp",
     "true_text",
+    "wall_clock",
 ]

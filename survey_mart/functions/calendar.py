@@ -8,6 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A zone-less timestamp literal of a wall-clock time.
+
+    Built from text, so neither the Python process's time zone nor the session's
+    shifts it.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def school_year(window_end: Column | str, start_month: int = 7) -> Column:
     """Four-digit school year of a date: its calendar year, plus one from ``start_month`` on."""
     d = F.col(window_end) if isinstance(window_end, str) else window_end

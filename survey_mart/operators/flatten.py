@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import (
     text_to_bool,
     text_to_int,
@@ -92,7 +93,7 @@ def flatten_submissions(submissions: DataFrame, keep_empty: bool = False,
     flat = explode_choices(submissions, keep_empty=keep_empty, extra=extra, convert=True)
     cols = [F.col(c) for c in extra + STAGING_COLUMNS]
     if load_time is not None:
-        cols.append(F.lit(load_time).cast("timestamp_ntz").alias("last_updated"))
+        cols.append(wall_clock(load_time).alias("last_updated"))
     return flat.select(*cols)
 
 

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import fold, text_to_long, text_to_timestamp, true_text
 from survey_mart.operators.lookups import broadcast_if_small
 from survey_mart.plans.model import new_response_items
@@ -147,7 +148,7 @@ def predict_needs_assistance(landed: DataFrame, split: datetime = datetime(2025,
     carries no training summary into the scoring tasks.
     """
     examples = assistance_examples(landed).checkpoint(eager=True)
-    start = F.lit(split).cast("timestamp_ntz")
+    start = wall_clock(split)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,

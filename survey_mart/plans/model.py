@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.functions.calendar import lookback_cutoff, school_year
+from survey_mart.functions.calendar import lookback_cutoff, school_year, wall_clock
 from survey_mart.functions.conversions import fold, sentiment_flag
 from survey_mart.functions.keys import content_key
 from survey_mart.operators.lookups import (
@@ -253,7 +253,7 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
     )
     cutoff = lookback_cutoff(as_of, settings.lookback) if as_of is not None else None
     if cutoff is not None:
-        rows = rows.where(F.col("pulse_window_end_date") > F.lit(cutoff).cast("timestamp_ntz"))
+        rows = rows.where(F.col("pulse_window_end_date") > wall_clock(cutoff))
     rows = attach_survey_key(rows, dim_survey, settings, how="inner")
     questions = broadcast_if_small(
         dim_question.select(

@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import (
     fold,
     id_to_text,
@@ -229,8 +230,8 @@ def needs_assistance_followup(landed: DataFrame, students: DataFrame, schools: D
     many requests never gathers them in one task.
     """
     responded = text_to_timestamp("responded_at")
-    start = F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz")
-    end = F.lit(as_of).cast("timestamp_ntz")
+    start = wall_clock(as_of - timedelta(days=days))
+    end = wall_clock(as_of)
     asks = landed.where(true_text("needs_assistance")).select(
         "participant_id", "id", responded.alias("ts"), text_to_long("display_id").alias("num")
     ).where((F.col("ts") >= start) & (F.col("ts") < end))

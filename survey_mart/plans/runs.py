@@ -14,7 +14,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.functions.calendar import lookback_cutoff
+from survey_mart.functions.calendar import lookback_cutoff, wall_clock
 from survey_mart.operators.flatten import flatten_submissions
 from survey_mart.plans import model
 from survey_mart.plans.replay import replay_model
@@ -102,7 +102,7 @@ def purge_recent(store: TableStore, settings: LoadSettings, as_of: datetime) ->
     Each table is rewritten without the purged rows into a new directory and then
     swapped in; response items and rows of other systems are untouched.
     """
-    cutoff = F.lit(lookback_cutoff(as_of, settings.lookback)).cast("timestamp_ntz")
+    cutoff = wall_clock(lookback_cutoff(as_of, settings.lookback))
     surveys = store.read("dim_survey", with_load_id=True)
     recent = (
         (F.col("system") == settings.system)
