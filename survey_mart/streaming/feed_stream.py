@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from survey_mart.functions.conversions import text_to_long, text_to_timestamp, true_text
 from survey_mart.operators.flatten import flatten_submissions
 from survey_mart.plans.model import fact_rows
+from survey_mart.plans.store import path_exists
 from survey_mart.settings import LoadSettings
 from survey_mart.schemas import FEED_PAGE
 from survey_mart.sources.feed_pages import land_pages, rejected_pages
@@ -58,12 +59,9 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows a batch-partitioned sink holds (empty when nothing was written yet)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    try:
+    if path_exists(spark, path):
         df = spark.read.schema(full).parquet(path)
-        df.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    else:
         df = spark.createDataFrame([], full)
     return df.drop(BATCH)
 
