@@ -339,7 +339,7 @@ def seeded_store(spark: SparkSession, folder: str, with_staging: bool = False) -
     store = TableStore.fresh(spark)
     store.overlay({name: getattr(t, name) for name in MODEL_LOAD_ORDER})
     if with_staging:
-        store.replace("staging", staging_of(spark, folder))
+        runs.write_staging(store, staging_of(spark, folder))
     return store
 
 

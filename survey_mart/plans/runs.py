@@ -59,6 +59,17 @@ def load_model(store: TableStore, staging: DataFrame, students: DataFrame, schoo
     return written
 
 
+def write_staging(store: TableStore, rows: DataFrame, keep_if_empty: bool = False) -> int:
+    """Replace staging with ``rows``, each file sorted by window end.
+
+    The fact step keeps only windows ending after its cutoff; with every file sorted
+    by window end, Parquet's row-group statistics let that pushed-down filter skip
+    old windows of a long staging table (after a full reload) without reading them.
+    """
+    ordered = rows.sortWithinPartitions("pulse_window_end_date")
+    return store.replace("staging", ordered, keep_if_empty=keep_if_empty)
+
+
 def next_cursor(staging: DataFrame):
     """The next fetch date of a staging table (None when it holds no response time)."""
     return model.latest_response(staging).first()["next_after"]
@@ -74,7 +85,7 @@ def incremental_run(store: TableStore, pages: DataFrame, students: DataFrame, sc
     """
     cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
     fed = responded_on_or_after(land_pages(pages), cursor)
-    n = store.replace("staging", flatten_submissions(fed), keep_if_empty=True)
+    n = write_staging(store, flatten_submissions(fed), keep_if_empty=True)
     if n == 0:
         return {"staging": 0, **{t: 0 for t in MODEL_LOAD_ORDER}}
     counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
@@ -91,7 +102,7 @@ def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students
     """
     cols = SUBMISSION_FIELDS + ["responses"]
     subs = landed.select(*cols).unionByName(land_pages(pages).select(*cols))
-    n = store.replace("staging", flatten_submissions(subs))
+    n = write_staging(store, flatten_submissions(subs))
     counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
     return {"staging": n, **counts}
 
@@ -159,7 +170,7 @@ def purge_and_reload(store: TableStore, landed: DataFrame, students: DataFrame,
                      as_of: datetime) -> dict[str, int]:
     """Rerun one weekly run cleanly: purge its week, then load that run's staging again."""
     purge_recent(store, settings, as_of)
-    store.replace("staging", flatten_submissions(landed_in_run(landed, as_of)))
+    write_staging(store, flatten_submissions(landed_in_run(landed, as_of)))
     load_model(store, store.read("staging"), students, schools, settings, as_of)
     return store.counts()
 
@@ -173,7 +184,7 @@ def weekly_replay_run_by_run(store: TableStore, landed: DataFrame, students: Dat
     """
     for run in landing_runs(landed):
         staging = flatten_submissions(landed_in_run(landed, run))
-        if store.replace("staging", staging, keep_if_empty=True) == 0:
+        if write_staging(store, staging, keep_if_empty=True) == 0:
             continue
         load_model(store, store.read("staging"), students, schools, settings, run)
     return store.counts()
