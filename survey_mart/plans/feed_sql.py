@@ -100,3 +100,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, pag
                                    src DESC, page_id DESC NULLS LAST, {_TIE_BREAK}) AS n,
              count(*) OVER (PARTITION BY id) AS copies FROM kept)
 WHERE n = 1"""
+
+REJECTED_PAGES_SQL = """
+WITH v AS (SELECT *, json_valid(body) AS valid FROM feed_pages),
+t AS (SELECT *, CASE WHEN valid THEN json_type(CASE WHEN valid THEN body END) END AS kind FROM v)
+SELECT page_id, fetched_at, page_no, http_status, body,
+       CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+            WHEN NOT valid THEN 'invalid_json'
+            ELSE 'not_an_array' END AS reject_reason
+FROM t
+WHERE http_status IS NULL OR http_status <> 200 OR NOT valid OR kind <> 'ARRAY'"""

@@ -12,6 +12,7 @@ CASES = [
     ("feed_run_page_count", s.FEED_RUN_PAGE_COUNT_SQL, ()),
     ("late_responses", s.LATE_RESPONSES_SQL, ()),
     ("dedupe_resent_submissions", s.DEDUPE_RESENT_SQL, ()),
+    ("rejected_feed_pages", s.REJECTED_PAGES_SQL, ()),
 ]
 
 
