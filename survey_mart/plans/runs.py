@@ -60,14 +60,13 @@ def load_model(store: TableStore, staging: DataFrame, students: DataFrame, schoo
 
 
 def write_staging(store: TableStore, rows: DataFrame, keep_if_empty: bool = False) -> int:
-    """Replace staging with ``rows``, each file sorted by window end.
+    """Replace staging with ``rows`` (kept as they are when ``keep_if_empty`` and empty).
 
-    The fact step keeps only windows ending after its cutoff; with every file sorted
-    by window end, Parquet's row-group statistics let that pushed-down filter skip
-    old windows of a long staging table (after a full reload) without reading them.
+    Staging is written in the order the feed landed, which follows response time,
+    so the fact step's window-end cutoff, pushed into the Parquet scan, can skip
+    row groups of old windows without a sort being paid for on every write.
     """
-    ordered = rows.sortWithinPartitions("pulse_window_end_date")
-    return store.replace("staging", ordered, keep_if_empty=keep_if_empty)
+    return store.replace("staging", rows, keep_if_empty=keep_if_empty)
 
 
 def next_cursor(staging: DataFrame):
