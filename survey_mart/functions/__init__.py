@@ -7,6 +7,7 @@ from survey_mart.functions.calendar import (
     wall_clock,
 )
 from survey_mart.functions.conversions import (
+    array_length,
     fold,
     id_to_text,
     sentiment_flag,
@@ -19,6 +20,7 @@ from survey_mart.functions.conversions import (
 from survey_mart.functions.keys import content_key
 
 __all__ = [
+    "array_length",
     "content_key",
     "fold",
     "id_to_text",

@@ -82,3 +82,9 @@ def sentiment_flag(c: Column | str) -> Column:
 def id_to_text(c: Column | str) -> Column:
     """A numeric student number as its decimal text, to meet the roster's text ids."""
     return _col(c).cast("bigint").cast("string")
+
+
+def array_length(c: Column | str) -> Column:
+    """Number of elements of an array, NULL for a NULL array (never the legacy -1)."""
+    a = _col(c)
+    return F.when(a.isNotNull(), F.size(a))

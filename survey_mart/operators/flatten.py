@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import (
+    array_length,
     text_to_bool,
     text_to_int,
     text_to_long,
@@ -99,7 +100,7 @@ def flatten_submissions(submissions: DataFrame, keep_empty: bool = False,
 
 def response_count(col: str = "responses") -> Column:
     """Number of answers of a submission: 0 when empty, NULL when missing."""
-    return F.when(F.col(col).isNotNull(), F.size(col)).cast("int").alias("response_count")
+    return array_length(col).cast("int").alias("response_count")
 
 
 def with_response_count(submissions: DataFrame) -> DataFrame:

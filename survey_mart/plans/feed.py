@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.functions.conversions import DECIMAL_INTEGER, text_to_timestamp
+from survey_mart.functions.conversions import DECIMAL_INTEGER, array_length, text_to_timestamp
 from survey_mart.operators.flatten import response_count
 from survey_mart.operators.lookups import broadcast_if_small
 from survey_mart.schemas import SUBMISSION_FIELDS
@@ -22,7 +22,7 @@ def choice_total(responses: Column) -> Column:
     """Staging rows a submission yields: its choices over all answers (0 when none)."""
     return F.coalesce(
         F.aggregate(responses, F.lit(0),
-                    lambda acc, a: acc + F.coalesce(F.size(a["choices"]), F.lit(0))),
+                    lambda acc, a: acc + F.coalesce(array_length(a["choices"]), F.lit(0))),
         F.lit(0),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import (
+    array_length,
     fold,
     id_to_text,
     text_to_long,
@@ -369,7 +370,7 @@ def page_row_counts(landed: DataFrame) -> DataFrame:
     """Landed submissions, staging rows and empty submissions per landing run and page."""
     choices = F.coalesce(
         F.aggregate("responses", F.lit(0),
-                    lambda acc, a: acc + F.coalesce(F.size(a["choices"]), F.lit(0))),
+                    lambda acc, a: acc + F.coalesce(array_length(a["choices"]), F.lit(0))),
         F.lit(0),
     )
     empty = F.col("responses").isNull() | (F.size("responses") == 0)
