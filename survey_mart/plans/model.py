@@ -41,16 +41,20 @@ DIM_RESPONDENT_COLUMNS = ["respondent_key", "survey_key", "language", "school",
                           "school_id", "local_id"]
 
 
-def survey_candidates(staging: DataFrame) -> DataFrame:
+def survey_candidates(staging: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Distinct survey windows of staging; spellings differing in case or trailing spaces merge.
 
     The distinct runs first, so the shuffle carries one row per spelling and window
-    after map-side combining, however many choices staging holds.
+    after map-side combining, however many choices staging holds. ``carry`` columns
+    (such as a run number) are kept as part of the grouping.
     """
+    carry = carry or []
     windows = staging.select(
-        "pulse_name", "pulse_respondent_type", "pulse_window_start_date", "pulse_window_end_date"
+        *carry, "pulse_name", "pulse_respondent_type", "pulse_window_start_date",
+        "pulse_window_end_date",
     ).distinct()
     return windows.groupBy(
+        *carry,
         fold("pulse_name").alias("_name"),
         fold("pulse_respondent_type").alias("_audience"),
         F.col("pulse_window_start_date").alias("window_start"),
@@ -61,6 +65,25 @@ def survey_candidates(staging: DataFrame) -> DataFrame:
     )
 
 
+def survey_rows(cands: DataFrame, settings: LoadSettings,
+                carry: list[str] | None = None) -> DataFrame:
+    """Survey-dimension rows of survey candidates, keyed by their content."""
+    rows = cands.select(
+        *(carry or []),
+        "name",
+        "audience",
+        F.lit(settings.system).alias("system"),
+        school_year(F.col("window_end"), settings.school_year_start_month).alias("school_year"),
+        "window_start",
+        "window_end",
+        F.lit(0).alias("currently_active"),
+        F.lit(settings.category).alias("category"),
+    )
+    return rows.withColumn(
+        "survey_key", content_key(SURVEY_KEY_PREFIX, *DIM_SURVEY_COLUMNS[1:])
+    ).select(*(carry or []), *DIM_SURVEY_COLUMNS)
+
+
 def new_surveys(staging: DataFrame, dim_survey: DataFrame, settings: LoadSettings) -> DataFrame:
     """New survey-window rows: windows whose end date this system has not loaded yet.
 
@@ -77,50 +100,30 @@ def new_surveys(staging: DataFrame, dim_survey: DataFrame, settings: LoadSetting
         known = known.select(F.col("window_end").alias("_k_end"))
         cond = cands["window_end"] == F.col("_k_end")
     known = broadcast_if_small(known.distinct(), settings.broadcast_max_rows)
-    rows = cands.join(known, cond, "left_anti").select(
-        "name",
-        "audience",
-        F.lit(settings.system).alias("system"),
-        school_year(F.col("window_end"), settings.school_year_start_month).alias("school_year"),
-        "window_start",
-        "window_end",
-        F.lit(0).alias("currently_active"),
-        F.lit(settings.category).alias("category"),
-    )
-    return rows.withColumn(
-        "survey_key", content_key(SURVEY_KEY_PREFIX, *DIM_SURVEY_COLUMNS[1:])
-    ).select(*DIM_SURVEY_COLUMNS)
+    return survey_rows(cands.join(known, cond, "left_anti"), settings)
 
 
-def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFrame,
-                    schools: DataFrame, dim_respondent: DataFrame,
-                    settings: LoadSettings) -> DataFrame:
-    """New respondent-per-survey rows with roster demographics and school.
+def respondent_keys(staging: DataFrame, dim_survey: DataFrame, settings: LoadSettings,
+                    carry: list[str] | None = None) -> DataFrame:
+    """Distinct submissions' participant, survey key (NULL when unresolved), audience, number."""
+    subs = staging.select(
+        *(carry or []), "participant_id", "pulse_name", "pulse_window_end_date",
+        "pulse_respondent_type", "display_id",
+    ).distinct()
+    return attach_survey_key(subs, dim_survey, settings, how="left")
+
+
+def respondent_rows(keys: DataFrame, students: DataFrame, schools: DataFrame,
+                    settings: LoadSettings, carry: list[str] | None = None) -> DataFrame:
+    """Respondent-dimension rows of placed students: roster demographics and school.
 
     Participants without a roster row, without a school whose band holds their
-    grade, or placed only in excluded schools are dropped. Pairs of participant
-    id (exact) and survey key already loaded are dropped; a NULL survey key never
-    matches. A student placed in two schools gives two rows.
+    grade, or placed only in excluded schools give no row; a student placed in two
+    schools gives two rows. Rows are distinct.
     """
-    subs = staging.select(
-        "participant_id", "pulse_name", "pulse_window_end_date", "pulse_respondent_type",
-        "display_id",
-    ).distinct()
-    subs = attach_survey_key(subs, dim_survey, settings, how="left")
-    loaded = dim_respondent.select(
-        F.col("respondent_key").alias("_r_key"), F.col("survey_key").alias("_r_survey")
-    )
-    # A NULL participant or survey key never matches a loaded pair: such rows are new
-    # without the shuffle anti-join, however many of them there are.
-    null_key = F.col("participant_id").isNull() | F.col("survey_key").isNull()
-    keyed = subs.where(~null_key)
-    subs = keyed.join(
-        loaded,
-        (keyed["participant_id"] == loaded["_r_key"]) & (keyed["survey_key"] == loaded["_r_survey"]),
-        "left_anti",
-    ).unionByName(subs.where(null_key))
-    placed = attach_roster(subs, eligible_placements(students, schools, settings))
+    placed = attach_roster(keys, eligible_placements(students, schools, settings))
     return placed.select(
+        *(carry or []),
         F.col("participant_id").alias("respondent_key"),
         "survey_key",
         F.lit(None).cast("string").alias("language"),
@@ -138,26 +141,49 @@ def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFra
     ).distinct()
 
 
-def new_response_items(staging: DataFrame, dim_response_item: DataFrame,
-                       settings: LoadSettings) -> DataFrame:
-    """Answer labels never seen before, with an unknown (NULL) scale type.
+def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFrame,
+                    schools: DataFrame, dim_respondent: DataFrame,
+                    settings: LoadSettings) -> DataFrame:
+    """New respondent-per-survey rows with roster demographics and school.
 
-    A label already present under any type, sentiment or value is not added.
-    Labels differing only in case or trailing spaces are one label.
+    Pairs of participant id (exact) and survey key already loaded are dropped
+    before the roster join; a NULL survey key never matches. See ``respondent_rows``
+    for the roster and school rules.
     """
+    keys = respondent_keys(staging, dim_survey, settings)
+    loaded = dim_respondent.select(
+        F.col("respondent_key").alias("_r_key"), F.col("survey_key").alias("_r_survey")
+    )
+    # A NULL participant or survey key never matches a loaded pair: such rows are new
+    # without the shuffle anti-join, however many of them there are.
+    null_key = F.col("participant_id").isNull() | F.col("survey_key").isNull()
+    keyed = keys.where(~null_key)
+    fresh = keyed.join(
+        loaded,
+        (keyed["participant_id"] == loaded["_r_key"]) & (keyed["survey_key"] == loaded["_r_survey"]),
+        "left_anti",
+    ).unionByName(keys.where(null_key))
+    return respondent_rows(fresh, students, schools, settings)
+
+
+def item_candidates(staging: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Distinct (label, sentiment, value) of staging; labels differing in case or spaces merge."""
+    carry = carry or []
     cands = staging.where(F.col("choice").isNotNull()).select(
+        *carry,
         "choice",
         sentiment_flag("responses_is_favorable").alias("sentiment"),
         F.col("number").alias("value"),
     ).distinct()
-    known = broadcast_if_small(
-        dim_response_item.select(fold("response_orig").alias("_k_label")).distinct(),
-        settings.broadcast_max_rows,
-    )
-    new = cands.join(known, fold(cands["choice"]) == known["_k_label"], "left_anti")
-    return new.groupBy(fold("choice").alias("_label"), "sentiment", "value").agg(
+    return cands.groupBy(*carry, fold("choice").alias("_label"), "sentiment", "value").agg(
         F.min("choice").alias("response_orig")
-    ).select(
+    )
+
+
+def item_rows(cands: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Response-item rows of label candidates, with an unknown (NULL) scale type."""
+    return cands.select(
+        *(carry or []),
         F.lit(None).cast("string").alias("response_type"),
         "response_orig",
         F.col("sentiment").cast("int"),
@@ -165,6 +191,21 @@ def new_response_items(staging: DataFrame, dim_response_item: DataFrame,
     )
 
 
+def new_response_items(staging: DataFrame, dim_response_item: DataFrame,
+                       settings: LoadSettings) -> DataFrame:
+    """Answer labels never seen before, with an unknown (NULL) scale type.
+
+    A label already present under any type, sentiment or value is not added.
+    Labels differing only in case or trailing spaces are one label.
+    """
+    known = broadcast_if_small(
+        dim_response_item.select(fold("response_orig").alias("_k_label")).distinct(),
+        settings.broadcast_max_rows,
+    )
+    cands = item_candidates(staging)
+    return item_rows(cands.join(known, cands["_label"] == known["_k_label"], "left_anti"))
+
+
 def question_rows(staging: DataFrame, dim_survey: DataFrame, dim_response_item: DataFrame,
                   settings: LoadSettings, carry: list[str] | None = None) -> DataFrame:
     """Answers with their survey key and the scale type of the items people picked.
@@ -189,28 +230,14 @@ def question_rows(staging: DataFrame, dim_survey: DataFrame, dim_response_item:
     )
 
 
-def new_questions(staging: DataFrame, dim_survey: DataFrame, dim_response_item: DataFrame,
-                  dim_question: DataFrame, settings: LoadSettings) -> DataFrame:
-    """New question-per-survey rows whose scale type comes from the answer items picked.
+def question_groups(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per survey key, folded stem and domain, and scale type, smallest spellings.
 
-    A (survey key, stem) pair already loaded is dropped, stems compared ignoring
-    case and trailing spaces; a NULL survey key never matches. A stem answered on
-    two scale types, or under two domains, gives two rows.
+    Keeps the folded stem as ``_stem`` for comparison with loaded questions.
     """
-    rows = question_rows(staging, dim_survey, dim_response_item, settings)
-    loaded = broadcast_if_small(
-        dim_question.select(
-            F.col("survey_key").alias("_q_survey"), fold("question").alias("_q_text")
-        ).distinct(),
-        settings.broadcast_max_rows,
-    )
-    rows = rows.join(
-        loaded,
-        (rows["survey_key"] == loaded["_q_survey"])
-        & (fold(rows["responses_stem"]) == loaded["_q_text"]),
-        "left_anti",
-    )
-    grouped = rows.groupBy(
+    carry = carry or []
+    return rows.groupBy(
+        *carry,
         "survey_key",
         fold("responses_stem").alias("_stem"),
         fold("responses_dimension").alias("_domain"),
@@ -219,7 +246,13 @@ def new_questions(staging: DataFrame, dim_survey: DataFrame, dim_response_item:
         F.min("responses_stem").alias("question"),
         F.min("responses_dimension").alias("domain"),
     )
-    out = grouped.select(
+
+
+def question_dim_rows(groups: DataFrame, settings: LoadSettings,
+                      carry: list[str] | None = None) -> DataFrame:
+    """Question-dimension rows of question groups, keyed by their content."""
+    out = groups.select(
+        *(carry or []),
         "survey_key",
         "question",
         "domain",
@@ -230,7 +263,30 @@ def new_questions(staging: DataFrame, dim_survey: DataFrame, dim_response_item:
     )
     return out.withColumn(
         "question_key", content_key(QUESTION_KEY_PREFIX, *DIM_QUESTION_COLUMNS[1:])
-    ).select(*DIM_QUESTION_COLUMNS)
+    ).select(*(carry or []), *DIM_QUESTION_COLUMNS)
+
+
+def new_questions(staging: DataFrame, dim_survey: DataFrame, dim_response_item: DataFrame,
+                  dim_question: DataFrame, settings: LoadSettings) -> DataFrame:
+    """New question-per-survey rows whose scale type comes from the answer items picked.
+
+    A (survey key, stem) pair already loaded is dropped, stems compared ignoring
+    case and trailing spaces; a NULL survey key never matches. A stem answered on
+    two scale types, or under two domains, gives two rows.
+    """
+    groups = question_groups(question_rows(staging, dim_survey, dim_response_item, settings))
+    loaded = broadcast_if_small(
+        dim_question.select(
+            F.col("survey_key").alias("_q_survey"), fold("question").alias("_q_text")
+        ).distinct(),
+        settings.broadcast_max_rows,
+    )
+    fresh = groups.join(
+        loaded,
+        (groups["survey_key"] == loaded["_q_survey"]) & (groups["_stem"] == loaded["_q_text"]),
+        "left_anti",
+    )
+    return question_dim_rows(fresh, settings)
 
 
 def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame,

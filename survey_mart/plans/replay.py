@@ -18,15 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.functions.conversions import fold, id_to_text
-from survey_mart.functions.calendar import school_year
-from survey_mart.functions.keys import content_key
+from survey_mart.functions.conversions import fold
 from survey_mart.operators.flatten import flatten_submissions
-from survey_mart.operators.lookups import (
-    attach_survey_key,
-    broadcast_if_small,
-    eligible_placements,
-)
+from survey_mart.operators.lookups import attach_survey_key, broadcast_if_small
 from survey_mart.plans import model
 from survey_mart.settings import LoadSettings
 
@@ -60,83 +54,44 @@ def replay_model(landed: DataFrame, given: dict[str, DataFrame], students: DataF
                  schools: DataFrame, settings: LoadSettings) -> dict[str, DataFrame]:
     """The five model tables after every landing run of ``landed`` loads in order.
 
-    ``given`` holds the model tables before the first run.
+    ``given`` holds the model tables before the first run. The candidate rows come
+    from the same builders as a single model load, with the run carried along.
     """
+    run = [RUN]
     staging = flatten_submissions(_run_of(landed), extra=[RUN, "_as_of"])
     staging = staging.where(F.col(RUN).isNotNull())
 
     # Surveys: windows with an end date this system has not loaded yet.
-    windows = staging.select(
-        RUN, "pulse_name", "pulse_respondent_type", "pulse_window_start_date",
-        "pulse_window_end_date",
-    ).distinct().groupBy(
-        RUN,
-        fold("pulse_name").alias("_name"),
-        fold("pulse_respondent_type").alias("_audience"),
-        F.col("pulse_window_start_date").alias("window_start"),
-        F.col("pulse_window_end_date").alias("window_end"),
-    ).agg(F.min("pulse_name").alias("name"), F.min("pulse_respondent_type").alias("audience"))
     known_ends = given["dim_survey"].where(F.col("system") == settings.system).select(
         "window_end").distinct()
-    surveys = _first_run_rows(windows, ["window_end"], known_ends).select(
-        RUN, "name", "audience", F.lit(settings.system).alias("system"),
-        school_year(F.col("window_end"), settings.school_year_start_month).alias("school_year"),
-        "window_start", "window_end", F.lit(0).alias("currently_active"),
-        F.lit(settings.category).alias("category"),
-    ).withColumn("survey_key", content_key(model.SURVEY_KEY_PREFIX, *model.DIM_SURVEY_COLUMNS[1:]))
-    surveys = surveys.checkpoint(eager=True)
+    windows = _first_run_rows(model.survey_candidates(staging, carry=run), ["window_end"],
+                              known_ends)
+    surveys = model.survey_rows(windows, settings, carry=run).checkpoint(eager=True)
     all_surveys = given["dim_survey"].unionByName(surveys.select(*model.DIM_SURVEY_COLUMNS))
 
     # Respondents: new (participant, survey) pairs of placed students.
-    subs = staging.select(
-        RUN, "participant_id", "pulse_name", "pulse_window_end_date", "pulse_respondent_type",
-        "display_id",
-    ).distinct()
-    subs = attach_survey_key(subs, all_surveys, settings, how="left")
-    placed = subs.withColumn("_roster_id", id_to_text(F.col("display_id"))).join(
-        eligible_placements(students, schools, settings),
-        F.col("_roster_id") == F.col("student_id"),
-    )
-    people = placed.select(
-        RUN,
-        F.col("participant_id").alias("respondent_key"), "survey_key",
-        F.lit(None).cast("string").alias("language"), F.col("school_name").alias("school"),
-        F.col("pulse_respondent_type").alias("audience"), "grade", "gender", "race", "frl",
-        F.lit(None).cast("string").alias("lgbt"), "ell", "sped",
-        F.col("school_id").cast("int").alias("school_id"), F.col("display_id").alias("local_id"),
-    ).distinct()
+    people = model.respondent_rows(
+        model.respondent_keys(staging, all_surveys, settings, carry=run), students, schools,
+        settings, carry=run)
     given_pairs = given["dim_respondent"].select("respondent_key", "survey_key").distinct()
     respondents = _first_run_rows(people, ["respondent_key", "survey_key"], given_pairs)
     respondents = respondents.checkpoint(eager=True)
 
     # Response items: labels never seen before.
-    labels = staging.where(F.col("choice").isNotNull()).select(
-        RUN, "choice", F.col("responses_is_favorable").cast("int").alias("sentiment"),
-        F.col("number").alias("value"),
-    ).distinct().groupBy(RUN, fold("choice").alias("_label"), "sentiment", "value").agg(
-        F.min("choice").alias("response_orig"))
     given_labels = given["dim_response_item"].select(
         fold("response_orig").alias("_label")).distinct()
-    items = _first_run_rows(labels, ["_label"], given_labels).select(
-        RUN, F.lit(None).cast("string").alias("response_type"), "response_orig",
-        F.col("sentiment").cast("int"), F.col("value").cast("int"))
+    items = model.item_rows(
+        _first_run_rows(model.item_candidates(staging, carry=run), ["_label"], given_labels),
+        carry=run)
 
     # Questions: typed by the given items (items added by a run have no type).
-    typed = model.question_rows(staging, all_surveys, given["dim_response_item"], settings,
-                                carry=[RUN])
-    asked = typed.groupBy(
-        RUN, "survey_key", fold("responses_stem").alias("_stem"),
-        fold("responses_dimension").alias("_domain"), "response_type",
-    ).agg(F.min("responses_stem").alias("question"),
-          F.min("responses_dimension").alias("domain"))
+    asked = model.question_groups(
+        model.question_rows(staging, all_surveys, given["dim_response_item"], settings,
+                            carry=run), carry=run)
     given_questions = given["dim_question"].select(
         "survey_key", fold("question").alias("_stem")).distinct()
-    questions = _first_run_rows(asked, ["survey_key", "_stem"], given_questions).select(
-        RUN, "survey_key", "question", "domain", F.lit(settings.department).alias("department"),
-        "response_type", F.lit(None).cast("string").alias("common_question_key"),
-        F.lit(None).cast("string").alias("question_cleaned"),
-    ).withColumn("question_key",
-                 content_key(model.QUESTION_KEY_PREFIX, *model.DIM_QUESTION_COLUMNS[1:]))
+    questions = model.question_dim_rows(
+        _first_run_rows(asked, ["survey_key", "_stem"], given_questions), settings, carry=run)
     questions = questions.checkpoint(eager=True)
 
     # Facts: each run's recent choices against the dimension rows present at that run.
