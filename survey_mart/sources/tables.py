@@ -17,10 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     A landed feed is normally many files, and this is a no-op; a small feed stored
     as one row group would otherwise unnest every submission in a single task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
