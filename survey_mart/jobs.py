@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
@@ -310,8 +311,17 @@ def feed_run_page_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every value of a fed submission that cannot be converted, naming its field."""
-    return feed.validation_failures(TableFolder(spark, folder).feed_pages)
+    """Every value of a fed submission that cannot be converted, naming its field.
+
+    The fed submissions are staged with quarantine on: failing submissions are
+    written whole to the quarantine table, clean ones to staging, and the failures
+    are read back from the quarantine table.
+    """
+    store = TableStore.fresh(spark, "validated")
+    runs.stage_feed(store, land_pages(TableFolder(spark, folder).feed_pages), quarantine=True)
+    held = store.read_plain("quarantine")
+    return held.select("page_id", "submission_index", "id", F.explode("failures").alias("f")
+                       ).select("page_id", "submission_index", "id", "f.field", "f.raw_value")
 
 
 def dedupe_resent_submissions(spark: SparkSession, folder: str) -> DataFrame:

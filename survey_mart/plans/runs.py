@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from survey_mart.functions.calendar import lookback_cutoff, wall_clock
 from survey_mart.operators.flatten import flatten_submissions
 from survey_mart.plans import model
+from survey_mart.plans.feed import validate_submissions
 from survey_mart.plans.replay import replay_model
 from survey_mart.plans.store import TableStore, fixed
 from survey_mart.schemas import MODEL_LOAD_ORDER, SUBMISSION_FIELDS
@@ -69,6 +70,21 @@ def write_staging(store: TableStore, rows: DataFrame, keep_if_empty: bool = Fals
     return store.replace("staging", rows, keep_if_empty=keep_if_empty)
 
 
+def stage_feed(store: TableStore, fed: DataFrame, quarantine: bool = False) -> tuple[int, int]:
+    """Flatten fed submissions into staging; returns (staging rows, quarantined submissions).
+
+    With ``quarantine`` every submission carrying a value the load cannot convert is
+    written whole, with its list of failures, to the store's ``quarantine`` table,
+    and only clean submissions reach staging. An empty result keeps staging.
+    """
+    held_n = 0
+    if quarantine:
+        checked = fixed(validate_submissions(fed))
+        held_n = store.replace("quarantine", checked.where(F.size("failures") > 0))
+        fed = checked.where(F.size("failures") == 0).drop("failures")
+    return write_staging(store, flatten_submissions(fed), keep_if_empty=True), held_n
+
+
 def next_cursor(staging: DataFrame):
     """The next fetch date of a staging table (None when it holds no response time)."""
     return model.latest_response(staging).first()["next_after"]
@@ -76,15 +92,16 @@ def next_cursor(staging: DataFrame):
 
 def incremental_run(store: TableStore, pages: DataFrame, students: DataFrame, schools: DataFrame,
                     settings: LoadSettings, as_of: datetime,
-                    load_id: str | None = None) -> dict[str, int]:
+                    load_id: str | None = None, quarantine: bool = False) -> dict[str, int]:
     """The weekly default run: cursor, newer fed submissions, replace staging, load the model.
 
     The cursor is read before staging is replaced. A feed with nothing new leaves
-    staging (and so the cursor) and the model untouched.
+    staging (and so the cursor) and the model untouched. ``quarantine`` holds back
+    submissions with unconvertible values (see ``stage_feed``).
     """
     cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
     fed = responded_on_or_after(land_pages(pages), cursor)
-    n = write_staging(store, flatten_submissions(fed), keep_if_empty=True)
+    n, _ = stage_feed(store, fed, quarantine)
     if n == 0:
         return {"staging": 0, **{t: 0 for t in MODEL_LOAD_ORDER}}
     counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)

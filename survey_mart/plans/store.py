@@ -153,13 +153,14 @@ class TableStore:
         With ``keep_if_empty`` an empty result leaves the current table untouched.
         Returns the number of rows of the new table (0 when kept).
         """
-        if name != "staging" and LOAD_ID not in rows.columns:
+        model_table = name in MODEL_TABLES
+        if model_table and LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
         tag = uuid.uuid4().hex
         staged = f"{self.root}/_incoming/{name}-{tag}"
         seen = Observation(f"rows-{tag}")
         writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error")
-        if name != "staging":
+        if model_table:
             writer = writer.partitionBy(LOAD_ID)
         writer.parquet(staged)
         n = int(seen.get["rows"])
@@ -176,5 +177,9 @@ class TableStore:
         for name, df in tables.items():
             self.replace(name, df)
 
+    def read_plain(self, name: str) -> DataFrame:
+        """A table the store keeps beside the model (such as ``quarantine``), as written."""
+        return self.spark.read.parquet(self.path(name))
+
     def counts(self) -> dict[str, int]:
         return {name: self.read(name).count() for name in MODEL_TABLES}

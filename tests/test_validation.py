@@ -99,3 +99,30 @@ def test_validation_names_every_bad_field(spark):
     fields = {f for (_, _, _, f, _) in got}
     assert fields == {"id", "pulse_id", "pulse_window_number", "display_id", "responded_at",
                       "pulse_window_start_date", "responses_question_id", "sort_order", "number"}
+
+
+def test_quarantine_holds_failing_submissions_whole(spark):
+    from datetime import datetime
+
+    from survey_mart.plans.runs import stage_feed
+    from survey_mart.plans.store import TableStore
+    from survey_mart.schemas import FEED_PAGE
+    from survey_mart.sources.feed_pages import land_pages
+
+    # Made-up page: one submission with a junk student number, one clean submission.
+    answer = {"question_id": "7", "stem": "made up", "choices": [{"choice": "Agree",
+                                                                "sort_order": "3",
+                                                                "number": "4"}]}
+    bad = {"id": "bad", "display_id": "n/a", "responded_at": "2024-01-01 10:00:00",
+           "responses": [answer]}
+    good = {"id": "good", "display_id": "17", "responded_at": "2024-01-01 11:00:00",
+            "responses": [answer, answer]}
+    pages = spark.createDataFrame(
+        [(1, datetime(2024, 1, 7), 0, 200, json.dumps([bad, good]))], FEED_PAGE)
+    store = TableStore.fresh(spark, "quarantine")
+    staged, held = stage_feed(store, land_pages(pages), quarantine=True)
+    assert (staged, held) == (2, 1)
+    assert {r["id"] for r in store.read("staging").collect()} == {"good"}
+    row = store.read_plain("quarantine").collect()[0]
+    assert row["id"] == "bad" and len(row["responses"]) == 1
+    assert [(f["field"], f["raw_value"]) for f in row["failures"]] == [("display_id", "n/a")]
