@@ -266,20 +266,20 @@ def stratified_sample_submissions(spark: SparkSession, folder: str, fraction: fl
                                   seed: int = 7) -> DataFrame:
     """A reproducible sample of submission ids, with every landed copy of each."""
     landed = TableFolder(spark, folder).pulse_responses
-    return reports.counted(reports.sample_submissions(landed, fraction, seed))
+    return with_response_count(reports.sample_submissions(landed, fraction, seed))
 
 
 def source_after_filter(spark: SparkSession, folder: str, after: str = "2025-01-06") -> DataFrame:
     """Landed submissions responded on or after a date, as the feed's date parameter reads."""
     landed = TableFolder(spark, folder).pulse_responses
-    return reports.counted(responded_on_or_after(landed, after))
+    return with_response_count(responded_on_or_after(landed, after))
 
 
 def source_survey_filter(spark: SparkSession, folder: str, pulse_id: int = 12,
                          pulse_window_id: int | None = None) -> DataFrame:
     """Landed submissions of one survey (and window), as the feed's survey filters read."""
     landed = TableFolder(spark, folder).pulse_responses
-    return reports.counted(of_survey(landed, pulse_id, pulse_window_id))
+    return with_response_count(of_survey(landed, pulse_id, pulse_window_id))
 
 
 def page_row_counts(spark: SparkSession, folder: str) -> DataFrame:

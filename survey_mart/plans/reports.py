@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from survey_mart.functions.calendar import wall_clock
 from survey_mart.functions.conversions import (
-    array_length,
     fold,
     id_to_text,
     text_to_long,
     text_to_timestamp,
     true_text,
 )
-from survey_mart.operators.flatten import with_response_count
 from survey_mart.operators.lookups import broadcast_if_small, place_students
+from survey_mart.plans.feed import choice_total
 from survey_mart.settings import LoadSettings
 
 # The demographic attributes of a respondent row that subgroup reports break down by.
@@ -368,22 +367,9 @@ def sample_submissions(landed: DataFrame, fraction: float, seed: int) -> DataFra
 
 def page_row_counts(landed: DataFrame) -> DataFrame:
     """Landed submissions, staging rows and empty submissions per landing run and page."""
-    choices = F.coalesce(
-        F.aggregate("responses", F.lit(0),
-                    lambda acc, a: acc + F.coalesce(array_length(a["choices"]), F.lit(0))),
-        F.lit(0),
-    )
     empty = F.col("responses").isNull() | (F.size("responses") == 0)
     return landed.groupBy("fetched_at", "page_no").agg(
         F.count(F.lit(1)).alias("submissions"),
-        F.sum(choices).cast("bigint").alias("staging_rows"),
+        F.sum(choice_total(F.col("responses"))).cast("bigint").alias("staging_rows"),
         F.count(F.when(empty, 1)).alias("empty_submissions"),
     )
-
-
-def counted(submissions: DataFrame) -> DataFrame:
-    """Landed rows for display: the nested answers replaced by their number."""
-    return with_response_count(submissions)
-
-
-
