@@ -18,6 +18,10 @@ variable named by ``token_env``, so the token never appears in options or plans.
     pages = (spark.read.format("survey_feed")
              .option("fetch", "mypkg.http:get_page").option("after", "2025-06-01")
              .option("partitions", 16).load())
+
+``spark.readStream.format("survey_feed")`` reads the same feed as a stream whose
+offsets are page numbers: each micro-batch fetches the pages that appeared since
+the last one.
 """
 
 from __future__ import annotations
@@ -30,7 +34,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    InputPartition,
+)
 from pyspark.sql.types import StructType
 
 from survey_mart.schemas import FEED_PAGE
@@ -104,10 +113,7 @@ class PagedFeedReader(DataSourceReader):
         return high
 
     def partitions(self) -> list[PageRange]:
-        end = self.end_page()
-        count = max(1, min(self.partitions_wanted, end + 1))
-        step = -(-(end + 1) // count)
-        return [PageRange(first, min(first + step, end + 1)) for first in range(0, end + 1, step)]
+        return _ranges(0, self.end_page() + 1, self.partitions_wanted)
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page_no in range(partition.first, partition.last):
@@ -115,6 +121,42 @@ class PagedFeedReader(DataSourceReader):
             yield (page_no, self.fetched_at, page_no, status, body)
 
 
+def _ranges(first: int, last: int, wanted: int) -> list[PageRange]:
+    """``[first, last)`` split into at most ``wanted`` contiguous page ranges."""
+    if last <= first:
+        return []
+    count = max(1, min(wanted, last - first))
+    step = -(-(last - first) // count)
+    return [PageRange(p, min(p + step, last)) for p in range(first, last, step)]
+
+
+class PagedFeedStreamReader(DataSourceStreamReader):
+    """The paged feed as a stream: offsets are page numbers, kept in the query checkpoint.
+
+    Each micro-batch fetches the pages between the last committed offset and the
+    current end of the feed, so every page is read once across restarts; pages that
+    appear later (a growing feed) arrive in later batches.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        self.pages = PagedFeedReader(options)
+
+    def initialOffset(self) -> dict:
+        return {"page": 0}
+
+    def latestOffset(self) -> dict:
+        return {"page": self.pages.end_page()}
+
+    def partitions(self, start: dict, end: dict) -> list[PageRange]:
+        return _ranges(int(start["page"]), int(end["page"]), self.pages.partitions_wanted)
+
+    def read(self, partition: PageRange) -> Iterator[tuple]:
+        return self.pages.read(partition)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
 class PagedFeed(DataSource):
     """``spark.read.format("survey_feed")``: pages of the survey feed, fetched in parallel."""
 
@@ -128,6 +170,9 @@ class PagedFeed(DataSource):
     def reader(self, schema: StructType) -> PagedFeedReader:
         return PagedFeedReader(self.options)
 
+    def streamReader(self, schema: StructType) -> PagedFeedStreamReader:
+        return PagedFeedStreamReader(self.options)
+
 
 def read_captured_page(page_no: int, params: dict[str, str]) -> tuple[int, str]:
     """Fetch function over pages captured earlier as ``<folder>/page-<n>.json``.
