@@ -19,13 +19,22 @@ def _col(c: Column | str) -> Column:
 # Text a decimal integer field accepts: optional sign, digits.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
+# Leading or trailing spaces and ASCII control characters, which casts ignore.
+EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def strip_blanks(c: Column | str) -> Column:
+    """Text without leading or trailing spaces and control characters (tabs, newlines)."""
+    return F.regexp_replace(_col(c), EDGE_BLANKS, "")
+
 
 def text_to_long(c: Column | str) -> Column:
     """Trimmed decimal text to BIGINT; leading zeros drop, empty or junk text is NULL.
 
     ``try_cast`` of trimmed text accepts exactly an optionally signed run of
-    decimal digits in range (no fractions, exponents or separators), so no
-    pattern check is needed on this hot path.
+    decimal digits in range (no fractions, exponents or separators), ignoring
+    surrounding tabs and newlines too, so no pattern check is needed on this hot
+    path.
     """
     return F.trim(_col(c)).try_cast("bigint")
 

@@ -8,15 +8,20 @@ it as a common table expression named ``staging``.
 from __future__ import annotations
 
 
+def stripped_sql(col: str) -> str:
+    """Text without leading or trailing spaces and ASCII control characters."""
+    return f"regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
 def long_sql(col: str) -> str:
     """Trimmed decimal-integer text to BIGINT, else NULL."""
-    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') "
-            f"THEN TRY_CAST(trim({col}) AS BIGINT) END")
+    return (f"CASE WHEN regexp_full_match({stripped_sql(col)}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({stripped_sql(col)} AS BIGINT) END")
 
 
 def int_sql(col: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') "
-            f"THEN TRY_CAST(trim({col}) AS INTEGER) END")
+    return (f"CASE WHEN regexp_full_match({stripped_sql(col)}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({stripped_sql(col)} AS INTEGER) END")
 
 
 def timestamp_sql(col: str) -> str:

@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.functions.conversions import DECIMAL_INTEGER, array_length, text_to_timestamp
+from survey_mart.functions.conversions import (
+    DECIMAL_INTEGER,
+    array_length,
+    strip_blanks,
+    text_to_timestamp,
+)
 from survey_mart.operators.flatten import response_count
 from survey_mart.operators.lookups import broadcast_if_small
 from survey_mart.schemas import SUBMISSION_FIELDS
@@ -70,7 +75,7 @@ INTEGER_FIELDS = ["pulse_id", "pulse_window_id", "pulse_window_number", "state_i
 
 
 def _bad_integer(c: Column) -> Column:
-    t = F.trim(c)
+    t = strip_blanks(c)
     return t.isNotNull() & (t != "") & ~t.rlike(DECIMAL_INTEGER)
 
 

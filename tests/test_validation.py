@@ -20,9 +20,12 @@ def text(v):
     return str(v)
 
 
+BLANKS = "".join(chr(c) for c in range(0x21))
+
+
 def bad_int(v):
     t = text(v)
-    return t is not None and t.strip() != "" and not INTEGER.fullmatch(t.strip())
+    return t is not None and t.strip(BLANKS) != "" and not INTEGER.fullmatch(t.strip(BLANKS))
 
 
 def expected(pages):
