@@ -1,7 +1,7 @@
-"""Run one weekly load: ``spark-submit -m survey_mart`` or ``python -m survey_mart``.
+"""Run one weekly load (``python -m survey_mart`` or ``spark-submit survey_mart/__main__.py``).
 
     python -m survey_mart --store hdfs:///warehouse/survey --inputs hdfs:///landing/survey \\
-        --as-of 2025-06-01T06:00:00 [--full-reload] [--load-id run-2025-06-01]
+        --as-of 2025-06-01T06:00:00 [--full-reload] [--load-id run-2025-06-01] [--quarantine]
 
 ``--inputs`` is a folder with ``feed_pages``, ``students`` and ``schools`` (and, for a
 full reload, ``pulse_responses``) as Parquet tables. The default mode is the
@@ -35,6 +35,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
                         help="rebuild staging from all history instead of the cursor")
     parser.add_argument("--load-id", default=None,
                         help="write this run's model rows under a load id (reruns replace)")
+    parser.add_argument("--quarantine", action="store_true",
+                        help="hold submissions with unconvertible values back in a quarantine "
+                             "table (incremental mode)")
     parser.add_argument("--system", default=LoadSettings.system)
     parser.add_argument("--category", default=LoadSettings.category)
     return parser.parse_args(argv)
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
                                   args.load_id)
     else:
         counts = runs.incremental_run(store, inputs.feed_pages, inputs.students, inputs.schools,
-                                      settings, args.as_of, args.load_id)
+                                      settings, args.as_of, args.load_id,
+                                      quarantine=args.quarantine)
     print(json.dumps(counts))
     return counts
 
