@@ -46,3 +46,9 @@ def test_fact_filter_reaches_below_the_unnesting(spark, small):
     plan = plan_of(jobs.fact_response(spark, small))
     scan_filter = plan.split("(2) Filter")[1].split("\n\n")[0]
     assert "pulse_window_end_date" in scan_filter
+
+
+def test_fact_lookups_are_broadcast_hash_joins(spark, small):
+    plan = plan_of(jobs.fact_response(spark, small))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "BroadcastNestedLoopJoin" not in plan
