@@ -148,40 +148,43 @@ def validation_failures(pages: DataFrame) -> DataFrame:
     ).select("page_id", "submission_index", "id", "f.field", "f.raw_value")
 
 
-def current_copies(landed: DataFrame, pages: DataFrame) -> DataFrame:
+def current_copies(landed: DataFrame, pages: DataFrame, answers: bool = True) -> DataFrame:
     """One current row per submission id across landed history and newly fetched pages.
 
     The current copy has the latest ``fetched_at``, then the highest page number,
     then comes from the new feed with the highest page id; copies still tied
     (different submissions sent under one id on one page) are settled by their
-    scalar fields, greatest first. The choice is a
-    ``max_by`` aggregate, which combines map-side, so an id re-sent many times
-    never gathers its copies in one task. ``copies`` counts the rows of the id;
-    ``responses`` keeps the current copy's nested answers.
+    scalar fields, greatest first. The choice is a ``max_by`` aggregate, which
+    combines map-side, so an id re-sent many times never gathers its copies in one
+    task. ``copies`` counts the rows of the id. With ``answers`` the current copy
+    keeps its nested ``responses``; without, only ``response_count`` travels
+    through the shuffle.
     """
-    payload = SUBMISSION_FIELDS + ["responses"]
-    old = landed.select(*payload, "fetched_at", "page_no",
+    kept = "responses" if answers else "response_count"
+    old = landed.select(*SUBMISSION_FIELDS, "responses", "fetched_at", "page_no",
                         F.lit(0).alias("_source"), F.lit(None).cast("bigint").alias("page_id"))
-    new = land_pages(pages).select(*payload, "fetched_at", "page_no",
+    new = land_pages(pages).select(*SUBMISSION_FIELDS, "responses", "fetched_at", "page_no",
                                    F.lit(1).alias("_source"), "page_id")
     rows = old.unionByName(new).where(F.col("id").isNotNull() & (F.trim("id") != ""))
+    rows = rows.withColumn("response_count", response_count())
+    if not answers:
+        rows = rows.drop("responses")
     # Copies that tie on all of these are settled by their own fields, greatest first,
     # so the pick never depends on partitioning.
-    tie_break = [c for c in SUBMISSION_FIELDS if c != "id"] + ["_answers"]
-    rows = rows.withColumn("_answers", response_count())
+    tie_break = [c for c in SUBMISSION_FIELDS if c != "id"] + ["response_count"]
     order = F.struct("fetched_at", "page_no", "_source", "page_id", *tie_break)
+    payload = [c for c in SUBMISSION_FIELDS if c != "id"] + [kept, "fetched_at"]
     best = rows.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in payload if c != "id"], "fetched_at"), order).alias("b"),
+        F.max_by(F.struct(*payload), order).alias("b"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return best.select("id", *[F.col(f"b.{c}").alias(c) for c in payload if c != "id"],
-                       F.col("b.fetched_at").alias("fetched_at"), "copies")
+    return best.select("id", *[F.col(f"b.{c}").alias(c) for c in payload], "copies")
 
 
 def dedupe_resent(landed: DataFrame, pages: DataFrame) -> DataFrame:
     """Current copies for display: the nested answers replaced by their number."""
-    cur = current_copies(landed, pages)
-    return cur.select(*SUBMISSION_FIELDS, response_count(), "fetched_at", "copies")
+    cur = current_copies(landed, pages, answers=False)
+    return cur.select(*SUBMISSION_FIELDS, "response_count", "fetched_at", "copies")
 
 
 def late_responses(pages: DataFrame, landed: DataFrame, cursor_date, max_rows: int) -> DataFrame:

@@ -43,3 +43,12 @@ def test_results_do_not_depend_on_partitioning(spark, small, parts):
     plain = [bag(df) for df in outputs(t.pulse_responses)]
     split = [bag(df) for df in outputs(t.pulse_responses.repartition(parts))]
     assert plain == split
+
+
+def test_current_copies_keep_the_chosen_copys_answers(spark, odd):
+    t = TableFolder(spark, odd)
+    full = {r["id"]: (None if r["responses"] is None else len(r["responses"]), r["fetched_at"])
+            for r in feed.current_copies(t.pulse_responses, t.feed_pages).collect()}
+    slim = {r["id"]: (r["response_count"], r["fetched_at"])
+            for r in feed.current_copies(t.pulse_responses, t.feed_pages, answers=False).collect()}
+    assert full == slim
