@@ -54,7 +54,7 @@ def load_timestamp(spark: SparkSession, folder: str,
 
 def incremental_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """Next run's fetch cursor: the day after the latest response in staging."""
-    return model.latest_response(staging_of(spark, folder))
+    return model.latest_landed_response(TableFolder(spark, folder).pulse_responses)
 
 
 # ---- model loads ----------------------------------------------------------------------------
@@ -333,7 +333,7 @@ def dedupe_resent_submissions(spark: SparkSession, folder: str) -> DataFrame:
 def late_responses(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
     """Fed submissions older than the incremental cursor, which a weekly run never fetches."""
     t = TableFolder(spark, folder)
-    cursor = model.latest_response(staging_of(spark, folder)).first()["next_after"]
+    cursor = model.latest_landed_response(t.pulse_responses).first()["next_after"]
     return feed.late_responses(t.feed_pages, t.pulse_responses, cursor, settings.broadcast_max_rows)
 
 

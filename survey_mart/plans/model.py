@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_mart.functions.calendar import lookback_cutoff, school_year, wall_clock
-from survey_mart.functions.conversions import fold, sentiment_flag
+from survey_mart.functions.conversions import fold, sentiment_flag, text_to_timestamp
 from survey_mart.functions.keys import content_key
 from survey_mart.operators.lookups import (
     apply_scale_overrides,
@@ -337,6 +337,25 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
                        F.col("choice").alias("response_orig"))
 
 
+def has_choice(responses: str = "responses"):
+    """True for a submission with at least one choice, i.e. one that has staging rows."""
+    return F.coalesce(
+        F.exists(F.col(responses), lambda a: F.coalesce(F.size(a["choices"]) > 0, F.lit(False))),
+        F.lit(False),
+    )
+
+
+def latest_landed_response(landed: DataFrame) -> DataFrame:
+    """``latest_response`` of the staging that ``landed`` would flatten to, without unnesting.
+
+    Staging holds rows exactly for submissions with at least one choice, and
+    ``responded_at`` is a submission field, so one pass over submissions suffices.
+    """
+    subs = landed.where(has_choice()).select(
+        text_to_timestamp("responded_at").alias("responded_at"))
+    return latest_response(subs)
+
+
 def latest_response(staging: DataFrame) -> DataFrame:
     """One row: the latest ``responded_at`` of staging, the next fetch date, and its text."""
     latest = staging.agg(F.max("responded_at").alias("latest_responded_at"))

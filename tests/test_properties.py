@@ -52,3 +52,13 @@ def test_current_copies_keep_the_chosen_copys_answers(spark, odd):
     slim = {r["id"]: (r["response_count"], r["fetched_at"])
             for r in feed.current_copies(t.pulse_responses, t.feed_pages, answers=False).collect()}
     assert full == slim
+
+
+def test_cursor_from_submissions_equals_cursor_from_staging(spark, odd, small):
+    for folder in (odd, small):
+        landed = TableFolder(spark, folder).pulse_responses
+        direct = model.latest_landed_response(landed).first()
+        flat = model.latest_response(flatten_submissions(landed)).first()
+        assert direct == flat
+    empty = TableFolder(spark, small).pulse_responses.where("responses is null")
+    assert list(model.latest_landed_response(empty).first()) == [None, None, None]
