@@ -4,11 +4,12 @@ Each table is a Parquet directory under one root. Model tables are partitioned
 by ``load_id``: a plain load appends (into the NULL partition, as an
 insert-only warehouse does), while a load given an id overwrites only its own
 partition, so rerunning it replaces rather than duplicates. Rows to append are
-checkpointed first (a reliable checkpoint in ``spark.checkpoint.dir``), so an
-append never re-evaluates an anti-join against the table it is growing, and a
-lost executor recomputes from stored data. Whole-table replacements (staging,
-purges) write a new directory and then swap it in, so a reader sees the old or
-the new table, never a mix; the replaced directory is kept aside, not deleted.
+counted while they are written, so the anti-join that yields them runs once,
+and Spark's commit protocol makes each write all-or-nothing. Whole-table
+replacements (staging, purges) write a new directory and then swap it in, so a
+reader sees the old or the new table, never a mix; the replaced directory is
+kept aside, not deleted. A store may also read read-only base tables in place
+(``overlay``) and write only its own rows beside them.
 """
 
 from __future__ import annotations
