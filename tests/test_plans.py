@@ -52,3 +52,12 @@ def test_fact_lookups_are_broadcast_hash_joins(spark, small):
     plan = plan_of(jobs.fact_response(spark, small))
     assert plan.count("BroadcastHashJoin") >= 2
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_scans_read_only_the_fields_a_job_uses(spark, small):
+    plan = plan_of(jobs.dim_respondent(spark, small))
+    landed_scan = [line for line in plan.splitlines()
+                   if line.startswith("ReadSchema") and "participant_id" in line][0]
+    assert "choices" in landed_scan
+    for unused in ("comment", "stem", "email", "needs_assistance"):
+        assert unused not in landed_scan, unused
