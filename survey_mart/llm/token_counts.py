@@ -16,8 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from survey_mart.llm.words import (CACHE_CHARS, ENTRY_CHARS, load_tokenizer, runs,
-                                   share_tokenizer, slices)
+from survey_mart.llm.words import (CACHE_CHARS, ENTRY_CHARS, ID_BYTES, WordSpeller, load_tokenizer,
+                                   make_room, runs, share_tokenizer, slices)
+
+# Sketches of frequent words left for the last merging step, however many partitions there are.
+MERGED = 128
 
 _counters: dict[tuple[int, int], "WordLengths"] = {}
 
@@ -25,11 +28,15 @@ _counters: dict[tuple[int, int], "WordLengths"] = {}
 def frequent_words(docs: DataFrame, size: int, longest: int = 40) -> list[str]:
     """At most ``size`` words, of up to ``longest`` characters, that occur most often in all texts.
 
-    The sketch keeps bounded counts per partition, so no words are shuffled.
+    Sketches keep bounded counts per partition and are merged in two steps, so no words are
+    shuffled and no task reads more than MERGED sketches at the end.
     """
     words = docs.select(F.explode(F.split("text", "[ \n]")).alias("word"))
-    top = (words.where(F.length("word").between(1, longest))
-           .agg(F.expr(f"approx_top_k(word, {size}, {4 * size})").alias("top")).first()["top"])
+    sketches = (words.where(F.length("word").between(1, longest))
+                .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED)))
+                .agg(F.expr(f"approx_top_k_accumulate(word, {2 * size})").alias("sketch")))
+    merged = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()["top"]
     return [row["item"] for row in top or []]
 
 
@@ -37,41 +44,35 @@ class WordLengths:
     """Numbers of tokens by word: the shared table, and this worker's own below it."""
 
     def __init__(self, definition: str, frequent: dict[str, int]):
-        self.tokenizer = load_tokenizer(definition)
-        self.frequent = frequent
-        self.known = dict(frequent)
+        self.speller = WordSpeller(load_tokenizer(definition))
+        self.known = dict(frequent)  # and, after these, the words that this worker met
         self.held = 0
 
     @classmethod
     def of_worker(cls, shared: Broadcast, frequent: Broadcast) -> "WordLengths":
-        key = (hash(shared.value), frequent.id if hasattr(frequent, "id") else id(frequent))
+        key = (hash(shared.value), len(frequent.value))
         if key not in _counters:
             _counters.clear()
             _counters[key] = cls(shared.value, frequent.value)
         return _counters[key]
 
-    def lengths(self, words: list[str]) -> list[int]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [len(x) for x in found]
+    def lengths(self, words: list[str]) -> dict[str, int]:
+        return {word: len(ids) // ID_BYTES for word, ids in self.speller.spell(words).items()}
 
     def count(self, texts: list[str]):
         """Yield the number of tokens of each text."""
         for part in slices(texts):
             rows = [runs(text) for text in part]
-            words = set(chain.from_iterable(rows))
-            new = list(words.difference(self.known))
-            size = sum(map(len, new)) + ENTRY_CHARS * len(new)
-            if self.held + size > CACHE_CHARS:
-                self.known, self.held = dict(self.frequent), 0
-                new = list(words.difference(self.known))
-                size = sum(map(len, new)) + ENTRY_CHARS * len(new)
-            self.held += size
-            self.known.update(zip(new, self.lengths(new)))
+            if self.held > CACHE_CHARS:
+                self.known, self.held = make_room(self.known, self.held)
+            new = set(chain.from_iterable(rows)).difference(self.known)
+            self.held += sum(map(len, new)) + ENTRY_CHARS * len(new)
+            self.known.update(self.lengths(list(new)))
             for row in rows:
                 yield sum(map(self.known.__getitem__, row))
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 32_768) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 16_384) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row; a NULL text counts as empty, with 0 tokens.
 
     No special tokens are added; their strings inside a text count as the tokenizer sees
@@ -81,8 +82,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = 32_768) -> D
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     shared = share_tokenizer(spark, tokenizer)
     words = frequent_words(docs, table_size)
-    table = dict(zip(words, WordLengths(shared.value, {}).lengths(words)))
-    frequent = spark.sparkContext.broadcast(table)
+    frequent = spark.sparkContext.broadcast(WordLengths(shared.value, {}).lengths(words))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
     def count(batches):

@@ -8,7 +8,7 @@ of those it has met and asks the tokenizers library only about new ones.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, islice
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 # numpy.frombuffer(value, "<u4") reads them.
 ID_BYTES = 4
 
-# Characters of words, with an allowance for each entry, that a worker keeps at most.
+# Characters of words, with an allowance for each entry, above which a worker forgets some.
 CACHE_CHARS = 60_000_000
 ENTRY_CHARS = 150
 
@@ -49,6 +49,52 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+class WordSpeller:
+    """Ids of single words; most go straight to the byte-pair model.
+
+    An English word, alone or before a comma or full stop, needs neither the tokenizer's
+    normalisation nor its splitting, which cost several times the merging itself. Whether
+    the tokenizer treats such words that way is tried once; if not, it gets every word whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        ids = {text: self.whole([text])[0] for text in ("", ",", ".")}
+        self.ends = ids
+        self.direct = all(self.whole([word + end])[0] == self.merged(word.lower()) + ids[end]
+                          for word in ("Word", "tokenisation", "xqzvkj", "S") for end in ids)
+
+    def whole(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [b"".join([i.to_bytes(ID_BYTES, "little") for i in x.ids]) for x in found]
+
+    def merged(self, stem: str) -> bytes:
+        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.tokenizer.model.tokenize(stem)])
+
+    def spell(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word as one binary value."""
+        if not self.direct:
+            return dict(zip(words, self.whole(words)))
+        found, stems, others = {}, {}, []
+        for word in words:
+            end = word[-1:] if word.endswith((",", ".")) else ""
+            stem = word[:-1] if end else word
+            if stem.isascii() and stem.isalpha():
+                stem = stem.lower()
+                if stem not in stems:
+                    stems[stem] = self.merged(stem)
+                found[word] = stems[stem] + self.ends[end]
+            else:
+                others.append(word)
+        found.update(zip(others, self.whole(others)))
+        return found
+
+
+def make_room(known: dict, held: int) -> tuple[dict, int]:
+    """Keep the first quarter of a full cache: frequent words are met, and so learnt, first."""
+    return dict(islice(known.items(), len(known) // 4)), held // 4
+
+
 def slices(texts: list[str]):
     """Consecutive runs of ``texts`` of about SLICE_CHARS characters, at least one text each."""
     start = size = 0
@@ -71,6 +117,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
+        self.speller = WordSpeller(self.tokenizer)
         self.ids: dict[str, bytes] = {}
         self.held = 0
 
@@ -85,15 +132,11 @@ class WordEncoder:
     def learn(self, rows: list[list[str]]) -> None:
         """Make sure that every word of ``rows`` is in the cache."""
         words = set(chain.from_iterable(rows))
-        new = list(words.difference(self.ids))
-        size = sum(map(len, new)) + ENTRY_CHARS * len(new)
-        if self.held + size > CACHE_CHARS and self.ids:
-            self.ids, self.held = {}, 0
-            return self.learn(rows)
-        self.held += size
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
-        return None
+        if self.held > CACHE_CHARS:
+            self.ids, self.held = make_room(self.ids, self.held)
+        new = words.difference(self.ids)
+        self.held += sum(map(len, new)) + ENTRY_CHARS * len(new)
+        self.ids.update(self.speller.spell(list(new)))
 
     def encode(self, texts: list[str]):
         """Yield each text's ids, without special tokens added, as one binary value."""
