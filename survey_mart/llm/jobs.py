@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_mart.llm import encoding, packing, token_counts
+from survey_mart.llm import encoding, exact_dedup, language_id, packing, token_counts, top_k
 from survey_mart.sources.tables import table_path
 
 MAX_TOKENS = 2048
@@ -43,3 +43,25 @@ def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = token_counts.count_tokens(read(spark, folder, "documents"), tokenizer_file())
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return exact_dedup.exact_duplicates(read(spark, folder, "documents")).drop("row")
+
+
+def remainder(divisor: int):
+    """The remainder of a checksum of ``doc_id``, which splits documents alike on every run."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learnt from two thirds of the labelled ones."""
+    docs = read(spark, folder, "documents").withColumn("held_out", remainder(3) == 1)
+    model = language_id.learn(docs.where("not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth vector."""
+    return top_k.top_k(top_k.integer_vectors(read(spark, folder, "embeddings")))
