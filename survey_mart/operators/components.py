@@ -1,12 +1,10 @@
-"""Connected components of a bipartite graph of nodes and shared link keys, on Spark.
-
-Each node starts labelled with itself. A round gives every key the least label of
-its nodes and every node the least label of its keys; rounds repeat until no
-label changes, so the work per round is two aggregations and two joins, and the
-number of rounds follows the longest chain of links, not the data size. Every
-round's labels are checkpointed so lineage stays short and a lost executor
-recomputes one round, not all of them. A key shared by very many nodes is
-reduced map-side by the ``min`` aggregation before any shuffle.
+"""Connected components of large graphs, in a number of rounds that grows with their logarithm.
+
+Every round orders the nodes at random and lets each one join its least neighbour; the
+links are then rewritten between the groups so formed, and links inside a group fall
+away. A fixed share of the nodes disappears in each round on average, whatever the
+graph looks like: long chains take a dozen rounds, stars one or two. Each round's tables
+are checkpointed, so lineage stays short and joins can split nodes with very many links.
 """
 
 from __future__ import annotations
@@ -15,24 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (``a``, ``b``), named by its least node."""
+    links = links.select("a", "b").where("a is not null and b is not null").distinct().checkpoint()
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    groups = nodes.withColumn("root", F.col("node")).checkpoint()
+    links, turn = links.where("a <> b"), 0
+    while not links.isEmpty():
+        order = lambda c: F.xxhash64(F.lit(turn), c)
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min(F.struct(order("b").alias("order"), F.col("b").alias("node"))).alias("least"))
+        joined = least.select(F.col("a").alias("root"), F.when(F.col("least.order") < order("a"), F.col("least.node"))
+                              .otherwise(F.col("a")).alias("next")).checkpoint()
+        side = lambda c: joined.select(F.col("root").alias(c), F.col("next").alias(f"next_{c}"))
+        links = (links.join(side("a"), "a").join(side("b"), "b")
+                 .select(F.col("next_a").alias("a"), F.col("next_b").alias("b"))
+                 .where("a <> b").distinct().checkpoint())
+        groups = (groups.join(joined, "root", "left")
+                  .select("node", F.coalesce("next", "root").alias("root")).checkpoint())
+        turn += 1
+    names = groups.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
+    return groups.join(names, "root").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, the component named by its least node.
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``key`` (two nodes
     with the same key are linked). Nodes without links are their own component.
     """
-    links = links.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("nl"))
-        nxt = labels.join(via_keys, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    least = links.groupBy("key").agg(F.min("node").alias("a")).checkpoint()
+    groups = linked_groups(links.join(least, "key").select("a", F.col("node").alias("b")))
+    return nodes.select("node").distinct().join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
