@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_mart.llm import encoding, exact_dedup, language_id, packing, token_counts, top_k
+from survey_mart.llm import encoding, exact_dedup, language_id, near_dedup, packing, token_counts, top_k
 from survey_mart.sources.tables import table_path
 
 MAX_TOKENS = 2048
@@ -65,3 +65,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth vector."""
     return top_k.top_k(top_k.integer_vectors(read(spark, folder, "embeddings")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its class of near duplicates, named by the one that stays."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents")).drop("row")
