@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_mart.llm import encoding, exact_dedup, language_id, near_dedup, packing, token_counts, top_k
+from survey_mart.llm import (class_model, encoding, exact_dedup, language_id, near_dedup, packing,
+                             token_counts, top_k)
 from survey_mart.sources.tables import table_path
 
 MAX_TOKENS = 2048
@@ -70,3 +71,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near duplicates, named by the one that stays."""
     return near_dedup.near_duplicates(read(spark, folder, "documents")).drop("row")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from nine tenths of them."""
+    docs = read(spark, folder, "documents").withColumn("held_out", remainder(10) == 0)
+    return class_model.score_documents(docs)
