@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_mart.llm import (class_model, encoding, exact_dedup, language_id, near_dedup, packing,
-                             token_counts, top_k)
+from survey_mart.llm import (class_model, encoding, exact_dedup, language_id, main_text, near_dedup,
+                             packing, token_counts, top_k)
 from survey_mart.sources.tables import table_path
 
 MAX_TOKENS = 2048
@@ -77,3 +77,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learnt from nine tenths of them."""
     docs = read(spark, folder, "documents").withColumn("held_out", remainder(10) == 0)
     return class_model.score_documents(docs)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, folder, "pages")
+    return main_text.main_texts(pages, main_text.learn(pages)).withColumn("n_chars", F.length("text").cast("long"))
