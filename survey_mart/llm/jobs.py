@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from survey_mart.llm import (class_model, encoding, exact_dedup, language_id, main_text, near_dedup,
+from survey_mart.llm import (chat, class_model, encoding, exact_dedup, language_id, main_text, near_dedup,
                              packing, token_counts, top_k)
 from survey_mart.sources.tables import table_path
 
@@ -25,14 +25,18 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    docs = read(spark, folder, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file(), MAX_TOKENS)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces, MAX_TOKENS, packing.group_count(docs, MAX_TOKENS))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed_documents(spark, read(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     encoded = encoding.encode_documents(read(spark, folder, "documents"), tokenizer_file())
@@ -83,3 +87,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = read(spark, folder, "pages")
     return main_text.main_texts(pages, main_text.learn(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, rendered for training."""
+    turns = read(spark, folder, "conversations")
+    return chat.rendered_turns(turns, chat.learn(turns))
+
+
+def in_known_language(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """The documents written in a language: those without any letter go."""
+    found = language_id.identify(docs, language_id.learn(docs))
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+
+
+def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """One document of each text."""
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return near_dedup.drop_near_duplicates(docs)
