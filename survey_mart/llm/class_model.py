@@ -77,6 +77,25 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> list[tuple[bytes, int]]:
+    """At most ``size`` words, all above one count, with their counts.
+
+    The count comes from a short histogram, so no task and no merge handles more than the result.
+    """
+    step = F.floor(8 * F.log2(F.col("n").cast("double"))).cast("int")
+    histogram = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    least, held = None, 0
+    for at, words_there in histogram:
+        held += words_there
+        if held > size:
+            break
+        least = at
+    if least is None:
+        return []
+    found = counts.where(step >= least).select("word", "n").toArrow().to_pydict()
+    return sorted(zip(found["word"], found["n"]), key=lambda x: (-x[1], x[0]))
+
+
 def neighbour_counts(texts: DataFrame, units: Units) -> np.ndarray:
     """How often each unit follows each other one (units x units)."""
     size = units.size
@@ -98,9 +117,9 @@ def neighbour_counts(texts: DataFrame, units: Units) -> np.ndarray:
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
 
     counts = (texts.select("text").mapInArrow(count, "pair long, n long")
-              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     table = np.zeros(size * size)
-    table[counts["pair"]] = counts["n"]
+    table[counts["pair"].to_numpy()] = counts["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -157,7 +176,7 @@ def exchange(follows: np.ndarray, classes: int, passes: int = 8) -> np.ndarray:
 
 def learn(texts: DataFrame, counts: DataFrame, classes: int = 48, frequent: int = 1_000, endings: int = 600) -> Model:
     """Fit the classes; ``counts`` are the word counts of the same ``texts``, checkpointed."""
-    top = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()]
+    top = [word for word, _ in most_frequent(counts, frequent)]
     known = counts.sparkSession.createDataFrame([(bytearray(w),) for w in top], "word binary")
     rare = counts.join(F.broadcast(known), "word", "left_anti")
     # Distinct words by ending: with the frequent ones they make up all words of a class.
@@ -185,9 +204,8 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, table_size: int = 50
     model's log10 probability. Counts of frequent words come from a table of bounded size,
     those of other words from a join with ``counts``.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(table_size).collect()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        ({bytes(r["word"]): float(np.log10(r["n"] + UNSEEN)) for r in top}, model))
+    logs = {word: float(np.log10(n + UNSEEN)) for word, n in most_frequent(counts, table_size)}
+    shared = docs.sparkSession.sparkContext.broadcast((logs, model))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("log_counts", pa.float64()), ("class_score", pa.float64()),
                         ("word", pa.binary()), ("times", pa.int64())])

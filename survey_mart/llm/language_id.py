@@ -71,10 +71,11 @@ def learn(docs: DataFrame, smoothing: float = 0.5) -> tuple[list[str], np.ndarra
 
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = (labelled.mapInArrow(count, "lang string, bucket int, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    langs = sorted(counts["lang"].unique())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    labels = counts["lang"].combine_chunks().dictionary_encode()
+    langs = labels.dictionary.to_pylist()
     table = np.full((BUCKETS, len(langs)), smoothing)
-    table[counts["bucket"], np.searchsorted(langs, counts["lang"])] += counts["n"]
+    table[counts["bucket"].to_numpy(), labels.indices.to_numpy()] += counts["n"].to_numpy()
     return langs, np.log(table / table.sum(axis=0)).astype(np.float32) if langs else table
 
 

@@ -144,52 +144,56 @@ def shingles(text: str) -> Counter:
     return Counter(zip(*(words[k:] for k in range(WIDTH)))) if len(words) >= WIDTH else Counter([tuple(words)])
 
 
-def _links(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are near duplicates."""
+def _alike(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` whose texts, ``a`` and ``b``, are near duplicates."""
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         known = lru_cache(maxsize=64)(shingles)
         return pd.Series([overlap(known(x), known(y)) >= similarity for x, y in zip(a, b)], dtype=bool)
 
     side = lambda c: bodies.select(F.col("text_row").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(alike("text_a", "text_b")).select("a", "b")
+    return (pairs.join(side("b"), "b").join(side("a"), "a").where(alike("text_a", "text_b"))
+            .drop("text_a", "text_b"))
 
 
 def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """``(text_row, class)`` of the texts that are linked to another one.
+    """``(text_row, class)`` for every text of ``bodies``.
 
     ``members`` has ``(band, key, text_row)`` for the band keys that several texts share.
     """
-    spark = members.sparkSession
-    classes = spark.createDataFrame([], "text_row long, class long")
-    links, tried = (spark.createDataFrame([], "a long, b long") for _ in range(2))
+    classes = bodies.select("text_row", F.col("text_row").alias("class")).checkpoint()
+    tried = None
     centres, first = 1, True
     while True:
         # The first bands alone merge large groups of copies, so later bands compare only what is left.
         looked_at = members.where(F.col("band") < FIRST_BANDS) if first else members
-        placed = (looked_at.join(classes, "text_row", "left")
-                  .select("key", "text_row", F.coalesce("class", "text_row").alias("class")))
-        sizes = placed.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size"))
-        several = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key").checkpoint()
-        if several.isEmpty():
+        placed = looked_at.join(classes, "text_row").select("key", "text_row", "class")
+        several = (placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                   .where("low < high").select("key"))
+        placed = placed.join(several, "key", "left_semi").checkpoint()
+        if placed.isEmpty():
             if not first:
                 return classes
             first = False
             continue
-        placed = placed.join(several, "key", "left_semi").checkpoint()
-        sizes = placed.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size")).checkpoint()
         # Texts of small classes are the ones that the others may lack a comparison with.
+        sizes = placed.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size"))
         order = Window.partitionBy("key").orderBy("size", "text_row")
         centre = (placed.join(sizes, ["key", "class"]).withColumn("n", F.row_number().over(order))
                   .where(F.col("n") <= centres)
                   .select("key", F.col("text_row").alias("centre"), F.col("class").alias("centre_class")).checkpoint())
         pairs = (placed.join(centre, "key").where("class <> centre_class")
-                 .select(F.least("text_row", "centre").alias("a"), F.greatest("text_row", "centre").alias("b"))
-                 .distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
-        tried = tried.union(pairs)
-        links = links.union(_links(pairs, bodies, similarity).checkpoint())
-        classes = linked_groups(links).select(F.col("node").alias("text_row"),
-                                              F.col("component").alias("class")).checkpoint()
+                 .select(F.least("text_row", "centre").alias("a"), F.greatest("text_row", "centre").alias("b"),
+                         F.least("class", "centre_class").alias("class_a"),
+                         F.greatest("class", "centre_class").alias("class_b")).distinct())
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        links = _alike(pairs, bodies, similarity).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        merged = linked_groups(links).withColumnRenamed("node", "class")
+        classes = (classes.join(merged, "class", "left")
+                   .select("text_row", F.coalesce("component", "class").alias("class")).checkpoint())
         compared = centre.select("key", F.col("centre").alias("text_row"))
         members = members.join(compared, ["key", "text_row"], "left_anti").checkpoint()
         centres, first = centres * 8, False
