@@ -1,9 +1,10 @@
 """Connected components of large graphs, in a number of rounds that grows with their logarithm.
 
-Every round orders the nodes at random and lets each one join its least neighbour; the
-links are then rewritten between the groups so formed, and links inside a group fall
-away. A fixed share of the nodes disappears in each round on average, whatever the
-graph looks like: long chains take a dozen rounds, stars one or two. Each round's tables
+Every round orders the nodes and lets each one join its least neighbour; the links are then
+rewritten between the groups so formed, and links inside a group fall away. The order is
+that of the nodes themselves and a random one in turn. The first finishes groups around
+their least node at once; the second removes a fixed share of the nodes on average, whatever
+the graph looks like, so that a chain of thousands takes about a dozen rounds. Each round's tables
 are checkpointed, so lineage stays short and joins can split nodes with very many links.
 """
 
@@ -20,7 +21,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     groups = nodes.withColumn("root", F.col("node")).checkpoint()
     links, turn = links.where("a <> b"), 0
     while not links.isEmpty():
-        order = lambda c: F.xxhash64(F.lit(turn), c)
+        order = lambda c: F.xxhash64(F.lit(turn), c) if turn % 2 else F.col(c)
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min(F.struct(order("b").alias("order"), F.col("b").alias("node"))).alias("least"))
         joined = least.select(F.col("a").alias("root"), F.when(F.col("least.order") < order("a"), F.col("least.node"))
