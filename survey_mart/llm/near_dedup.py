@@ -12,7 +12,8 @@ slot, so a text costs about one point per shingle, not one per shingle and slot.
 Slots are banded, and texts that agree in a whole band are candidates. All pairs of a band
 would grow with the square of its texts, so texts are compared with a few centres per
 band, linked ones merge, and the rest is repeated with more centres until no two texts
-of a band stay apart without having been compared.
+of a band stay apart without having been compared. Joins merge sorted sides, as a broadcast
+would gather candidates on Spark's driver.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ def _alike(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
         return pd.Series([overlap(known(x), known(y)) >= similarity for x, y in zip(a, b)], dtype=bool)
 
     side = lambda c: bodies.select(F.col("text_row").alias(c), F.col("text").alias(f"text_{c}"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a").where(alike("text_a", "text_b"))
+    return (pairs.join(side("b").hint("merge"), "b").join(side("a").hint("merge"), "a").where(alike("text_a", "text_b"))
             .drop("text_a", "text_b"))
 
 
@@ -167,10 +168,10 @@ def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFr
     while True:
         # The first bands alone merge large groups of copies, so later bands compare only what is left.
         looked_at = members.where(F.col("band") < FIRST_BANDS) if first else members
-        placed = looked_at.join(classes, "text_row").select("key", "text_row", "class")
+        placed = looked_at.join(classes.hint("merge"), "text_row").select("key", "text_row", "class")
         several = (placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                    .where("low < high").select("key"))
-        placed = placed.join(several, "key", "left_semi").checkpoint()
+        placed = placed.join(several.hint("merge"), "key", "left_semi").checkpoint()
         if placed.isEmpty():
             if not first:
                 return classes
@@ -179,23 +180,23 @@ def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFr
         # Texts of small classes are the ones that the others may lack a comparison with.
         sizes = placed.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size"))
         order = Window.partitionBy("key").orderBy("size", "text_row")
-        centre = (placed.join(sizes, ["key", "class"]).withColumn("n", F.row_number().over(order))
+        centre = (placed.join(sizes.hint("merge"), ["key", "class"]).withColumn("n", F.row_number().over(order))
                   .where(F.col("n") <= centres)
                   .select("key", F.col("text_row").alias("centre"), F.col("class").alias("centre_class")).checkpoint())
-        pairs = (placed.join(centre, "key").where("class <> centre_class")
+        pairs = (placed.join(centre.hint("merge"), "key").where("class <> centre_class")
                  .select(F.least("text_row", "centre").alias("a"), F.greatest("text_row", "centre").alias("b"),
                          F.least("class", "centre_class").alias("class_a"),
                          F.greatest("class", "centre_class").alias("class_b")).distinct())
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = pairs.join(tried.hint("merge"), ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         links = _alike(pairs, bodies, similarity).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
         merged = linked_groups(links).withColumnRenamed("node", "class")
-        classes = (classes.join(merged, "class", "left")
+        classes = (classes.join(merged.hint("merge"), "class", "left")
                    .select("text_row", F.coalesce("component", "class").alias("class")).checkpoint())
         compared = centre.select("key", F.col("centre").alias("text_row"))
-        members = members.join(compared, ["key", "text_row"], "left_anti").checkpoint()
+        members = members.join(compared.hint("merge"), ["key", "text_row"], "left_anti").checkpoint()
         centres, first = centres * 8, False
 
 
@@ -216,16 +217,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
              .select("same", F.col("one.row").alias("text_row"), F.col("one.bands").alias("bands")).checkpoint())
     keys = texts.select("text_row", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key").checkpoint()
-    members = keys.join(shared, "key", "left_semi").checkpoint()
+    members = keys.join(shared.hint("merge"), "key", "left_semi").checkpoint()
     involved = members.select(F.col("text_row").alias("row")).distinct()
-    bodies = docs.join(involved, "row", "left_semi").select(F.col("row").alias("text_row"), "text").checkpoint()
+    bodies = docs.join(involved.hint("merge"), "row", "left_semi").select(F.col("row").alias("text_row"), "text").checkpoint()
     classes = _classes(members, bodies, similarity)
-    placed = (texts.drop("bands").join(classes, "text_row", "left")
+    placed = (texts.drop("bands").join(classes.hint("merge"), "text_row", "left")
               .select("same", F.coalesce("class", "text_row").alias("class")).checkpoint())
-    placed = signed.drop("bands").join(placed, "same").select("row", "doc_id", "class").checkpoint()
+    placed = signed.drop("bands").join(placed.hint("merge"), "same").select("row", "doc_id", "class").checkpoint()
     groups = (placed.groupBy("class").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                           F.count(F.lit(1)).alias("class_size")).checkpoint())
-    return placed.join(groups, "class").select(
+    return placed.join(groups.hint("merge"), "class").select(
         "doc_id", F.col("keep.doc_id").alias("class_id"), "class_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "row")
 
@@ -234,4 +235,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
     kept = near_duplicates(docs, similarity).where("kept").select(F.col("row").alias("_row"))
     return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(kept, "_row", "left_semi").drop("_row"))
+            .join(kept.hint("merge"), "_row", "left_semi").drop("_row"))
