@@ -6,6 +6,7 @@ that of the nodes themselves and a random one in turn. The first finishes groups
 their least node at once; the second removes a fixed share of the nodes on average, whatever
 the graph looks like, so that a chain of thousands takes about a dozen rounds. Each round's tables
 are checkpointed, so lineage stays short and joins can split nodes with very many links.
+All joins merge sorted sides: broadcasting links would gather them on Spark's driver.
 """
 
 from __future__ import annotations
@@ -27,14 +28,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
         joined = least.select(F.col("a").alias("root"), F.when(F.col("least.order") < order("a"), F.col("least.node"))
                               .otherwise(F.col("a")).alias("next")).checkpoint()
         side = lambda c: joined.select(F.col("root").alias(c), F.col("next").alias(f"next_{c}"))
-        links = (links.join(side("a"), "a").join(side("b"), "b")
+        links = (links.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
                  .select(F.col("next_a").alias("a"), F.col("next_b").alias("b"))
                  .where("a <> b").distinct().checkpoint())
-        groups = (groups.join(joined, "root", "left")
+        groups = (groups.join(joined.hint("merge"), "root", "left")
                   .select("node", F.coalesce("next", "root").alias("root")).checkpoint())
         turn += 1
     names = groups.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
-    return groups.join(names, "root").select("node", "component")
+    return groups.join(names.hint("merge"), "root").select("node", "component")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,6 +45,6 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     with the same key are linked). Nodes without links are their own component.
     """
     least = links.groupBy("key").agg(F.min("node").alias("a")).checkpoint()
-    groups = linked_groups(links.join(least, "key").select("a", F.col("node").alias("b")))
-    return nodes.select("node").distinct().join(groups, "node", "left").select(
+    groups = linked_groups(links.join(least.hint("merge"), "key").select("a", F.col("node").alias("b")))
+    return nodes.select("node").distinct().join(groups.hint("merge"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
