@@ -185,7 +185,7 @@ def learn(pages: DataFrame, sample_pages: int = 1_000, trees: int = 10, depth: i
                 if label is not None:
                     bare, outside = found.copy(), found.copy()
                     bare[:, :MARKS] = 0
-                    outside[:, [1, 3]] = 1
+                    outside[:, 3] = 1
                     rows += [found, bare, outside]
                     labels += [label, label, np.zeros(len(label))]
             table = np.concatenate(rows) if rows else np.empty((0, FEATURES))

@@ -177,10 +177,11 @@ def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFr
                 return classes
             first = False
             continue
-        # Texts of small classes are the ones that the others may lack a comparison with.
-        sizes = placed.groupBy("key", "class").agg(F.count(F.lit(1)).alias("size"))
+        # Texts of small classes are the ones that the others may lack a comparison with. Sizes are
+        # those of whole classes, so that the bands choose the same centres and repeat few pairs.
+        sizes = classes.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
         order = Window.partitionBy("key").orderBy("size", "text_row")
-        centre = (placed.join(sizes.hint("merge"), ["key", "class"]).withColumn("n", F.row_number().over(order))
+        centre = (placed.join(sizes.hint("merge"), "class").withColumn("n", F.row_number().over(order))
                   .where(F.col("n") <= centres)
                   .select("key", F.col("text_row").alias("centre"), F.col("class").alias("centre_class")).checkpoint())
         pairs = (placed.join(centre.hint("merge"), "key").where("class <> centre_class")
@@ -197,7 +198,7 @@ def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFr
                    .select("text_row", F.coalesce("component", "class").alias("class")).checkpoint())
         compared = centre.select("key", F.col("centre").alias("text_row"))
         members = members.join(compared.hint("merge"), ["key", "text_row"], "left_anti").checkpoint()
-        centres, first = centres * 8, False
+        centres, first = centres * 2, False
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -35,9 +35,10 @@ def frequent_words(docs: DataFrame, size: int, longest: int = 40) -> list[str]:
     sketches = (words.where(F.length("word").between(1, longest))
                 .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED)))
                 .agg(F.expr(f"approx_top_k_accumulate(word, {2 * size})").alias("sketch")))
-    merged = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
-    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()["top"]
-    return [row["item"] for row in top or []]
+    # Grouped, as Spark cannot merge no sketches at all: a table without words gives no row.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()
+    return [row["item"] for row in top["top"]] if top else []
 
 
 class WordLengths:
