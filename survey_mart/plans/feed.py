@@ -165,7 +165,7 @@ def current_copies(landed: DataFrame, pages: DataFrame, answers: bool = True) ->
                         F.lit(0).alias("_source"), F.lit(None).cast("bigint").alias("page_id"))
     new = land_pages(pages).select(*SUBMISSION_FIELDS, "responses", "fetched_at", "page_no",
                                    F.lit(1).alias("_source"), "page_id")
-    rows = old.unionByName(new).where(F.col("id").isNotNull() & (F.trim("id") != ""))
+    rows = old.unionByName(new).where(F.col("id").isNotNull() & (F.col("id") != ""))
     rows = rows.withColumn("response_count", response_count())
     if not answers:
         rows = rows.drop("responses")

@@ -94,7 +94,7 @@ allrows AS (
     FROM pulse_responses
     UNION ALL
     SELECT {_LANDED_FIELDS}, response_count, fetched_at, page_no, 1 AS src, page_id FROM fed),
-kept AS (SELECT * FROM allrows WHERE id IS NOT NULL AND trim(id) <> '')
+kept AS (SELECT * FROM allrows WHERE id IS NOT NULL AND id <> '')
 SELECT {_LANDED_FIELDS}, response_count, fetched_at, copies
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC,
                                    src DESC, page_id DESC NULLS LAST, {_TIE_BREAK}) AS n,

@@ -301,11 +301,11 @@ def multi_select_counts(staging: DataFrame) -> DataFrame:
     """How often each option of a select-all question is chosen, as a share of its answers.
 
     An answer is a distinct (submission id, question id); a question is select-all
-    when some answer to it holds two or more distinct choices.
+    when some answer to it holds two or more distinct choices, spellings of one label not counted.
     """
     answers = staging.select("id", "responses_question_id", "choice").distinct()
     per_answer = answers.groupBy("id", "responses_question_id").agg(
-        F.countDistinct("choice").alias("_n")
+        F.countDistinct(fold("choice")).alias("_n")
     )
     per_question = per_answer.groupBy("responses_question_id").agg(
         F.max("_n").alias("_most"), F.count(F.lit(1)).alias("_answers")

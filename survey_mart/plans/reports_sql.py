@@ -133,7 +133,7 @@ WHERE n = 1"""
 MULTI_SELECT_COUNTS_SQL = with_staging(f""",
 ans AS (SELECT DISTINCT id, responses_question_id, choice FROM staging),
 per_q AS (SELECT responses_question_id, max(n) AS most, count(*) AS answers
-          FROM (SELECT id, responses_question_id, count(DISTINCT choice) AS n FROM ans GROUP BY ALL)
+          FROM (SELECT id, responses_question_id, count(DISTINCT {f('choice')}) AS n FROM ans GROUP BY ALL)
           GROUP BY ALL)
 SELECT a.responses_question_id AS question_id, {f('a.choice')} AS label,
        min(a.choice) AS option, count(DISTINCT a.id) AS answers,

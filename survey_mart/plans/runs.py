@@ -114,11 +114,13 @@ def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students
     """Full reload: all landed and fed submissions, no cursor; staging rebuilt, model appended.
 
     The model is never truncated: dimensions gain only missing keys and facts still
-    load only for recent windows.
+    load only for recent windows. With nothing to read, staging and the model stay as they are.
     """
     cols = SUBMISSION_FIELDS + ["responses"]
     subs = landed.select(*cols).unionByName(land_pages(pages).select(*cols))
-    n = write_staging(store, flatten_submissions(subs))
+    n = write_staging(store, flatten_submissions(subs), keep_if_empty=True)
+    if not n:
+        return {"staging": 0, **{name: 0 for name in MODEL_LOAD_ORDER}}
     counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
     return {"staging": n, **counts}
 

@@ -22,16 +22,21 @@ PAGE_BODY = T.ArrayType(SUBMISSION)
 PAGE_COLUMNS = ["page_id", "fetched_at", "page_no"]
 
 
-def _array_text(body: Column) -> Column:
-    t = F.trim(body)
-    return t.startswith("[") & t.endswith("]")
+def _is_array(body: Column) -> Column:
+    """Whether the text is one complete JSON array, with JSON white space around it at most.
+
+    Spark's parser stops after the first value; as an element of a longer array, text that
+    goes on after it is not valid.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.ltrim(body, F.lit(" \t\r\n")).startswith("[") & F.coalesce(alone, F.lit(False))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Page rows with ``submissions`` (the parsed array or NULL), ``usable`` and ``reject_reason``."""
     length = F.json_array_length("body")
     parsed = F.from_json("body", PAGE_BODY)
-    is_array = _array_text(F.col("body")) & length.isNotNull()
+    is_array = _is_array(F.col("body")) & length.isNotNull()
     ok_status = F.col("http_status") == 200
     usable = ok_status & is_array & parsed.isNotNull()
     reason = (

@@ -52,15 +52,17 @@ def _load(path: str):
     return getattr(importlib.import_module(module), name)
 
 
-def _is_end(status: int, body: str) -> bool:
-    if status != 200:
-        return False
+def _is_array(body: str) -> bool:
     try:
-        return json.loads(body) == []
+        return isinstance(json.loads(body), list)
     except ValueError:
         return False
 
 
+def _is_end(status: int, body: str) -> bool:
+    return status == 200 and json.loads(body) == []
+
+
 @dataclass
 class PageRange(InputPartition):
     first: int
@@ -85,15 +87,19 @@ class PagedFeedReader(DataSourceReader):
         return params
 
     def _get(self, page_no: int) -> tuple[int, str]:
+        """One page, fetched again while it fails.
+
+        A page that still fails is an error: passing it on would lose its submissions, as
+        the next run's cursor or the stream's next offset lies beyond it.
+        """
         fetch = _load(self.fetch_path)
-        status, body = 0, ""
         for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.backoff * (2 ** (attempt - 1)))
             status, body = fetch(page_no, self._params())
-            usable = status == 200 and body.lstrip().startswith("[")
-            if usable or attempt == self.retries:
-                break
-            time.sleep(self.backoff * (2 ** attempt))
-        return status, body
+            if status == 200 and _is_array(body):
+                return status, body
+        raise RuntimeError(f"page {page_no} of the feed still fails after {self.retries} retries (status {status})")
 
     def end_page(self) -> int:
         """The first empty page: double until one is empty, then bisect."""
