@@ -128,8 +128,7 @@ def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students
 def purge_recent(store: TableStore, settings: LoadSettings, as_of: datetime) -> dict[str, int]:
     """Remove the last look-back's surveys with their questions, respondents and facts.
 
-    Each table is rewritten without the purged rows into a new directory and then
-    swapped in; response items and rows of other systems are untouched.
+    Each table is rewritten without the purged rows as a new version; response items and rows of other systems are untouched.
     """
     cutoff = wall_clock(lookback_cutoff(as_of, settings.lookback))
     surveys = store.read("dim_survey", with_load_id=True)
@@ -218,7 +217,7 @@ def weekly_replay(store: TableStore, landed: DataFrame, students: DataFrame, sch
     """
     given = {name: store.read(name) for name in MODEL_LOAD_ORDER}
     tables = replay_model(landed, given, students, schools, settings)
-    # Every table is computed from the given ones before any of them is swapped.
+    # Every table is computed from the given ones before any of them is replaced.
     done = {name: fixed(tables[name]) for name in MODEL_LOAD_ORDER}
-    return {name: store.replace(name, done[name], already_fixed=True)
+    return {name: store.replace(name, done[name])
             for name in MODEL_LOAD_ORDER}

@@ -6,9 +6,11 @@ insert-only warehouse does), while a load given an id overwrites only its own
 partition, so rerunning it replaces rather than duplicates. Rows to append are
 counted while they are written, so the anti-join that yields them runs once,
 and Spark's commit protocol makes each write all-or-nothing. Whole-table
-replacements (staging, purges) write a new directory and then swap it in, so a
-reader sees the old or the new table, never a mix; the replaced directory is
-kept aside, not deleted. A store may also read read-only base tables in place
+replacements (staging, purges) write a new version folder and then publish it by
+creating one empty marker file, whose name holds the version. Readers take the
+highest marker, so they see the old or the new table at every moment, a run that
+stops before publishing changes nothing, and no data is moved. Earlier versions stay
+in place for readers that still use them. One run at a time writes to a store. A store may also read read-only base tables in place
 (``overlay``) and write only its own rows beside them.
 """
 
@@ -51,14 +53,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
 def fixed(df: DataFrame) -> DataFrame:
     """The rows of ``df`` computed once and stored: later actions read them, never recompute."""
     return df.checkpoint(eager=True)
@@ -88,8 +82,24 @@ class TableStore:
         """Start the named tables from read-only rows (which carry no load id)."""
         self.base.update(tables)
 
+    def _markers(self, name: str) -> str:
+        return f"{self.root}/_published/{name}"
+
+    def version(self, name: str) -> str | None:
+        """The published version of a table, None as long as it was never replaced."""
+        fs, folder = _fs(self.spark, self._markers(name))
+        if not fs.exists(folder):
+            return None
+        return max((f.getPath().getName() for f in fs.listStatus(folder)), default=None)
+
+    def publish(self, name: str, version: str) -> None:
+        """Make ``version`` the one that readers take, by one file creation."""
+        fs, marker = _fs(self.spark, f"{self._markers(name)}/{version}")
+        if not fs.createNewFile(marker):
+            raise RuntimeError(f"version {version} of {name} is published already")
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}/{self.version(name) or 'initial'}"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -105,7 +115,7 @@ class TableStore:
         """The table's current rows; an absent table reads as empty."""
         schema = self.schema_of(name)
         parts = []
-        if name in self.base:
+        if name in self.base and self.version(name) is None:
             given = self.base[name]
             parts.append(given.select(*[
                 (F.col(f.name) if f.name in given.columns else F.lit(None))
@@ -146,9 +156,8 @@ class TableStore:
                 self.path(name))
         return int(seen.get["rows"])
 
-    def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False,
-                already_fixed: bool = False) -> int:
-        """Replace a whole table: write a new directory, then swap it in.
+    def replace(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> int:
+        """Replace a whole table: write a new version, then publish it.
 
         The new rows are written beside the table, so they may be computed from it.
         With ``keep_if_empty`` an empty result leaves the current table untouched.
@@ -157,20 +166,17 @@ class TableStore:
         model_table = name in MODEL_TABLES
         if model_table and LOAD_ID not in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
-        tag = uuid.uuid4().hex
-        staged = f"{self.root}/_incoming/{name}-{tag}"
-        seen = Observation(f"rows-{tag}")
+        number = int((self.version(name) or "0").partition("-")[0]) + 1
+        version = f"{number:010d}-{uuid.uuid4().hex}"
+        seen = Observation(f"rows-{version}")
         writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error")
         if model_table:
             writer = writer.partitionBy(LOAD_ID)
-        writer.parquet(staged)
+        writer.parquet(f"{self.root}/{name}/{version}")
         n = int(seen.get["rows"])
         if n == 0 and keep_if_empty:
             return 0
-        if self.exists(name):
-            rename(self.spark, self.path(name), f"{self.root}/_replaced/{name}-{tag}")
-        rename(self.spark, staged, self.path(name))
-        self.base.pop(name, None)
+        self.publish(name, version)
         return n
 
     def seed(self, tables: dict[str, DataFrame]) -> None:

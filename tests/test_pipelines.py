@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
@@ -30,6 +31,25 @@ def test_staging_is_replaced_whole_and_kept_when_empty(spark):
     assert bag(store.read("staging")) == bag(second)
 
 
+def test_a_run_that_stops_before_publishing_leaves_staging_and_cursor(spark, monkeypatch):
+    store = TableStore.fresh(spark, "stopped")
+    store.replace("staging", flatten_submissions(fx.landed(spark)))
+    rows, cursor = bag(store.read("staging")), runs.next_cursor(store.read("staging"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.replace("staging", store.read("staging").where(F.col("id") == "r1"))
+    reopened = TableStore(spark, store.root)
+    assert bag(reopened.read("staging")) == rows
+    assert runs.next_cursor(reopened.read("staging")) == cursor
+    assert reopened.replace("staging", reopened.read("staging").where(F.col("id") == "r1")) == 2
+    assert store.read("staging").count() == 2
+
+
 def test_staging_overwrite_job_reads_back_flattened_rows(spark, odd):
     got = jobs.staging_overwrite(spark, odd)
     assert bag(got) == bag(jobs.flatten_responses(spark, odd))
