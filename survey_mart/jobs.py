@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
 from survey_mart.plans import diagnostics, feed, identity, inference, model, reports, runs
+from survey_mart.plans.sql_steps import STEPS, append_sql_step
 from survey_mart.plans.store import TableStore, scratch_root
-from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING
+from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING, SUBMISSION_FIELDS
 from survey_mart.settings import LoadSettings
 from survey_mart.sources.feed_pages import land_pages, rejected_pages
 from survey_mart.sources.landed import of_survey, responded_on_or_after
@@ -324,6 +325,23 @@ def validate_feed_submissions(spark: SparkSession, folder: str) -> DataFrame:
                        ).select("page_id", "submission_index", "id", "f.field", "f.raw_value")
 
 
+def quarantined_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submission held back by validation, whole, with its failing fields.
+
+    Covers the pages fetched last and those the service exported again after an outage.
+    The quarantine table keeps the nested answers; here their number is shown.
+    """
+    t = TableFolder(spark, folder)
+    fed = [land_pages(pages).withColumn("source", F.lit(source)) for source, pages in
+           [("feed_pages", t.feed_pages), ("recovered_pages", t.recovered_pages)]]
+    store = TableStore.fresh(spark, "quarantined")
+    runs.stage_feed(store, fed[0].unionByName(fed[1]), quarantine=True)
+    return with_response_count(store.read_plain("quarantine")).select(
+        "source", "page_id", "submission_index", "fetched_at", "page_no",
+        F.array_sort(F.array_distinct("failures.field")).alias("failing_fields"),
+        *SUBMISSION_FIELDS, "response_count")
+
+
 def dedupe_resent_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per submission id across landed history and the new feed."""
     t = TableFolder(spark, folder)
@@ -386,6 +404,24 @@ def incremental_run(spark: SparkSession, folder: str,
     return _counts(spark, counts, "rows_written")
 
 
+def load_audit(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Start cursor and rows written per table of every weekly run over the fetched pages."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    for run in runs.landing_runs(t.feed_pages):
+        runs.audited_run(store, runs.landed_in_run(t.feed_pages, run), t.students, t.schools, settings,
+                         run, f"run-{run.isoformat()}")
+    return runs.load_audit(store)
+
+
+def survey_overview(spark: SparkSession, folder: str, school_year: int = 2024,
+                    settings: LoadSettings = DEFAULT) -> DataFrame:
+    """A stored SQL statement run as a further model step: one school year's surveys in numbers."""
+    store = seeded_store(spark, folder)
+    name = append_sql_step(spark, store, STEPS / "survey_overview.sql", settings, {"school_year": school_year})
+    return store.read_plain(name)
+
+
 def full_reload(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
                 settings: LoadSettings = DEFAULT) -> DataFrame:
     """Full reload of landed history and fetched pages, appending missing model rows."""

@@ -10,6 +10,7 @@ clock, so a run can be reproduced.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,34 @@ def incremental_run(store: TableStore, pages: DataFrame, students: DataFrame, sc
     return {"staging": n, **counts}
 
 
+def audited_run(store: TableStore, pages: DataFrame, students: DataFrame, schools: DataFrame,
+                settings: LoadSettings, as_of: datetime, load_id: str) -> None:
+    """A weekly run under ``load_id`` that also records its start cursor in the ``loads`` table.
+
+    Submissions with unconvertible values are held back. Staging keeps no load id, as each
+    run replaces it, so its row count is recorded with the cursor.
+    """
+    cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
+    counts = incremental_run(store, pages, students, schools, settings, as_of, load_id, quarantine=True)
+    store.append_plain("loads", store.spark.range(1).select(
+        F.lit(load_id).alias("load_id"), utc_instant(as_of).alias("fetched_at"),
+        F.lit(cursor).cast("date").alias("started_from"),
+        F.lit(counts["staging"]).cast("bigint").alias("staging_rows")))
+
+
+def load_audit(store: TableStore) -> DataFrame:
+    """Per recorded load and table: the start cursor and the rows stored under that load."""
+    loads = store.read_plain("loads")
+    stored = [store.read(name, with_load_id=True).where("load_id is not null").groupBy("load_id")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
+              for name in MODEL_LOAD_ORDER]
+    stored.append(loads.select("load_id", F.col("staging_rows").alias("n"), F.lit("staging").alias("table_name")))
+    rows = reduce(DataFrame.unionByName, stored)
+    tables = F.explode(F.array(*[F.lit(name) for name in ["staging", *MODEL_LOAD_ORDER]]))
+    return loads.withColumn("table_name", tables).join(rows, ["load_id", "table_name"], "left").select(
+        "load_id", "fetched_at", "table_name", "started_from", F.coalesce("n", F.lit(0)).alias("rows_written"))
+
+
 def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students: DataFrame,
                 schools: DataFrame, settings: LoadSettings, as_of: datetime,
                 load_id: str | None = None) -> dict[str, int]:

@@ -3,11 +3,13 @@
 ``run_sql_step`` registers staging and the model tables of a store as temporary
 views, defines ``school_year(ts)`` as a SQL function with the site's start month,
 and runs a ``SELECT`` with named parameters (``:as_of``), so a stored statement is
-planned by Catalyst like any DataFrame job.
+planned by Catalyst like any DataFrame job. ``append_sql_step`` runs a statement kept
+as a text file and appends its rows to the table that the file is named after.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +42,17 @@ def run_sql_step(spark: SparkSession, store: TableStore, statement: str,
     register_school_year(spark, settings)
     register_views(store)
     return spark.sql(statement, args=args or {})
+
+
+STEPS = Path(__file__).parent / "steps"
+
+
+def append_sql_step(spark: SparkSession, store: TableStore, file: Path, settings: LoadSettings,
+                    args: dict[str, Any] | None = None) -> str:
+    """Run the ``SELECT`` in ``file`` and append its rows; returns the table's name.
+
+    The table is the file's name without its ending. A result without rows adds none.
+    """
+    rows = run_sql_step(spark, store, file.read_text(encoding="utf-8"), settings, args)
+    store.append_plain(file.stem, rows)
+    return file.stem

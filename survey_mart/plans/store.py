@@ -184,6 +184,10 @@ class TableStore:
         for name, df in tables.items():
             self.replace(name, df)
 
+    def append_plain(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows`` to a table the store keeps beside the model, as they are."""
+        rows.write.mode("append").parquet(self.path(name))
+
     def read_plain(self, name: str) -> DataFrame:
         """A table the store keeps beside the model (such as ``quarantine``), as written."""
         return self.spark.read.parquet(self.path(name))

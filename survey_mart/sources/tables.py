@@ -31,6 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     declared = {
         "pulse_responses": schemas.LANDED_SUBMISSION,
         "feed_pages": schemas.FEED_PAGE,
+        "recovered_pages": schemas.FEED_PAGE,
     }.get(name)
     reader = spark.read
     if declared is not None:
@@ -40,7 +41,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 # Tables whose rows each carry much nested work (unnesting, JSON parsing).
-SPREAD = {"pulse_responses", "feed_pages"}
+SPREAD = {"pulse_responses", "feed_pages", "recovered_pages"}
 
 
 class TableFolder:
