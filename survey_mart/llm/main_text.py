@@ -193,8 +193,13 @@ def learn(pages: DataFrame, sample_pages: int = 1_000, trees: int = 10, depth: i
                                    pa.array(np.concatenate(labels).astype(float) if labels else [], pa.float64())],
                                   names=["values", "label"])
 
-    sample = (pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
-              .orderBy("order").limit(sample_pages).select("html").repartition(4))
+    # The sample is chosen by checksum alone, so no task gathers pages it will not learn from,
+    # and copies of one page count once.
+    ordered = pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
+    last = ordered.select("order").distinct().orderBy("order").limit(sample_pages).agg(F.max("order")).first()[0]
+    if last is None:
+        return []
+    sample = ordered.where(F.col("order") <= last).dropDuplicates(["order"]).select("html").repartition(4)
     rows = sample.mapInArrow(examples, "values array<double>, label double").persist()
     try:
         if rows.select("label").distinct().count() < 2:
