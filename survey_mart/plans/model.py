@@ -154,15 +154,11 @@ def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFra
     loaded = dim_respondent.select(
         F.col("respondent_key").alias("_r_key"), F.col("survey_key").alias("_r_survey")
     )
-    # A NULL participant or survey key never matches a loaded pair: such rows are new
-    # without the shuffle anti-join, however many of them there are.
-    null_key = F.col("participant_id").isNull() | F.col("survey_key").isNull()
-    keyed = keys.where(~null_key)
-    fresh = keyed.join(
+    fresh = keys.join(
         loaded,
-        (keyed["participant_id"] == loaded["_r_key"]) & (keyed["survey_key"] == loaded["_r_survey"]),
+        (keys["participant_id"] == loaded["_r_key"]) & (keys["survey_key"] == loaded["_r_survey"]),
         "left_anti",
-    ).unionByName(keys.where(null_key))
+    )
     return respondent_rows(fresh, students, schools, settings)
 
 
