@@ -9,11 +9,11 @@ shingle's count, and each slot keeps its earliest point. The chance that two tex
 in a slot is their similarity. A process is followed only until it is later than every
 slot, so a text costs about one point per shingle, not one per shingle and slot.
 
-Slots are banded, and texts that agree in a whole band are candidates. All pairs of a band
-would grow with the square of its texts, so texts are compared with a few centres per
-band, linked ones merge, and the rest is repeated with more centres until no two texts
-of a band stay apart without having been compared. Joins merge sorted sides, as a broadcast
-would gather candidates on Spark's driver.
+Slots are banded, and texts that agree in a whole band are candidates. First, the texts of some
+bands are compared with one text of their band, which joins most copies into classes. Then
+the bands that still hold several classes are compared in full, in blocks of bounded size that
+give only links between classes; texts of one class are not compared again. Joins merge sorted
+sides, as a broadcast would gather candidates on Spark's driver.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from survey_mart.llm.exact_dedup import numbered
@@ -35,7 +35,8 @@ from survey_mart.plans.store import scratch_root
 WIDTH = 5
 BANDS, BAND_SLOTS = 28, 5  # misses a pair of similarity 0.8 once in 70,000
 SLICE_WORDS = 400_000
-FIRST_BANDS = 4
+FIRST_BANDS = 4  # compared with one text of the band before the rest
+BLOCK_BYTES = 1 << 20  # of text; two blocks are compared in one task
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -157,48 +158,90 @@ def _alike(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
             .drop("text_a", "text_b"))
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those that ``links`` (``a``, ``b``) connect."""
+    merged = linked_groups(links).withColumnRenamed("node", "class")
+    return (classes.join(merged.hint("merge"), "class", "left")
+            .select("text_row", F.coalesce("component", "class").alias("class")).checkpoint())
+
+
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(key, text_row, class)`` of the band keys whose texts are in several classes."""
+    placed = members.join(classes.hint("merge"), "text_row").select("key", "text_row", "class")
+    several = (placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low < high").select("key"))
+    return placed.join(several.hint("merge"), "key", "left_semi")
+
+
+def _centre_links(placed: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Links between the least text of each band key and the key's other texts."""
+    centre = placed.groupBy("key").agg(F.min("text_row").alias("a"))
+    pairs = (placed.join(centre.hint("merge"), "key").where("text_row <> a")
+             .select("a", F.col("text_row").alias("b")).distinct())
+    return _alike(pairs, bodies, similarity)
+
+
+def _in_blocks(placed: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The texts of ``placed`` dealt into groups of about ``BLOCK_BYTES`` each, to be compared within.
+
+    The largest class of a key needs no comparison within itself. If the key's texts exceed one
+    block, they are dealt into blocks of that class and blocks of the others, and every block of
+    the others meets every block. Keys below that size share groups.
+    """
+    sized = placed.join(bodies.select("text_row", F.octet_length("text").alias("bytes")).hint("merge"), "text_row")
+    keys = (sized.groupBy("key", "class").agg(F.sum("bytes").alias("bytes"))
+            .groupBy("key").agg(F.sum("bytes").alias("bytes"), F.max(F.struct("bytes", "class")).alias("main"))
+            .select("key", F.col("main.class").alias("main_class"), (F.col("bytes") > BLOCK_BYTES).alias("large"), "bytes",
+                    F.ceil(F.col("main.bytes") / BLOCK_BYTES).alias("main_blocks"),
+                    F.ceil((F.col("bytes") - F.col("main.bytes")) / BLOCK_BYTES).alias("other_blocks")).checkpoint())
+    small = keys.where("not large").agg(F.sum("bytes")).first()[0] or 0
+    main, blocks = F.col("class") == F.col("main_class"), F.col("main_blocks") + F.col("other_blocks")
+    dealt = F.pmod(F.xxhash64("text_row"), F.when(main, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+    block = F.when(main, dealt).otherwise(dealt + F.col("main_blocks"))
+    meets = F.sequence(F.when(main, F.col("main_blocks")).otherwise(F.lit(0)), blocks - 1)
+    dealt = (placed.join(keys.hint("merge"), "key")
+             .withColumn("block", F.when(F.col("large"), block).otherwise(F.lit(0)))
+             .withColumn("met", F.explode(F.when(F.col("large"), meets).otherwise(F.array(F.lit(0).cast("long")))))
+             .select(F.when(F.col("large"), F.col("key")).otherwise(F.pmod("key", F.lit(small // BLOCK_BYTES + 1))).alias("task"),
+                     F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
+                     "key", "text_row", "class", main.alias("main")))
+    return dealt.join(bodies.hint("merge"), "text_row")
+
+
+def block_links(texts: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Pairs of classes (``a``, ``b``) that near-duplicate texts of the same ``key`` connect."""
+    codes, known = {}, {}
+    for row, text in zip(texts["text_row"], texts["text"]):
+        if row not in known:
+            counts = shingles(text)
+            known[row] = (np.fromiter((codes.setdefault(s, len(codes)) for s in counts), np.int64, len(counts)),
+                          np.fromiter(counts.values(), np.int64, len(counts)))
+    found, of_one = set(), np.zeros(len(codes), np.int64)
+    for _, group in texts.groupby("key", sort=False):
+        items = [known[row] for row in group["text_row"]]
+        code, count = (np.concatenate(x) for x in zip(*items))
+        starts = np.cumsum([0] + [len(c) for c, _ in items[:-1]])
+        total = np.add.reduceat(count, starts)
+        classes = group["class"].to_numpy()
+        for k in np.flatnonzero(~group["main"].to_numpy()):
+            of_one[items[k][0]] = items[k][1]
+            shared = np.add.reduceat(np.minimum(of_one[code], count), starts)
+            of_one[items[k][0]] = 0
+            near = shared / (total + total[k] - shared) >= similarity
+            found.update((classes[k], other) for other in np.unique(classes[near]) if other != classes[k])
+    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+
+
 def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """``(text_row, class)`` for every text of ``bodies``.
 
     ``members`` has ``(band, key, text_row)`` for the band keys that several texts share.
     """
-    classes = bodies.select("text_row", F.col("text_row").alias("class")).checkpoint()
-    tried = None
-    centres, first = 1, True
-    while True:
-        # The first bands alone merge large groups of copies, so later bands compare only what is left.
-        looked_at = members.where(F.col("band") < FIRST_BANDS) if first else members
-        placed = looked_at.join(classes.hint("merge"), "text_row").select("key", "text_row", "class")
-        several = (placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                   .where("low < high").select("key"))
-        placed = placed.join(several.hint("merge"), "key", "left_semi").checkpoint()
-        if placed.isEmpty():
-            if not first:
-                return classes
-            first = False
-            continue
-        # Texts of small classes are the ones that the others may lack a comparison with. Sizes are
-        # those of whole classes, so that the bands choose the same centres and repeat few pairs.
-        sizes = classes.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
-        order = Window.partitionBy("key").orderBy("size", "text_row")
-        centre = (placed.join(sizes.hint("merge"), "class").withColumn("n", F.row_number().over(order))
-                  .where(F.col("n") <= centres)
-                  .select("key", F.col("text_row").alias("centre"), F.col("class").alias("centre_class")).checkpoint())
-        pairs = (placed.join(centre.hint("merge"), "key").where("class <> centre_class")
-                 .select(F.least("text_row", "centre").alias("a"), F.greatest("text_row", "centre").alias("b"),
-                         F.least("class", "centre_class").alias("class_a"),
-                         F.greatest("class", "centre_class").alias("class_b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried.hint("merge"), ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        links = _alike(pairs, bodies, similarity).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        merged = linked_groups(links).withColumnRenamed("node", "class")
-        classes = (classes.join(merged.hint("merge"), "class", "left")
-                   .select("text_row", F.coalesce("component", "class").alias("class")).checkpoint())
-        compared = centre.select("key", F.col("centre").alias("text_row"))
-        members = members.join(compared.hint("merge"), ["key", "text_row"], "left_anti").checkpoint()
-        centres, first = centres * 2, False
+    classes = bodies.select("text_row", F.col("text_row").alias("class"))
+    classes = _merged(classes, _centre_links(members.where(F.col("band") < FIRST_BANDS), bodies, similarity))
+    blocks = _in_blocks(_undecided(members, classes).checkpoint(), bodies)
+    return _merged(classes, blocks.groupBy("task", "low", "high").applyInPandas(
+        lambda texts: block_links(texts, similarity), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

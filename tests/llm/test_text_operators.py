@@ -107,6 +107,29 @@ def test_near_duplicates_find_edited_copies_only(spark, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_lose_no_link_in_a_group_of_mostly_unlike_copies(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(160):
+        words = list(base)
+        for n in range(1 + k % 4):
+            words[rng.randrange(150)] = f"edit{k}x{n}"
+        texts.append(" ".join(words))
+    counts = [near_dedup.shingles(t) for t in texts]
+    want = list(range(160))
+    for a in range(160):
+        for b in range(a):
+            if want[a] != want[b] and near_dedup.overlap(counts[a], counts[b]) >= 0.8:
+                want = [max(want[a], want[b]) if c in (want[a], want[b]) else c for c in want]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_bytes in (1 << 20, 20_000):
+        monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+        found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(frame).collect()}
+        assert [found[k] for k in range(160)] == want
+    assert 10 < len(set(want)) < 150
+
+
 def test_signatures_estimate_multiset_overlap():
     rng = np.random.default_rng(1)
     names = rng.integers(0, 2**63, 60).astype(np.uint64)
