@@ -209,14 +209,23 @@ def _in_blocks(placed: DataFrame, bodies: DataFrame) -> DataFrame:
 
 
 def block_links(texts: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Pairs of classes (``a``, ``b``) that near-duplicate texts of the same ``key`` connect."""
-    codes, known = {}, {}
+    """Pairs of classes (``a``, ``b``) that near-duplicate texts of the same ``key`` connect.
+
+    A pair that follows from earlier ones is left out, so there are fewer pairs than classes.
+    """
+    codes, known, joined = {}, {}, {}
+
+    def least(name: int) -> int:
+        while name in joined:
+            name = joined[name]
+        return name
+
     for row, text in zip(texts["text_row"], texts["text"]):
         if row not in known:
             counts = shingles(text)
             known[row] = (np.fromiter((codes.setdefault(s, len(codes)) for s in counts), np.int64, len(counts)),
                           np.fromiter(counts.values(), np.int64, len(counts)))
-    found, of_one = set(), np.zeros(len(codes), np.int64)
+    of_one = np.zeros(len(codes), np.int64)
     for _, group in texts.groupby("key", sort=False):
         items = [known[row] for row in group["text_row"]]
         code, count = (np.concatenate(x) for x in zip(*items))
@@ -228,8 +237,9 @@ def block_links(texts: pd.DataFrame, similarity: float) -> pd.DataFrame:
             shared = np.add.reduceat(np.minimum(of_one[code], count), starts)
             of_one[items[k][0]] = 0
             near = shared / (total + total[k] - shared) >= similarity
-            found.update((classes[k], other) for other in np.unique(classes[near]) if other != classes[k])
-    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+            first, *others = sorted({least(name) for name in classes[near].tolist()})
+            joined.update(dict.fromkeys(others, first))
+    return pd.DataFrame(joined.items(), columns=["a", "b"], dtype="int64")
 
 
 def _classes(members: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
