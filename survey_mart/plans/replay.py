@@ -61,11 +61,11 @@ def replay_model(landed: DataFrame, given: dict[str, DataFrame], students: DataF
     staging = flatten_submissions(_run_of(landed), extra=[RUN, "_as_of"])
     staging = staging.where(F.col(RUN).isNotNull())
 
-    # Surveys: windows with an end date this system has not loaded yet.
-    known_ends = given["dim_survey"].where(F.col("system") == settings.system).select(
-        "window_end").distinct()
-    windows = _first_run_rows(model.survey_candidates(staging, carry=run), ["window_end"],
-                              known_ends)
+    # Surveys: windows that this system has not loaded yet, known as in a single load.
+    window = ["window_end", "_name"] if settings.survey_known_by_name else ["window_end"]
+    known = given["dim_survey"].where(F.col("system") == settings.system).select(
+        "window_end", fold("name").alias("_name")).select(*window).distinct()
+    windows = _first_run_rows(model.survey_candidates(staging, carry=run), window, known)
     surveys = model.survey_rows(windows, settings, carry=run).checkpoint(eager=True)
     all_surveys = given["dim_survey"].unionByName(surveys.select(*model.DIM_SURVEY_COLUMNS))
 

@@ -86,7 +86,9 @@ def test_purge_removes_recent_surveys_and_dependents_once(spark, odd):
     assert recent.count() == 0
 
 
-def test_one_pass_replay_equals_run_by_run_replay(spark, odd):
+@pytest.mark.parametrize("by_name", [False, True])
+def test_one_pass_replay_equals_run_by_run_replay(spark, odd, by_name):
+    settings = LoadSettings(survey_known_by_name=by_name)
     t = TableFolder(spark, odd)
     landed = t.pulse_responses
     times = [r[0] for r in landed.select("fetched_at").distinct().orderBy("fetched_at").collect()]
@@ -95,8 +97,8 @@ def test_one_pass_replay_equals_run_by_run_replay(spark, odd):
     some = landed.where(F.col("fetched_at").isin(chosen))
     a = jobs.seeded_store(spark, odd)
     b = jobs.seeded_store(spark, odd)
-    runs.weekly_replay_run_by_run(a, some, t.students, t.schools, LoadSettings())
-    runs.weekly_replay(b, some, t.students, t.schools, LoadSettings())
+    runs.weekly_replay_run_by_run(a, some, t.students, t.schools, settings)
+    runs.weekly_replay(b, some, t.students, t.schools, settings)
     for name in MODEL_LOAD_ORDER:
         assert bag(a.read(name)) == bag(b.read(name)), name
 
