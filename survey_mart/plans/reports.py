@@ -277,15 +277,12 @@ def comments_export(landed: DataFrame) -> DataFrame:
         F.col("a.comment").alias("comment"),
         F.when(true_text("a.comment_share_name"), F.col("participant_id")).alias("participant_id"),
         text_to_timestamp("responded_at").alias("responded_at"),
-        F.struct(F.col("fetched_at").isNotNull(), "fetched_at", F.col("page_no").isNotNull(),
-                 "page_no").alias("_copy"),
+        (-F.unix_micros("fetched_at")).alias("_fetched"),
+        (-F.col("page_no").cast("long")).alias("_page"),
     )
-    newest = rows.groupBy(F.col("id").alias("_id"), F.col("question_id").alias("_qid")).agg(
-        F.max("_copy").alias("_newest"))
-    latest = rows.join(newest, rows["id"].eqNullSafe(newest["_id"])
-                       & rows["question_id"].eqNullSafe(newest["_qid"])
-                       & rows["_copy"].eqNullSafe(newest["_newest"]))
-    picked = latest.groupBy("id", "question_id").agg(F.min(F.struct(
+    # The newest copy comes first, then the least comment: one pick that combines map-side.
+    picked = rows.groupBy("id", "question_id").agg(F.min(F.struct(
+        F.col("_fetched").isNull(), "_fetched", F.col("_page").isNull(), "_page",
         F.col("comment").isNull(), "comment", F.col("stem").isNull(), "stem",
         F.col("participant_id").isNull(), "participant_id", "pulse_window_id", "responded_at",
     )).alias("_p"))
