@@ -1,11 +1,11 @@
 """A class-based bigram language model, learnt by exchange clustering.
 
 Every word belongs to a class, and P(word | previous word) = P(class | previous class) *
-P(word | class). The clustering moves one unit at a time to the class where the training
-text becomes most likely. A unit is a frequent word, or all other words with the same
-ending, so that rare and unseen words have a class too and the fit stays of a fixed size,
-while its counts come from the whole text. A word's own probability within its class uses
-its exact count, looked up by a join because the table of all words grows with the text.
+P(word | class). The clustering first moves one unit at a time to the class where the
+training text becomes most likely. A unit is a frequent word, or all other words with the
+same ending. Then every other word of the training text gets the class that its own
+neighbours make likeliest; only words never seen there keep the class of their ending. The
+table of all words grows with the text, so classes and counts are looked up by a join.
 
 Words are what stands between ASCII white space, with A-Z lower-cased; every text closes
 with one end token, which is also what its first word follows.
@@ -14,6 +14,7 @@ with one end token, which is also what its first word follows.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ END = b""
 ENDING = 3  # bytes
 UNSEEN = 0.1  # added to every count, and the count of a word never seen
 FLUSH = 400_000
+PLACED = 60_000  # words whose neighbours a task counts at once, in a table of 100 numbers each
+SLOT_BITS = 9  # of a packed count: which class stands next to the word, and on which side
 COUNTED = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
 
@@ -77,23 +80,23 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, size: int) -> list[tuple[bytes, int]]:
-    """At most ``size`` words, all above one count, with their counts.
+def most_frequent(counts: DataFrame, size: int) -> list[tuple]:
+    """The rows ``(word, n, ...)`` of about ``size`` most frequent words, most frequent first.
 
-    The count comes from a short histogram, so no task and no merge handles more than the result.
+    The least count comes from a short histogram, so no task and no merge handles more than the
+    result. Of the words in its last step, a checksum picks as many as there is room for.
     """
     step = F.floor(8 * F.log2(F.col("n").cast("double"))).cast("int")
     histogram = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
-    least, held = None, 0
+    room, chosen = size, F.lit(False)
     for at, words_there in histogram:
-        held += words_there
-        if held > size:
+        if words_there > room:
+            chosen = (step > at) | ((step == at) & (F.xxhash64("word") < int((room / words_there - 0.5) * 2**64)))
             break
-        least = at
-    if least is None:
-        return []
-    found = counts.where(step >= least).select("word", "n").toArrow().to_pydict()
-    return sorted(zip(found["word"], found["n"]), key=lambda x: (-x[1], x[0]))
+        room -= words_there
+        chosen = step >= at
+    found = counts.where(chosen).toArrow().to_pydict()
+    return sorted(zip(*found.values()), key=lambda x: (-x[1], x[0]))
 
 
 def neighbour_counts(texts: DataFrame, units: Units) -> np.ndarray:
@@ -174,8 +177,16 @@ def exchange(follows: np.ndarray, classes: int, passes: int = 8) -> np.ndarray:
     return place
 
 
+def fitted(table: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``steps`` and ``sizes`` from how often classes follow each other and their numbers of words."""
+    seen = table.sum(axis=0)
+    expected = (seen + 1) / (seen.sum() + len(table))
+    steps = np.log10((table + len(table) * expected) / (table.sum(axis=1, keepdims=True) + len(table)))
+    return steps, np.log10(seen + UNSEEN * (distinct + 1))
+
+
 def learn(texts: DataFrame, counts: DataFrame, classes: int = 48, frequent: int = 1_000, endings: int = 600) -> Model:
-    """Fit the classes; ``counts`` are the word counts of the same ``texts``, checkpointed."""
+    """Fit the classes of units; ``counts`` are the word counts of the same ``texts``, checkpointed."""
     top = [word for word, _ in most_frequent(counts, frequent)]
     known = counts.sparkSession.createDataFrame([(bytearray(w),) for w in top], "word binary")
     rare = counts.join(F.broadcast(known), "word", "left_anti")
@@ -190,55 +201,182 @@ def learn(texts: DataFrame, counts: DataFrame, classes: int = 48, frequent: int
     place = exchange(follows, classes)
     member = np.zeros((units.size, classes))
     member[np.arange(units.size), place] = 1
-    table = member.T @ follows @ member
-    seen = table.sum(axis=0)
-    expected = (seen + 1) / (seen.sum() + classes)
-    steps = np.log10((table + classes * expected) / (table.sum(axis=1, keepdims=True) + classes))
-    return Model(units, place, steps, np.log10(seen + UNSEEN * (member.T @ distinct + 1)))
+    return Model(units, place, *fitted(member.T @ follows @ member, member.T @ distinct))
+
+
+class Numbers(dict):
+    """Numbers words as they are met, those that are units first, and notes the class of each one's unit."""
+
+    def __init__(self, model: Model):
+        super().__init__((word, k) for k, word in enumerate(model.units))
+        self.model = model
+        self.classes = bytearray(model.classes[1:1 + len(self)].astype(np.uint8).tobytes())
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.classes.append(self.model.classes[self.model.units[word]])
+        return number
 
 
-def score(docs: DataFrame, counts: DataFrame, model: Model, table_size: int = 50_000) -> DataFrame:
-    """``(doc_id, held_out, n_tokens, n_known, log_counts, class_score)`` for every row of ``docs``.
+def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+    """``(word, n, class)`` for every word of ``texts``.
+
+    A word that is a unit keeps its class. Any other one gets the class in which the model finds
+    all its places in the text likeliest, from the classes of the words before and after it.
+    """
+    classes = len(model.steps)
+    width = 2 * classes  # the class after the word, then the class before it
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    # In whole thousandths, so that sums do not depend on their order.
+    likely = np.rint(1000 * np.concatenate([model.steps.T, model.steps - model.sizes]))
+
+    def count(batches):
+        own = len(shared.value.units)
+        numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
+
+        def rows():
+            seen = np.flatnonzero(total)
+            word, slot = np.divmod(seen, width)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            packed = (total[seen].astype(np.int64) << SLOT_BITS) + slot
+            ends = pa.py_buffer(np.append(starts, len(seen)).astype(np.int32) * 8)
+            names = list(numbers)
+            return pa.record_batch([pa.array([names[own + k] for k in word[starts].tolist()], pa.binary()),
+                                    pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(packed)])],
+                                   names=["word", "packed"])
+
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                found = np.fromiter(map(numbers.__getitem__, chain([END], words(text))), np.int64)
+                at = np.fromiter(map(numbers.classes.__getitem__, found.tolist()), np.int64)
+                while (len(numbers) - own) * width > len(total):
+                    total = np.concatenate([total, np.zeros_like(total)])
+                found -= own
+                slots = np.concatenate([(found[:-1] * width + at[1:])[found[:-1] >= 0],
+                                        (found[1:] * width + classes + at[:-1])[found[1:] >= 0]])
+                np.add.at(total, slots, 1)
+                if len(numbers) - own > PLACED - 5_000:
+                    yield rows()
+                    numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
+        yield rows()
 
-    ``log_counts`` sums log10(count + 0.1) over the tokens, ``class_score`` the rest of the
-    model's log10 probability. Counts of frequent words come from a table of bounded size,
-    those of other words from a join with ``counts``.
+    def choose(batches):
+        for batch in batches:
+            packs = [b"".join(p) for p in batch.column("packs").to_pylist()]
+            word = np.repeat(np.arange(len(packs)), [len(p) // 8 for p in packs])
+            n, slot = np.divmod(np.frombuffer(b"".join(packs), np.int64), 1 << SLOT_BITS)
+            near = np.bincount(word * width + slot, n, len(packs) * width).reshape(-1, width)
+            yield pa.record_batch([batch.column("word"), pa.array(near[:, :classes].sum(axis=1).astype(np.int64)),
+                                   pa.array((near @ likely).argmax(axis=1).astype(np.int32))], names=["word", "n", "class"])
+
+    others = (texts.select("text").mapInArrow(count, "word binary, packed binary")
+              .groupBy("word").agg(F.collect_list("packed").alias("packs"))
+              .mapInArrow(choose, "word binary, n long, class int"))
+    units = texts.sparkSession.createDataFrame(
+        [(bytearray(word), int(model.classes[1 + k])) for k, word in enumerate(model.units)], "word binary, class int")
+    return others.unionByName(counts.join(F.broadcast(units), "word"))
+
+
+def in_classes(docs: DataFrame, vocabulary: DataFrame, model: Model, table_size: int = 50_000) -> DataFrame:
+    """``(doc_id, held_out, n_tokens, n_known, log_counts, classes)`` for every row of ``docs``.
+
+    ``log_counts`` sums log10(count + 0.1) over the tokens. ``classes`` has one byte for the end
+    token before the text and one for each of its tokens. Frequent words are looked up in a table
+    of bounded size, all others by a join with ``vocabulary``.
     """
-    logs = {word: float(np.log10(n + UNSEEN)) for word, n in most_frequent(counts, table_size)}
-    shared = docs.sparkSession.sparkContext.broadcast((logs, model))
+    frequent = most_frequent(vocabulary, table_size)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        {word: k for k, (word, _, _) in enumerate(frequent)},
+        np.log10(np.array([n for _, n, _ in frequent] + [1 - UNSEEN]) + UNSEEN),  # the last one: 0 for other words
+        np.array([c for _, _, c in frequent] + [0], np.uint8), model))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("log_counts", pa.float64()), ("class_score", pa.float64()),
-                        ("word", pa.binary()), ("times", pa.int64())])
+                        ("n_known", pa.int64()), ("log_counts", pa.float64()), ("classes", pa.binary()),
+                        ("word", pa.binary()), ("at", pa.int32())])
+
+    def table(rows, names):
+        columns = dict(zip(names, zip(*rows)))
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(rows), f.type)
+                                for f in schema], schema=schema)
 
     def run(batches):
-        logs, (units, classes, steps, sizes) = shared.value
+        numbers, logs, classes, (units, place, _, _) = shared.value
+        other = len(numbers)
         for batch in batches:
+            own, rare = [], []
             columns = zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "held_out", "text")))
-            rows = []
             for row, doc_id, held_out, text in columns:
-                tokens = words(text)
-                found = list(map(logs.get, tokens))
-                rare = Counter([w for w, x in zip(tokens, found) if x is None]) if None in found else {}
-                known = [x for x in found if x is not None] if rare else found
-                at = classes[np.fromiter(map(units.__getitem__, [END, *tokens]), np.int64)]
-                by_class = float(steps[at[:-1], at[1:]].sum() - sizes[at[1:]].sum())
-                # The document's own row looks up no word; its word only spreads such rows in the join.
-                rows.append((row, doc_id, held_out, len(tokens), len(known), sum(known), by_class, tokens[0], 0))
-                rows += [(row, None, None, 0, 0, 0.0, 0.0, w, n) for w, n in rare.items()]
-                if len(rows) > 200_000:
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                    rows = []
-            if rows:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    kinds = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, " \
-            "class_score double, word binary, times long"
-    found = docs.select("row", "doc_id", "held_out", "text").mapInArrow(run, kinds).join(counts, "word", "left")
-    return found.groupBy("row").agg(
+                tokens = [END, *words(text)]
+                found = np.array([numbers.get(w, other) for w in tokens])
+                at = classes[found]
+                missing = np.flatnonzero(found == other).tolist()
+                for k in missing:
+                    at[k] = place[units[tokens[k]]]
+                    rare.append((row, tokens[k], k))
+                # No word has a blank: the document's own row finds none, and spreads evenly in the join.
+                own.append((row, doc_id, held_out, len(tokens) - 1, int((found[1:] != other).sum()),
+                            float(logs[found[1:]].sum()), at.tobytes(), b" %d" % row))
+                if len(rare) > 200_000:
+                    yield table(rare, ("row", "word", "at"))
+                    rare = []
+            if own:
+                yield table(own, schema.names[:-1])
+            if rare:
+                yield table(rare, ("row", "word", "at"))
+
+    def complete(batches):
+        for batch in batches:
+            found = batch.column("found")
+            ends = np.append(0, np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False)))
+            at, chosen = (found.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            whole = []
+            for k, classes in enumerate(batch.column("classes").to_pylist()):
+                own = np.frombuffer(classes, np.uint8).copy()
+                own[at[ends[k]:ends[k + 1]]] = chosen[ends[k]:ends[k + 1]]
+                whole.append(own.tobytes())
+            yield batch.drop_columns(["found", "classes"]).append_column("classes", pa.array(whole, pa.binary()))
+
+    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, classes binary"
+    looked_up = (docs.select("row", "doc_id", "held_out", "text")
+                 .mapInArrow(run, f"row long, {kinds}, word binary, at int").join(vocabulary, "word", "left"))
+    counted = F.col("at") > 0  # the end token before the text is no token of it
+    return looked_up.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("log_counts") + F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("log_counts"),
-        F.sum("class_score").alias("class_score")).drop("row")
+        (F.sum("n_known") + F.count_if(counted & F.col("n").isNotNull())).alias("n_known"),
+        (F.sum("log_counts") + F.sum(F.when(counted, F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).otherwise(0.0)))
+        .alias("log_counts"),
+        F.max("classes").alias("classes"),
+        F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("found"),
+    ).drop("row").mapInArrow(complete, kinds)
+
+
+def class_steps(texts: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one in the ``classes`` of ``texts``."""
+    def count(batches):
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for text in batch.column("classes").to_pylist():
+                at = np.frombuffer(text, np.uint8).astype(np.int64)
+                np.add.at(total, at[:-1] * classes + at[1:], 1)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+
+    table = np.zeros(classes * classes)
+    for pair, n in texts.select("classes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        table[pair] = n
+    return table.reshape(classes, classes)
+
+
+def class_scores(texts: DataFrame, steps: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """Replace ``classes`` by ``class_score``, the model's log10 probability without the words' own counts."""
+    gains = steps - sizes
+
+    def run(batches):
+        for batch in batches:
+            found = [np.frombuffer(text, np.uint8) for text in batch.column("classes").to_pylist()]
+            scores = pa.array([float(gains[at[:-1], at[1:]].sum()) for at in found], pa.float64())
+            yield batch.drop_columns(["classes"]).append_column("class_score", scores)
+
+    return texts.mapInArrow(run, texts.drop("classes").schema.add("class_score", "double"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -256,7 +394,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = word_counts(texts).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, total = size["tokens"], size["tokens"] + UNSEEN * (size["distinct"] + 1)
-    scored = score(docs, counts, learn(texts, counts))
+    model = learn(texts, counts)
+    vocabulary = word_classes(texts, counts, model).checkpoint()
+    found = in_classes(docs, vocabulary, model).checkpoint()
+    distinct = np.zeros(len(model.steps))
+    for at, n in vocabulary.groupBy("class").count().collect():
+        distinct[at] = n
+    scored = class_scores(found, *fitted(class_steps(found.where("not held_out"), len(distinct)), distinct))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("log_counts") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
                          (F.col("log_counts") + F.col("class_score")).alias("score"))

@@ -165,6 +165,22 @@ def test_class_model_sums_to_one_and_beats_single_words(spark):
     assert np.allclose((10 ** model.steps).sum(axis=1), 1)
 
 
+def test_class_model_learns_words_beyond_the_frequent_ones_from_their_neighbours(spark):
+    # Two kinds of words take turns; their endings do not tell them apart, and all are about as frequent.
+    rng = random.Random(4)
+    line = lambda: " ".join(f"{kind}{rng.randrange(1500):04}" for _ in range(100) for kind in "ab")
+    frame = spark.createDataFrame([(k, line(), k % 10 == 0) for k in range(600)], "doc_id long, text string, held_out boolean")
+    held = [r for r in class_model.score_documents(frame).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 0.25 * sum(r.n_tokens for r in held)
+    texts = frame.where("not held_out")
+    counts = class_model.word_counts(texts).checkpoint()
+    found = class_model.word_classes(texts, counts, class_model.learn(texts, counts, classes=4)).collect()
+    assert Counter({bytes(r["word"]): r["n"] for r in found}) == Counter(
+        w for r in texts.collect() for w in class_model.words(r.text))
+    kinds = Counter((r["class"], bytes(r["word"])[:1]) for r in found if r["word"])
+    assert sum(max(kinds[c, b"a"], kinds[c, b"b"]) for c in range(4)) > 0.97 * len(found)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = {k: rng.integers(-3, 4, 6).astype(float) for k in range(300)}
