@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,8 +97,14 @@ def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """The documents written in a language: those without any letter go."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """The documents written in a language: those without any letter go.
+
+    Without labelled documents to learn from, all languages count as one.
+    """
+    langs, table = language_id.learn(docs)
+    if not langs:
+        langs, table = ["any"], np.zeros((language_id.BUCKETS, 1), np.float32)
+    found = language_id.identify(docs, (langs, table))
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from survey_mart.llm import (chat, class_model, encoding, exact_dedup, language_id, main_text, near_dedup, packing,
+from survey_mart.llm import (chat, class_model, encoding, exact_dedup, jobs, language_id, main_text, near_dedup, packing,
                              token_counts, top_k)
 
 WORDS = ["river", "Stone", "it's", "naïve", "x1,", "blue.", "<|endoftext|>", "日本", "a\tb", "\U0001f600"]
@@ -152,6 +152,12 @@ def test_language_mixtures(spark, empty):
     assert language_id.identify(empty, language_id.learn(empty)).count() == 0
 
 
+def test_documents_without_labels_stay_if_they_have_a_letter(spark):
+    rows = [(0, "the dog runs", None), (1, "日本", None), (2, "123 !", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in jobs.in_known_language(spark, docs).collect()) == [0, 1]
+
+
 def test_class_model_sums_to_one_and_beats_single_words(spark):
     rng = random.Random(2)
     line = lambda: " ".join(rng.choice(kind) for _ in range(30) for kind in ("abcdefgh", "stuvwxyz"))
