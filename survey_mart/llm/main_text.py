@@ -31,7 +31,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small strike strong "
              "sub sup time tt u var wbr".split())
 # Elements whose text is never prose.
-SILENT = set("head title script style template noscript svg math iframe object canvas form button select "
+SILENT = set("head title script style template noscript svg math iframe object canvas button select "
              "textarea datalist audio video map".split())
 # Elements that end an open paragraph.
 BLOCKS = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -125,24 +125,28 @@ def features(page: Page) -> np.ndarray:
             stops[element] += text.count(".") + text.count(",")
             seen += size
     text, linked, ends, below = own.copy(), links.copy(), stops.copy(), np.ones(count)
-    children, same = np.zeros(count), {}
+    children, same, holds = np.zeros(count), {}, np.zeros(count, bool)
     article, aside = np.zeros(count), np.zeros(count)
     for k in range(count - 1, 0, -1):
         parent = page.parents[k]
         for total in (text, linked, ends, below):
             total[parent] += total[k]
         children[parent] += 1
+        holds[parent] |= holds[k] or page.tags[k] in ARTICLE_TAGS
         same[parent, page.tags[k]] = same.get((parent, page.tags[k]), 0) + 1
+    # A form is no article text, unless it goes around an article or most of the page.
+    outside = [mark[1] or (tag == "form" and not holds[k] and text[k] <= text[0] / 2)
+               for k, (mark, tag) in enumerate(zip(page.marks, page.tags))]
     for k in range(count):
         parent = max(page.parents[k], 0)
         article[k] = page.marks[k][0] or article[parent]
         # Marks of the article's surroundings do not reach into an article below them.
-        aside[k] = page.marks[k][1] or (aside[parent] and not page.marks[k][0])
+        aside[k] = outside[k] or (aside[parent] and not page.marks[k][0])
     parents = np.maximum(page.parents, 0)
     tag = np.array([("p" == t) + 2 * (t[:1] == "h" and t[1:].isdigit()) + 3 * (t in ("li", "td", "th", "dd", "dt"))
                     for t in page.tags])
     return np.column_stack([
-        [m[0] for m in page.marks], [m[1] for m in page.marks], article, aside, tag, tag[parents],
+        [m[0] for m in page.marks], outside, article, aside, tag, tag[parents],
         page.depths, np.log1p(text), np.log1p(own), text / below, linked / np.maximum(text, 1), np.log1p(ends),
         children, children[parents], [same.get((p, t), 0) for p, t in zip(page.parents, page.tags)],
         text / np.maximum(text[parents], 1), before / max(seen, 1)]).astype(np.float64)

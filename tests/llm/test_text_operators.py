@@ -212,6 +212,10 @@ def test_main_text(spark):
     assert found[30] == ""
     inside = story + "<div class=comments><p>Nice, thanks.</p></div><form>Mail</form>"
     assert main_text.extract(page(f"<article>{inside}</article>"), trees) == found[0]
+    for start in ("<form id=f>", "<form id=f><input name=q><button>Go</button>"):  # around the article, or left open before it
+        for end in ("</form>", ""):
+            assert main_text.extract(page(f"{start}<article>{story}</article>{end}"), trees) == found[0]
+            assert found[0] in main_text.extract(page(f"{start}<div>{story * 3}</div>{end}"), trees)
 
 
 def test_chat_roles(spark):
