@@ -92,28 +92,40 @@ def lines(roles: list[str | None], texts: list[str | None]) -> list[Line]:
     return found
 
 
-def viterbi(found: list[Line], model: Model, first: bool) -> list[int]:
-    """The likeliest role of each line."""
+def evidence(found: list[Line], model: Model):
+    """For each line, the log chances of what it shows in each role, and of each role after that of the line before."""
     count = len(ROLES)
     stay = np.log(np.where(np.eye(count) > 0, STAY, (1 - STAY) / (count - 1)))
     named = np.log(np.where(np.eye(count) > 0, TRUST, (1 - TRUST) / (count - 1)))
-    best, back = None, []
     for line in found:
         seen = model.looks[:, look(line.text)] if line.opens else np.zeros(count)
-        if line.marker is not None:
-            seen = seen + named[line.marker]
+        yield (seen if line.marker is None else seen + named[line.marker]), model.follow if line.opens else stay
+
+
+def viterbi(found: list[Line], model: Model, before: int | None = None, last: int | None = None) -> list[int]:
+    """The likeliest role of each line, after a line of role ``before`` and with ``last`` as the last one, if given."""
+    best, back = None, []
+    for seen, follow in evidence(found, model):
         if best is None:
-            best = (model.start if first else np.zeros(count)) + seen
+            best = (model.start if before is None else follow[before]) + seen
             continue
-        steps = best[:, None] + (model.follow if line.opens else stay)
+        steps = best[:, None] + follow
         back.append(steps.argmax(axis=0))
         best = steps.max(axis=0) + seen
-    path = [int(best.argmax())]
+    path = [int(best.argmax()) if last is None else last]
     for step in reversed(back):
         path.append(int(step[path[-1]]))
     return path[::-1]
 
 
+def crossing(found: list[Line], model: Model) -> np.ndarray:
+    """The best score of all lines for each role before them (first row: none) and each role of the last one."""
+    best = None
+    for seen, follow in evidence(found, model):
+        best = (np.vstack([model.start, follow]) if best is None else (best[:, :, None] + follow).max(axis=1)) + seen
+    return best
+
+
 def turns_of(found: list[Line], roles: list[int]) -> list[tuple[int, int, str, str]]:
     """``(stored turn, part, role, text)``: a new part where the role changes or a marker stands."""
     out: list[tuple[int, int, str, list[str]]] = []
@@ -130,6 +142,84 @@ def render(role: str, text: str) -> str:
     return f"<|{role}|>\n{text}\n<|end|>\n"
 
 
+def pieces(batches):
+    """``(piece, turns, way)`` for the turns decoded together: those of a segment, or every 2 * SEGMENT of them.
+
+    ``way`` is the code of the roles before and at the end of the piece, from a row ahead of the turns.
+    """
+    place, piece, ways, held = None, 0, {}, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            at = row["conv_id"], row["segment"]
+            if at != place or len(held) >= 2 * SEGMENT:
+                if held:
+                    yield piece, held, ways.get(piece)
+                piece, ways = (piece + 1, ways) if at == place else (0, {})
+                place, held = at, []
+            if row["way"] is None:
+                held.append(row)
+            else:
+                ways[row["turn"]] = row["way"]
+    if held:
+        yield piece, held, ways.get(piece)
+
+
+def together(keyed: DataFrame) -> DataFrame:
+    return keyed.repartition("conv_id", "segment").sortWithinPartitions(
+        "conv_id", "segment", F.col("way").isNull(), "turn", "role", "text")
+
+
+def ways_through(keyed: DataFrame, model: Model) -> DataFrame:
+    """``(conv_id, segment, turn, way)`` for each piece (numbered by ``turn``) of conversations in several pieces.
+
+    A piece gives its best score for every role before it and at its end. These small tables
+    are chained along the conversation, which gives the roles at the cuts that decoding it whole gives.
+    """
+    def cross(batches):
+        for piece, rows, _ in pieces(batches):
+            scores = crossing(lines([r["role"] for r in rows], [r["text"] for r in rows]), model)
+            yield pa.record_batch([pa.array([rows[0]["conv_id"]], pa.int64()), pa.array([rows[0]["segment"]], pa.int64()),
+                                   pa.array([piece], pa.int64()), pa.array([scores.ravel().tolist()], pa.list_(pa.float64()))],
+                                  names=["conv_id", "segment", "turn", "scores"])
+
+    def chain(batches):
+        conv, held, back, best = None, [], [], None
+
+        def ways():
+            found, role = [], int(best.argmax())
+            for place, before in zip(reversed(held), reversed(back)):
+                found.append((conv, *place, int(before[role]) * len(ROLES) + role))
+                role = int(before[role]) - 1
+            return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["conv_id", "segment", "turn", "way"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                scores = np.reshape(row["scores"], (1 + len(ROLES), len(ROLES)))
+                if held and row["conv_id"] != conv:
+                    yield ways()
+                    held, back = [], []
+                conv = row["conv_id"]
+                if held:
+                    steps = best[:, None] + scores[1:]
+                    back.append((1 + steps.argmax(axis=0)).astype(np.int8))
+                    best = steps.max(axis=0) - steps.max()
+                else:
+                    back.append(np.zeros(len(ROLES), np.int8))
+                    best = scores[0]
+                held.append((row["segment"], row["turn"]))
+        if held:
+            yield ways()
+
+    # One id for a thousand turns or more: small enough to send to every task, so no texts are moved for it.
+    long = (keyed.groupBy(F.col("conv_id").alias("id"))
+            .agg(F.min("segment").alias("first"), F.max("segment").alias("last"), F.count(F.lit(1)).alias("n"))
+            .where((F.col("first") < F.col("last")) | (F.col("n") > 2 * SEGMENT)).select("id"))
+    cut = keyed.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")
+    return (together(cut).mapInArrow(cross, "conv_id long, segment long, turn long, scores array<double>")
+            .repartition("conv_id").sortWithinPartitions("conv_id", "segment", "turn")
+            .mapInArrow(chain, "conv_id long, segment long, turn long, way long"))
+
+
 def rendered_turns(turns: DataFrame, model: Model) -> DataFrame:
     """``(conv_id, turn, part, role, text)``: every stored turn as one or more rendered ones.
 
@@ -137,38 +227,28 @@ def rendered_turns(turns: DataFrame, model: Model) -> DataFrame:
     ``part``) make up the conversation. A NULL text counts as empty and still gives a turn,
     a NULL ``turn`` comes first, equal rows each give their turn; other columns are ignored.
     Conversations are decoded in segments of SEGMENT turn numbers, so that one without end
-    is neither held in memory nor left to one task.
+    is neither held in memory nor left to one task; the roles are those of decoding it whole.
     """
     def run(batches):
-        held: list[dict] = []
-
-        def decoded(rows):
-            found = lines([r["role"] for r in rows], [r["text"] for r in rows])
-            roles = viterbi(found, model, not rows[0]["segment"])
-            out = [(rows[k]["conv_id"], rows[k]["turn"], part, role, render(role, text))
-                   for k, part, role, text in turns_of(found, roles)]
-            return out
-
         def table(rows):
             columns = zip(*rows) if rows else [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string())
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                    names=["conv_id", "turn", "part", "role", "text"])
 
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                # Rows of one segment follow each other; copies beyond its size start a new one.
-                if held and ((row["conv_id"], row["segment"]) != (held[0]["conv_id"], held[0]["segment"])
-                             or len(held) >= 2 * SEGMENT):
-                    out += decoded(held)
-                    held = []
-                held.append(row)
-            yield table(out)
-        yield table(decoded(held) if held else [])
+        out = []
+        for _, rows, way in pieces(batches):
+            found = lines([r["role"] for r in rows], [r["text"] for r in rows])
+            before, last = (None, None) if way is None else divmod(way, len(ROLES))
+            roles = viterbi(found, model, before - 1 if before else None, last)
+            out += [(rows[k]["conv_id"], rows[k]["turn"], part, role, render(role, text))
+                    for k, part, role, text in turns_of(found, roles)]
+            if len(out) >= 10_000:
+                yield table(out)
+                out = []
+        yield table(out)
 
     keyed = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), stored_role(F.col("role")).alias("role"),
-                         F.col("text").cast("string"),
+                         F.col("text").cast("string"), F.lit(None).cast("long").alias("way"),
                          F.coalesce(F.floor(F.col("turn") / SEGMENT), F.lit(0)).cast("long").alias("segment"))
-    return (keyed.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
-            .mapInArrow(run, RENDERED))
+    return together(keyed.unionByName(ways_through(keyed, model), allowMissingColumns=True)).mapInArrow(run, RENDERED)

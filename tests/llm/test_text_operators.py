@@ -230,3 +230,15 @@ def test_chat_roles(spark):
     assert found[90, 0, 1] == ("assistant", "<|assistant|>\nhi\nthere\n<|end|>\n")
     assert found[91, 1, 0][0] == "assistant" and (92, None, 0) in found
     assert len(found) == len(rows) + 1
+
+
+def test_chat_roles_across_cuts_are_those_of_the_whole_conversation(spark):
+    # Made-up conversations of equal lines, so that only the turns before tell who speaks at the end.
+    speaker = lambda c, t: ("user", "assistant")[(c + t) % 2]
+    ends = {0: 1003, 1: 1003, 2: 2002, 3: 2002}
+    rows = [(c, t, speaker(c, t) if t % 1000 > 5 or t < 5 else None, "Go on.") for c, end in ends.items() for t in range(end)]
+    rows += [(None, None, speaker(0, t), "Go on.") for t in range(4100)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.rendered_turns(turns, chat.learn(turns.where("turn is not null"))).collect()
+    assert len(found) == len(rows)
+    assert all(r.role == speaker(r.conv_id, r.turn) for r in found if r.conv_id is not None)
