@@ -5,6 +5,7 @@ Jobs that need a tokenizer read it from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from survey_mart.llm import (chat, class_model, encoding, exact_dedup, language_id, main_text, near_dedup,
-                             packing, token_counts, top_k)
+                             packing, resampling, token_counts, top_k, toxicity, vector_codes)
 from survey_mart.sources.tables import table_path
 
 MAX_TOKENS = 2048
@@ -73,6 +74,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(top_k.integer_vectors(read(spark, folder, "embeddings")))
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every vector, with what it loses, also in sum over the vectors of its label."""
+    coded, books = vector_codes.compress(read(spark, folder, "embeddings"))
+    coded = coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label").checkpoint()
+    # A label's sum comes from partial sums, so a very common label gathers nowhere.
+    sums = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the quarter drawn by it."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    gains = resampling.bucket_gains(resampling.bucket_counts(docs), resampling.bucket_counts(read(spark, folder, "benchmark")))
+    drawn = resampling.draw(resampling.weigh(docs, gains).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt from two thirds of the labelled ones."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, read(spark, folder, "labels").where(remainder(3) != 1))
+    return toxicity.score(docs.withColumn("held_out", remainder(3) == 1), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near duplicates, named by the one that stays."""
     return near_dedup.near_duplicates(read(spark, folder, "documents")).drop("row")
