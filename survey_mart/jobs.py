@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
 from survey_mart.plans import diagnostics, feed, identity, inference, model, reports, runs
 from survey_mart.plans.sql_steps import STEPS, append_sql_step
-from survey_mart.plans.store import TableStore, scratch_root
+from survey_mart.plans.store import RunPaused, TableStore, scratch_root
 from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING, SUBMISSION_FIELDS
 from survey_mart.settings import LoadSettings
 from survey_mart.sources.feed_pages import land_pages, rejected_pages
@@ -357,14 +357,15 @@ def late_responses(spark: SparkSession, folder: str, settings: LoadSettings = DE
 
 # ---- whole runs --------------------------------------------------------------------------------
 
-def seeded_store(spark: SparkSession, folder: str, with_staging: bool = False) -> TableStore:
+def seeded_store(spark: SparkSession, folder: str, with_staging: bool = False,
+                 keep: int | None = None) -> TableStore:
     """A fresh table store over the folder's model tables (and with its staging).
 
     The folder's tables are read in place as the store's base; the store writes
     only under its own root.
     """
     t = TableFolder(spark, folder)
-    store = TableStore.fresh(spark)
+    store = TableStore.fresh(spark, keep=keep)
     store.overlay({name: getattr(t, name) for name in MODEL_LOAD_ORDER})
     if with_staging:
         runs.write_staging(store, staging_of(spark, folder))
@@ -409,11 +410,36 @@ def load_audit(spark: SparkSession, folder: str, settings: LoadSettings = DEFAUL
     t = TableFolder(spark, folder)
     store = seeded_store(spark, folder, with_staging=True)
     for run in runs.landing_runs(t.feed_pages):
-        runs.audited_run(store, runs.landed_in_run(t.feed_pages, run), t.students, t.schools, settings,
-                         run, f"run-{run.isoformat()}")
+        runs.incremental_run(store, runs.landed_in_run(t.feed_pages, run), t.students, t.schools, settings,
+                             run, f"run-{run.isoformat()}", quarantine=True)
     return runs.load_audit(store)
 
 
+def resume_incremental_run(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                           settings: LoadSettings = DEFAULT, stopped_after: str = "dim_respondent") -> DataFrame:
+    """Table sizes after a weekly run that stopped behind one of its steps was started again."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True)
+    start = lambda: runs.incremental_run(store, t.feed_pages, t.students, t.schools, settings, as_of)
+    store.pause_after = stopped_after
+    try:
+        start()
+    except RunPaused:
+        store.pause_after = None
+        start()
+    return _counts(spark, {"staging": store.read("staging").count(), **store.counts()}, "total_rows")
+
+
+def model_versions(spark: SparkSession, folder: str, keep: int = 4, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Table sizes in the last versions of the model, after one version for every weekly run over the fetched pages."""
+    t = TableFolder(spark, folder)
+    store = seeded_store(spark, folder, with_staging=True, keep=keep)
+    for run in runs.landing_runs(t.feed_pages):
+        runs.incremental_run(store, runs.landed_in_run(t.feed_pages, run), t.students, t.schools, settings,
+                             run, f"run-{run.isoformat()}", quarantine=True)
+    return runs.version_counts(store)
+
+
 def survey_overview(spark: SparkSession, folder: str, school_year: int = 2024,
                     settings: LoadSettings = DEFAULT) -> DataFrame:
     """A stored SQL statement run as a further model step: one school year's surveys in numbers."""

@@ -9,7 +9,7 @@ clock, so a run can be reproduced.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,33 +32,33 @@ def load_model(store: TableStore, staging: DataFrame, students: DataFrame, schoo
                steps: list[str] | None = None) -> dict[str, int]:
     """Append this staging's new model rows, step by step; returns rows written per table.
 
-    With a ``load_id`` every table's rows are written under that id, and each step
-    compares against the table without its own earlier attempt: rerunning a load
-    that stopped part way replaces its partial writes and ends with the tables
-    one uninterrupted load would leave.
+    All tables change at once, when the last step is done. With a ``load_id`` every
+    table's rows are written under that id, and each step compares against the table
+    without that load's earlier rows: loading the same id again replaces them.
     """
     own = {"excluding_load": load_id} if load_id is not None else {}
-    written: dict[str, int] = {}
-    for step in steps or MODEL_LOAD_ORDER:
+
+    def rows_of(step: str) -> DataFrame:
         if step == "dim_survey":
-            rows = model.new_surveys(staging, store.read("dim_survey", **own), settings)
-        elif step == "dim_respondent":
-            rows = model.new_respondents(staging, store.read("dim_survey"), students, schools,
+            return model.new_surveys(staging, store.read("dim_survey", **own), settings)
+        if step == "dim_respondent":
+            return model.new_respondents(staging, store.read("dim_survey"), students, schools,
                                          store.read("dim_respondent", **own), settings)
-        elif step == "dim_response_item":
-            rows = model.new_response_items(staging, store.read("dim_response_item", **own),
+        if step == "dim_response_item":
+            return model.new_response_items(staging, store.read("dim_response_item", **own),
                                             settings)
-        elif step == "dim_question":
-            rows = model.new_questions(staging, store.read("dim_survey"),
+        if step == "dim_question":
+            return model.new_questions(staging, store.read("dim_survey"),
                                        store.read("dim_response_item"),
                                        store.read("dim_question", **own), settings)
-        elif step == "fact_response":
-            rows = model.fact_rows(staging, store.read("dim_survey"), store.read("dim_question"),
+        if step == "fact_response":
+            return model.fact_rows(staging, store.read("dim_survey"), store.read("dim_question"),
                                    store.read("dim_respondent"), settings, as_of)
-        else:
-            raise ValueError(f"unknown model step {step!r}")
-        written[step] = store.write_rows(step, rows, load_id)
-    return written
+        raise ValueError(f"unknown model step {step!r}")
+
+    with store.together():
+        return {step: store.step(step, lambda: store.write_rows(step, rows_of(step), load_id))
+                for step in steps or MODEL_LOAD_ORDER}
 
 
 def write_staging(store: TableStore, rows: DataFrame, keep_if_empty: bool = False) -> int:
@@ -71,19 +71,22 @@ def write_staging(store: TableStore, rows: DataFrame, keep_if_empty: bool = Fals
     return store.replace("staging", rows, keep_if_empty=keep_if_empty)
 
 
-def stage_feed(store: TableStore, fed: DataFrame, quarantine: bool = False) -> tuple[int, int]:
+def stage_feed(store: TableStore, fed: DataFrame, quarantine: bool = False,
+               load_id: str | None = None) -> tuple[int, int]:
     """Flatten fed submissions into staging; returns (staging rows, quarantined submissions).
 
     With ``quarantine`` every submission carrying a value the load cannot convert is
-    written whole, with its list of failures, to the store's ``quarantine`` table,
-    and only clean submissions reach staging. An empty result keeps staging.
+    added whole, with its list of failures, to the store's ``quarantine`` table (in
+    place of what the same ``load_id`` held back before), and only clean submissions
+    reach staging. An empty result keeps staging.
     """
     held_n = 0
-    if quarantine:
-        checked = fixed(validate_submissions(fed))
-        held_n = store.replace("quarantine", checked.where(F.size("failures") > 0))
-        fed = checked.where(F.size("failures") == 0).drop("failures")
-    return write_staging(store, flatten_submissions(fed), keep_if_empty=True), held_n
+    with store.together():
+        if quarantine:
+            checked = fixed(validate_submissions(fed))
+            held_n = store.write_rows("quarantine", checked.where(F.size("failures") > 0), load_id)
+            fed = checked.where(F.size("failures") == 0).drop("failures")
+        return write_staging(store, flatten_submissions(fed), keep_if_empty=True), held_n
 
 
 def next_cursor(staging: DataFrame):
@@ -96,34 +99,44 @@ def incremental_run(store: TableStore, pages: DataFrame, students: DataFrame, sc
                     load_id: str | None = None, quarantine: bool = False) -> dict[str, int]:
     """The weekly default run: cursor, newer fed submissions, replace staging, load the model.
 
-    The cursor is read before staging is replaced. A feed with nothing new leaves
-    staging (and so the cursor) and the model untouched. ``quarantine`` holds back
-    submissions with unconvertible values (see ``stage_feed``).
+    Staging and the model change at once, at the end; a feed with nothing new leaves them
+    as they are. The run notes its start cursor and its parameters before it writes
+    anything. If an earlier run stopped, the next start finishes that one first, from the
+    cursor and with the ``as_of`` it began with, and does not repeat its finished steps; so no week's
+    answers are lost or loaded twice. ``quarantine`` holds back submissions with
+    unconvertible values (see ``stage_feed``). A run with a load id is also recorded in the
+    ``loads`` table (see ``load_audit``).
     """
-    cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
-    fed = responded_on_or_after(land_pages(pages), cursor)
-    n, _ = stage_feed(store, fed, quarantine)
-    if n == 0:
-        return {"staging": 0, **{t: 0 for t in MODEL_LOAD_ORDER}}
-    counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
+    wanted = {"as_of": as_of.isoformat(), "load_id": load_id, "quarantine": quarantine}
+    stopped = store.unfinished()
+    if stopped and {**stopped, **wanted} != stopped:
+        _weekly_run(store, pages, students, schools, settings, stopped)
+        stopped = None
+    if not stopped:
+        cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
+        stopped = {**wanted, "started_from": cursor and cursor.isoformat()}
+    return _weekly_run(store, pages, students, schools, settings, stopped)
+
+
+def _weekly_run(store: TableStore, pages: DataFrame, students: DataFrame, schools: DataFrame,
+                settings: LoadSettings, run: dict) -> dict[str, int]:
+    """Do or finish the weekly run with these parameters; returns the rows written per table."""
+    as_of, load_id = datetime.fromisoformat(run["as_of"]), run["load_id"]
+    cursor = run["started_from"] and date.fromisoformat(run["started_from"])
+    with store.together(run):
+        fed = responded_on_or_after(land_pages(pages), cursor)
+        n = store.step("staging", lambda: stage_feed(store, fed, run["quarantine"], load_id)[0])
+        counts = {name: 0 for name in MODEL_LOAD_ORDER}
+        if n:
+            counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
+        if load_id is not None:
+            # Staging keeps no load id, as each run replaces it, so its count is recorded here.
+            store.step("loads", lambda: store.write_rows("loads", store.spark.range(1).select(
+                utc_instant(as_of).alias("fetched_at"), F.lit(cursor).cast("date").alias("started_from"),
+                F.lit(n).cast("bigint").alias("staging_rows")), load_id))
     return {"staging": n, **counts}
 
 
-def audited_run(store: TableStore, pages: DataFrame, students: DataFrame, schools: DataFrame,
-                settings: LoadSettings, as_of: datetime, load_id: str) -> None:
-    """A weekly run under ``load_id`` that also records its start cursor in the ``loads`` table.
-
-    Submissions with unconvertible values are held back. Staging keeps no load id, as each
-    run replaces it, so its row count is recorded with the cursor.
-    """
-    cursor = next_cursor(store.read("staging")) if store.exists("staging") else None
-    counts = incremental_run(store, pages, students, schools, settings, as_of, load_id, quarantine=True)
-    store.append_plain("loads", store.spark.range(1).select(
-        F.lit(load_id).alias("load_id"), utc_instant(as_of).alias("fetched_at"),
-        F.lit(cursor).cast("date").alias("started_from"),
-        F.lit(counts["staging"]).cast("bigint").alias("staging_rows")))
-
-
 def load_audit(store: TableStore) -> DataFrame:
     """Per recorded load and table: the start cursor and the rows stored under that load."""
     loads = store.read_plain("loads")
@@ -137,6 +150,16 @@ def load_audit(store: TableStore) -> DataFrame:
         "load_id", "fetched_at", "table_name", "started_from", F.coalesce("n", F.lit(0)).alias("rows_written"))
 
 
+def version_counts(store: TableStore) -> DataFrame:
+    """Rows of staging and the model tables in every version that can be read, and the run that published it."""
+    counts = [store.read(name, version=version).agg(F.count(F.lit(1)).alias("total_rows")).select(
+        F.lit(version).alias("version"),
+        (utc_instant(datetime.fromisoformat(run["as_of"])) if run else F.lit(None).cast("timestamp")).alias("fetched_at"),
+        F.lit(name).alias("table_name"), "total_rows")
+        for version, run in store.versions().items() for name in ["staging", *MODEL_LOAD_ORDER]]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students: DataFrame,
                 schools: DataFrame, settings: LoadSettings, as_of: datetime,
                 load_id: str | None = None) -> dict[str, int]:
@@ -147,17 +170,19 @@ def full_reload(store: TableStore, landed: DataFrame, pages: DataFrame, students
     """
     cols = SUBMISSION_FIELDS + ["responses"]
     subs = landed.select(*cols).unionByName(land_pages(pages).select(*cols))
-    n = write_staging(store, flatten_submissions(subs), keep_if_empty=True)
-    if not n:
-        return {"staging": 0, **{name: 0 for name in MODEL_LOAD_ORDER}}
-    counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
+    with store.together():
+        n = write_staging(store, flatten_submissions(subs), keep_if_empty=True)
+        if not n:
+            return {"staging": 0, **{name: 0 for name in MODEL_LOAD_ORDER}}
+        counts = load_model(store, store.read("staging"), students, schools, settings, as_of, load_id)
     return {"staging": n, **counts}
 
 
 def purge_recent(store: TableStore, settings: LoadSettings, as_of: datetime) -> dict[str, int]:
     """Remove the last look-back's surveys with their questions, respondents and facts.
 
-    Each table is rewritten without the purged rows as a new version; response items and rows of other systems are untouched.
+    All four tables are rewritten without the purged rows and change at once, so a purge
+    that stops has changed nothing; response items and rows of other systems are untouched.
     """
     cutoff = wall_clock(lookback_cutoff(as_of, settings.lookback))
     surveys = store.read("dim_survey", with_load_id=True)
@@ -176,16 +201,17 @@ def purge_recent(store: TableStore, settings: LoadSettings, as_of: datetime) ->
     facts = store.read("fact_response", with_load_id=True)
     before = {t: store.read(t).count() for t in
               ["dim_survey", "dim_question", "dim_respondent", "fact_response"]}
-    after = {
-        "dim_survey": store.replace(
-            "dim_survey", surveys.where(~F.coalesce(recent, F.lit(False)))),
-        "dim_question": store.replace("dim_question", questions.join(
-            purged, questions["survey_key"] == purged["_p_key"], "left_anti")),
-        "dim_respondent": store.replace("dim_respondent", respondents.join(
-            purged, respondents["survey_key"] == purged["_p_key"], "left_anti")),
-        "fact_response": store.replace("fact_response", facts.join(
-            gone_questions, facts["question_key"] == gone_questions["_g_key"], "left_anti")),
-    }
+    with store.together():
+        after = {
+            "dim_survey": store.replace(
+                "dim_survey", surveys.where(~F.coalesce(recent, F.lit(False)))),
+            "dim_question": store.replace("dim_question", questions.join(
+                purged, questions["survey_key"] == purged["_p_key"], "left_anti")),
+            "dim_respondent": store.replace("dim_respondent", respondents.join(
+                purged, respondents["survey_key"] == purged["_p_key"], "left_anti")),
+            "fact_response": store.replace("fact_response", facts.join(
+                gone_questions, facts["question_key"] == gone_questions["_g_key"], "left_anti")),
+        }
     return {t: before[t] - after[t] for t in before}
 
 
@@ -215,9 +241,10 @@ def purge_and_reload(store: TableStore, landed: DataFrame, students: DataFrame,
                      schools: DataFrame, settings: LoadSettings,
                      as_of: datetime) -> dict[str, int]:
     """Rerun one weekly run cleanly: purge its week, then load that run's staging again."""
-    purge_recent(store, settings, as_of)
-    write_staging(store, flatten_submissions(landed_in_run(landed, as_of)))
-    load_model(store, store.read("staging"), students, schools, settings, as_of)
+    with store.together():
+        purge_recent(store, settings, as_of)
+        write_staging(store, flatten_submissions(landed_in_run(landed, as_of)))
+        load_model(store, store.read("staging"), students, schools, settings, as_of)
     return store.counts()
 
 
@@ -248,5 +275,5 @@ def weekly_replay(store: TableStore, landed: DataFrame, students: DataFrame, sch
     tables = replay_model(landed, given, students, schools, settings)
     # Every table is computed from the given ones before any of them is replaced.
     done = {name: fixed(tables[name]) for name in MODEL_LOAD_ORDER}
-    return {name: store.replace(name, done[name])
-            for name in MODEL_LOAD_ORDER}
+    with store.together():
+        return {name: store.replace(name, done[name]) for name in MODEL_LOAD_ORDER}

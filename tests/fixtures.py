@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from survey_mart import schemas
 from survey_mart.settings import LoadSettings
@@ -69,6 +70,13 @@ def landed(spark: SparkSession):
     return spark.createDataFrame(submissions(), schemas.LANDED_SUBMISSION)
 
 
+def pages(spark: SparkSession):
+    """The same submissions as one fetched page, not yet parsed."""
+    page = F.to_json(F.collect_list(F.struct(*schemas.SUBMISSION_FIELDS, "responses")))
+    return landed(spark).coalesce(1).groupBy("fetched_at", "page_no").agg(page.alias("body")).select(
+        F.lit(0).cast("bigint").alias("page_id"), "fetched_at", "page_no", F.lit(200).alias("http_status"), "body")
+
+
 def students(spark: SparkSession):
     rows = [("1001", 10, 3, "3", "F", "A", "Free", "EO", "None"),
             ("1002", 10, 6, "6", "M", "B", "Paid", "EL", "None"),
