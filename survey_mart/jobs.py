@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
-from survey_mart.plans import diagnostics, feed, identity, inference, model, reports, runs
+from survey_mart.plans import diagnostics, feed, identity, inference, model, repair, reports, research, runs
 from survey_mart.plans.sql_steps import STEPS, append_sql_step
 from survey_mart.plans.store import RunPaused, TableStore, scratch_root
 from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING, SUBMISSION_FIELDS
@@ -502,6 +502,11 @@ def purge_and_reload(spark: SparkSession, folder: str,
     return _counts(spark, counts, "total_rows")
 
 
+def repair_facts(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Answers that the fact table held too often or too seldom, after mending it from the landed history."""
+    return repair.repair_facts(seeded_store(spark, folder), TableFolder(spark, folder).pulse_responses, settings)
+
+
 def weekly_replay(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
     """Table sizes after replaying every landed weekly run in order."""
     t = TableFolder(spark, folder)
@@ -590,6 +595,23 @@ def stream_fact_load(spark: SparkSession, folder: str, settings: LoadSettings =
     return feed_stream.read_batches(spark, f"{root}/out", schema)
 
 
+# ---- research ----------------------------------------------------------------------------------
+
+def nonresponse_weights(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Weights that make each year's respondents mirror the district roster."""
+    t = TableFolder(spark, folder)
+    return research.nonresponse_weights(t.dim_respondent, t.dim_survey, t.students, settings)
+
+
+def research_extract(spark: SparkSession, folder: str, secret_path: str | None = None,
+                     settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Answers without identities; the pseudonyms' secret is created at ``secret_path`` (or in the shared folder) once."""
+    t = TableFolder(spark, folder)
+    secret_path = secret_path or f"{scratch_root(spark)}/research-secret"
+    research.create_secret(spark, secret_path)
+    return research.research_extract(t.fact_response, t.dim_question, t.dim_survey, t.dim_respondent, secret_path, settings)
+
+
 # ---- identities, keys and inference ------------------------------------------------------------
 
 def respondent_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

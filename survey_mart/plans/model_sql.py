@@ -144,6 +144,24 @@ JOIN dim_respondent r ON r.respondent_key = st.participant_id AND r.survey_key =
 {where}""")
 
 
+def fact_differences_sql(s: LoadSettings = _D) -> str:
+    """Answers whose number of facts differs from the submissions that gave them."""
+    return with_staging(f""", sv AS ({scoped_surveys_sql(s)}), due AS (
+    SELECT r.respondent_key, q.question_key, {f('st.choice')} AS label, count(DISTINCT st.id) AS copies_after
+    FROM staging st
+    JOIN sv ON {f('st.pulse_name')} = sv.fname AND st.pulse_window_end_date = sv.window_end
+    JOIN dim_question q ON {f('q.question')} = {f('st.responses_stem')} AND q.survey_key = sv.survey_key
+    JOIN dim_respondent r ON r.respondent_key = st.participant_id AND r.survey_key = sv.survey_key
+    GROUP BY ALL
+), held AS (
+    SELECT respondent_key, question_key, {f('response_orig')} AS label, count(*) AS n FROM fact_response GROUP BY ALL
+)
+SELECT d.respondent_key, d.question_key, d.label, coalesce(h.n, 0) AS copies_before, d.copies_after
+FROM due d LEFT JOIN held h ON h.respondent_key = d.respondent_key AND h.question_key = d.question_key
+ AND h.label IS NOT DISTINCT FROM d.label
+WHERE coalesce(h.n, 0) <> d.copies_after""")
+
+
 LATEST_RESPONSE_SQL = with_staging("""
 SELECT max(responded_at) AS latest_responded_at,
        CAST(CAST(max(responded_at) AS DATE) + INTERVAL 1 DAY AS DATE) AS next_after,
@@ -157,3 +175,4 @@ NEW_RESPONSE_ITEMS_SQL = new_response_items_sql()
 NEW_QUESTIONS_SQL = new_questions_sql()
 RECENT_FACTS_SQL = fact_rows_sql()
 ALL_FACTS_SQL = fact_rows_sql(as_of=None)
+FACT_DIFFERENCES_SQL = fact_differences_sql()

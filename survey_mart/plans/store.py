@@ -77,15 +77,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
+def create_text(spark: SparkSession, path: str, text: str, private: bool = False) -> None:
+    """Create a small file that appears whole or not at all, and never replaces another.
+
+    A ``private`` one can be read by its owner only, where the file system knows owners.
+    """
     fs, target = _fs(spark, path)
     _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
+    if private:
+        fs.setPermission(draft, spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsPermission("600"))
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
     if fs.exists(target) or not fs.rename(draft, target):
-        raise RuntimeError(f"{path} exists already: another run writes to this store")
+        raise RuntimeError(f"{path} exists already: another run wrote it")
 
 
 def fixed(df: DataFrame) -> DataFrame:
