@@ -26,6 +26,7 @@ from survey_mart.sources.feed_pages import land_pages, rejected_pages
 from survey_mart.sources.landed import of_survey, responded_on_or_after
 from survey_mart.sources.tables import TableFolder, table_path
 from survey_mart.streaming import feed_stream
+from survey_mart.streaming.model_stream import ModelStream
 
 DEFAULT = LoadSettings()
 
@@ -595,6 +596,17 @@ def stream_fact_load(spark: SparkSession, folder: str, settings: LoadSettings =
     return feed_stream.read_batches(spark, f"{root}/out", schema)
 
 
+def stream_model_load(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 6, 1, 6, 0, 0),
+                      settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Rows that the streaming load of the whole model added per table, across a restart."""
+    t = TableFolder(spark, folder)
+    root = _stream_root(spark, "stream-model")
+    stream = ModelStream(f"{root}/tables", {name: getattr(t, name) for name in MODEL_LOAD_ORDER}, t.students, t.schools,
+                         settings, as_of)
+    _run_twice(lambda: stream.start(_pages_stream(spark, folder), f"{root}/checkpoint"))
+    return _counts(spark, stream.counts(), "rows_written")
+
+
 # ---- research ----------------------------------------------------------------------------------
 
 def nonresponse_weights(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
