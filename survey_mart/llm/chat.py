@@ -1,9 +1,9 @@
 """Recover who speaks in chat transcripts and render every turn in one form.
 
-A stored turn may hold one message, or a pasted transcript with markers such as "User:" at
-the start of lines. A hidden Markov model runs over the lines of a conversation. Its states
-are the roles; it sees each line's speaker marker (written in the line, or the role stored
-with the turn), its length and whether it asks something. Viterbi decoding gives the
+A turn stored with a role keeps it, and its text, as they are. One without may hold a
+message, or a pasted transcript with markers such as "User:" at the start of lines. A hidden
+Markov model runs over the lines of a conversation. Its states are the roles; it sees each
+line's speaker marker, its length and whether it asks something. Viterbi decoding gives the
 likeliest roles, so a line without a marker, or a turn without a role, follows from its
 neighbours and its own looks. How roles follow each other and what their lines look like is
 counted over all conversations.
@@ -30,6 +30,7 @@ MARKER = re.compile(r"\s*(?:#{1,4}\s*|\*\*|\[|<\|)?(%s)(?:\s*:\s*\*\*|\*\*\s*:|\
 LOOKS = 12  # six lengths, each with and without a question mark at the end
 TRUST = 0.97  # chance that a marker names the role
 STAY = 0.999  # chance that a line without a marker goes on with the role of the line before it
+NEVER = -1e6  # in place of the log of 0: outweighs all that the lines of a segment show
 SEGMENT = 1_000  # turns decoded together
 
 RENDERED = "conv_id long, turn long, part int, role string, text string"
@@ -74,21 +75,22 @@ def learn(turns: DataFrame) -> Model:
 
 class Line(NamedTuple):
     turn: int  # place of the stored turn in the segment
-    text: str
+    text: str  # without its marker
     marker: int | None  # the role that its marker names
     opens: bool  # whether a speaker may change here: a stored turn begins, or a marker stands here
+    given: int | None  # the role stored with the turn
+    whole: str  # as written
 
 
 def lines(roles: list[str | None], texts: list[str | None]) -> list[Line]:
-    """The lines of stored turns, written markers taken off."""
+    """The lines of stored turns; markers are looked for only in turns without a role."""
     found = []
     for turn, (role, text) in enumerate(zip(roles, texts)):
         for k, line in enumerate((text or "").split("\n")):
-            written = MARKER.match(line)
-            marker = ROLES.index(SPEAKERS[written[1].lower()]) if written else None
-            if marker is None and k == 0 and role:
-                marker = ROLES.index(role)
-            found.append(Line(turn, line[written.end():] if written else line, marker, k == 0 or written is not None))
+            written = None if role else MARKER.match(line)
+            found.append(Line(turn, line[written.end():] if written else line,
+                              ROLES.index(SPEAKERS[written[1].lower()]) if written else None,
+                              k == 0 or written is not None, ROLES.index(role) if role else None, line))
     return found
 
 
@@ -97,9 +99,12 @@ def evidence(found: list[Line], model: Model):
     count = len(ROLES)
     stay = np.log(np.where(np.eye(count) > 0, STAY, (1 - STAY) / (count - 1)))
     named = np.log(np.where(np.eye(count) > 0, TRUST, (1 - TRUST) / (count - 1)))
+    certain = np.where(np.eye(count) > 0, 0.0, NEVER)
     for line in found:
         seen = model.looks[:, look(line.text)] if line.opens else np.zeros(count)
-        yield (seen if line.marker is None else seen + named[line.marker]), model.follow if line.opens else stay
+        if line.marker is not None:
+            seen = seen + named[line.marker]
+        yield (seen if line.given is None else seen + certain[line.given]), model.follow if line.opens else stay
 
 
 def viterbi(found: list[Line], model: Model, before: int | None = None, last: int | None = None) -> list[int]:
@@ -127,14 +132,19 @@ def crossing(found: list[Line], model: Model) -> np.ndarray:
 
 
 def turns_of(found: list[Line], roles: list[int]) -> list[tuple[int, int, str, str]]:
-    """``(stored turn, part, role, text)``: a new part where the role changes or a marker stands."""
+    """``(stored turn, part, role, text)``: a new part where the role changes or a marker names it.
+
+    Only a marker that agrees with the line's role is taken off.
+    """
     out: list[tuple[int, int, str, list[str]]] = []
     for line, role in zip(found, roles):
+        named = line.marker == role
         new = not out or out[-1][0] != line.turn
-        if new or line.opens or ROLES[role] != out[-1][2]:
-            out.append((line.turn, 0 if new else out[-1][1] + 1, ROLES[role], [line.text]))
+        text = line.text if named else line.whole
+        if new or named or ROLES[role] != out[-1][2]:
+            out.append((line.turn, 0 if new else out[-1][1] + 1, ROLES[role], [text]))
         else:
-            out[-1][3].append(line.text)
+            out[-1][3].append(text)
     return [(turn, part, role, "\n".join(text).strip()) for turn, part, role, text in out]
 
 
@@ -210,11 +220,11 @@ def ways_through(keyed: DataFrame, model: Model) -> DataFrame:
         if held:
             yield ways()
 
-    # One id for a thousand turns or more: small enough to send to every task, so no texts are moved for it.
+    # One id for a thousand turns or more, so Spark can mostly send them to every task and move no texts.
     long = (keyed.groupBy(F.col("conv_id").alias("id"))
             .agg(F.min("segment").alias("first"), F.max("segment").alias("last"), F.count(F.lit(1)).alias("n"))
             .where((F.col("first") < F.col("last")) | (F.col("n") > 2 * SEGMENT)).select("id"))
-    cut = keyed.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")
+    cut = keyed.join(long, F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")
     return (together(cut).mapInArrow(cross, "conv_id long, segment long, turn long, scores array<double>")
             .repartition("conv_id").sortWithinPartitions("conv_id", "segment", "turn")
             .mapInArrow(chain, "conv_id long, segment long, turn long, way long"))

@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that run on in a line of text; they belong to the block around them.
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small strike strong "
-             "sub sup time tt u var wbr".split())
+             "sub sup time tt u var wbr math mi mn mo ms mtext mrow msub msup mfrac msqrt rb rp rt".split())
+# Elements of their own that run on in a line all the same.
+RUNNING = set("span ins del label ruby img".split())
 # Elements whose text is never prose.
-SILENT = set("head title script style template noscript svg math iframe object canvas button select "
+SILENT = set("head title script style template noscript svg iframe object canvas button select "
              "textarea datalist audio video map".split())
 # Elements that end an open paragraph.
 BLOCKS = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -45,6 +47,7 @@ ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:[
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|"
                    r"footer|header|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|"
                    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[\s_-]|$)")
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion|disqus|repl(?:y|ies))(?:[\s_-]|$)")
 ARTICLE_TAGS, ASIDE_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "menu", "dialog"}
 MARKS = 6  # the first features: tag and attribute words, own and inherited
 FEATURES = 17
@@ -57,6 +60,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.depths = ["#page"], [-1], [0]
         self.marks, self.silent = [(False, False)], [False]
+        self.comments = [False]
         self.text: list[tuple[int, str, bool]] = []  # element, text, within a link
         self.open, self.inline = [0], []
         self.feed(html)
@@ -77,7 +81,8 @@ class Page(HTMLParser):
         if tag in INLINE:
             self.inline.append(tag)
             return
-        self.text.append((-1, "\n", False))
+        if tag not in RUNNING:
+            self.text.append((-1, "\n", False))
         if tag in VOID:
             return
         if tag == "body":
@@ -92,6 +97,7 @@ class Page(HTMLParser):
         if tag == "header" and any(self.marks[k][0] for k in self.open):
             aside = False  # an article's own header, with its title
         self.marks.append((tag in ARTICLE_TAGS or (not aside and bool(ARTICLE.search(words))), aside))
+        self.comments.append(bool(COMMENTS.search(words)))
         self.silent.append(self.silent[parent] or tag in SILENT)
         self.tags.append(tag)
         self.parents.append(parent)
@@ -103,8 +109,12 @@ class Page(HTMLParser):
             if tag in self.inline:
                 self.inline.remove(tag)
             return
-        self.text.append((-1, "\n", False))
+        inline = list(self.inline)
+        if tag not in RUNNING:
+            self.text.append((-1, "\n", False))
         self.leave({tag}, {"body"} if tag != "html" else set())
+        if tag in RUNNING:
+            self.inline = inline
 
     def handle_data(self, data):
         self.text.append((self.open[-1], data, "a" in self.inline))
@@ -125,7 +135,7 @@ def features(page: Page) -> np.ndarray:
             stops[element] += text.count(".") + text.count(",")
             seen += size
     text, linked, ends, below = own.copy(), links.copy(), stops.copy(), np.ones(count)
-    children, same, holds = np.zeros(count), {}, np.zeros(count, bool)
+    children, same, holds, titled = np.zeros(count), {}, np.zeros(count, bool), np.zeros(count, bool)
     article, aside = np.zeros(count), np.zeros(count)
     for k in range(count - 1, 0, -1):
         parent = page.parents[k]
@@ -133,15 +143,19 @@ def features(page: Page) -> np.ndarray:
             total[parent] += total[k]
         children[parent] += 1
         holds[parent] |= holds[k] or page.tags[k] in ARTICLE_TAGS
+        titled[parent] |= titled[k] or page.tags[k] in ("h1", "main")
         same[parent, page.tags[k]] = same.get((parent, page.tags[k]), 0) + 1
     # A form is no article text, unless it goes around an article or most of the page.
     outside = [mark[1] or (tag == "form" and not holds[k] and text[k] <= text[0] / 2)
                for k, (mark, tag) in enumerate(zip(page.marks, page.tags))]
+    # Everything among readers' comments is one, whatever it is called; what goes around the title is none of them.
+    comments = np.array(page.comments) & ~titled
     for k in range(count):
         parent = max(page.parents[k], 0)
+        comments[k] |= comments[parent]
         article[k] = page.marks[k][0] or article[parent]
         # Marks of the article's surroundings do not reach into an article below them.
-        aside[k] = outside[k] or (aside[parent] and not page.marks[k][0])
+        aside[k] = outside[k] or comments[k] or (aside[parent] and not page.marks[k][0])
     parents = np.maximum(page.parents, 0)
     tag = np.array([("p" == t) + 2 * (t[:1] == "h" and t[1:].isdigit()) + 3 * (t in ("li", "td", "th", "dd", "dt"))
                     for t in page.tags])
@@ -198,8 +212,9 @@ def learn(pages: DataFrame, sample_pages: int = 1_000, trees: int = 10, depth: i
                                   names=["values", "label"])
 
     # The sample is chosen by checksum alone, so no task gathers pages it will not learn from,
-    # and copies of one page count once.
-    ordered = pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
+    # and copies of one page count once. Only pages that seem to mark an article are chosen from.
+    may_mark = F.col("html").rlike(r"(?i)<(article|main)\b|(class|id|role)\s*=[^>]*(article|content|entry|main|post|story)")
+    ordered = pages.where(may_mark).select("html", F.xxhash64("html").alias("order"))
     last = ordered.select("order").distinct().orderBy("order").limit(sample_pages).agg(F.max("order")).first()[0]
     if last is None:
         return []
@@ -257,10 +272,26 @@ def label(page: Page, chance: np.ndarray) -> list[bool]:
     return [s == "in" for s in state]
 
 
+def with_title(page: Page, rows: np.ndarray, kept: list[bool]) -> list[bool]:
+    """Add the last main heading before the article's text, if the article has none and it is no one else's."""
+    first = next((k for k, (element, text, _) in enumerate(page.text) if element >= 0 and kept[element] and text.strip()), None)
+    if first is None or any(kept[k] for k, tag in enumerate(page.tags) if tag == "h1"):
+        return kept
+    above = {element for element, _, _ in page.text[:first]}
+    titles = [k for k, tag in enumerate(page.tags) if tag == "h1" and not page.silent[k] and not rows[k, 3] and k in above]
+    if titles:
+        kept = list(kept)
+        for k in range(titles[-1], len(kept)):
+            kept[k] = kept[k] or k == titles[-1] or (page.parents[k] >= titles[-1] and kept[page.parents[k]]
+                                                     and not page.silent[k] and not rows[k, 3])
+    return kept
+
+
 def extract(html: str, trees: list[tuple[float, Tree]]) -> str:
     """The article's text, blocks in page order, white space as single spaces."""
     page = Page(html)
-    kept = label(page, probabilities(features(page), trees))
+    rows = features(page)
+    kept = with_title(page, rows, label(page, probabilities(rows, trees)))
     return " ".join("".join(text for element, text, _ in page.text if element < 0 or kept[element]).split())
 
 
