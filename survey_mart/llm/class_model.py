@@ -28,6 +28,7 @@ END = b""
 ENDING = 3  # bytes
 UNSEEN = 0.1  # added to every count, and the count of a word never seen
 FLUSH = 400_000
+STRETCH = 50_000  # tokens looked up at once
 PLACED = 60_000  # words whose neighbours a task counts at once, in a table of 100 numbers each
 SLOT_BITS = 9  # of a packed count: which class stands next to the word, and on which side
 COUNTED = pa.schema([("word", pa.binary()), ("n", pa.int64())])
@@ -209,13 +210,35 @@ class Numbers(dict):
 
     def __init__(self, model: Model):
         super().__init__((word, k) for k, word in enumerate(model.units))
-        self.model = model
-        self.classes = bytearray(model.classes[1:1 + len(self)].astype(np.uint8).tobytes())
+        places = model.classes.tolist()
+        self.classes = bytearray(places[1:1 + len(self)])
+        self.other = places[0]
+        self.endings = {ending: places[unit] for ending, unit in model.units.endings.items()}
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.classes.append(self.model.classes[self.model.units[word]])
-        return number
+    def meet(self, tokens: list[bytes]) -> None:
+        """Number those of the words that are new."""
+        new = set(tokens).difference(self)
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        self.classes.extend([self.endings.get(word[-ENDING:], self.other) for word in new])
+
+
+def stretches(batches):
+    """Tokens of consecutive texts, a list for each text, about STRETCH of them in all.
+
+    A longer text is cut; its next part starts with the last token of the one before.
+    """
+    held, size = [], 0
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            tokens = [END, *words(text)]
+            for start in range(0, len(tokens) - 1, STRETCH):
+                held.append(tokens[start:start + STRETCH + 1])
+                size += len(held[-1])
+                if size >= STRETCH:
+                    yield held
+                    held, size = [], 0
+    if held:
+        yield held
 
 
 def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
@@ -245,19 +268,21 @@ def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame
                                     pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(packed)])],
                                    names=["word", "packed"])
 
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                found = np.fromiter(map(numbers.__getitem__, chain([END], words(text))), np.int64)
-                at = np.fromiter(map(numbers.classes.__getitem__, found.tolist()), np.int64)
-                while (len(numbers) - own) * width > len(total):
-                    total = np.concatenate([total, np.zeros_like(total)])
-                found -= own
-                slots = np.concatenate([(found[:-1] * width + at[1:])[found[:-1] >= 0],
-                                        (found[1:] * width + classes + at[:-1])[found[1:] >= 0]])
-                np.add.at(total, slots, 1)
-                if len(numbers) - own > PLACED - 5_000:
-                    yield rows()
-                    numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
+        for held in stretches(batches):
+            tokens = list(chain.from_iterable(held))
+            numbers.meet(tokens)
+            found = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+            at = np.frombuffer(bytes(numbers.classes), np.uint8)[found].astype(np.int64)
+            while (len(numbers) - own) * width > len(total):
+                total = np.concatenate([total, np.zeros_like(total)])
+            followed = np.delete(np.arange(len(tokens)), np.cumsum([len(part) for part in held]) - 1)
+            first, second = found[followed] - own, found[followed + 1] - own
+            slots = np.concatenate([(first * width + at[followed + 1])[first >= 0],
+                                    (second * width + classes + at[followed])[second >= 0]])
+            np.add.at(total, slots, np.int32(1))  # of the table's own type, which numpy adds much faster
+            if len(numbers) - own > PLACED - 15_000:
+                yield rows()
+                numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
         yield rows()
 
     def choose(batches):
