@@ -217,7 +217,9 @@ class Numbers(dict):
 
     def meet(self, tokens: list[bytes]) -> None:
         """Number those of the words that are new."""
-        new = set(tokens).difference(self)
+        self.add(list(set(tokens).difference(self)))
+
+    def add(self, new: list[bytes]) -> None:
         self.update(zip(new, range(len(self), len(self) + len(new))))
         self.classes.extend([self.endings.get(word[-ENDING:], self.other) for word in new])
 
@@ -263,7 +265,6 @@ def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             packed = (total[seen].astype(np.int64) << SLOT_BITS) + slot
             ends = pa.py_buffer(np.append(starts, len(seen)).astype(np.int32) * 8)
-            names = list(numbers)
             return pa.record_batch([pa.array([names[own + k] for k in word[starts].tolist()], pa.binary()),
                                     pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(packed)])],
                                    names=["word", "packed"])
@@ -281,8 +282,16 @@ def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame
                                     (second * width + classes + at[followed])[second >= 0]])
             np.add.at(total, slots, np.int32(1))  # of the table's own type, which numpy adds much faster
             if len(numbers) - own > PLACED - 15_000:
+                # The words met most often stay, as they will come again; only the others leave the task now.
+                names, table = list(numbers), total.reshape(-1, width)
+                stay = np.argsort(-table[:len(names) - own].sum(axis=1), kind="stable")[:PLACED // 3]
+                kept = table[stay]
+                table[stay] = 0
                 yield rows()
                 numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
+                numbers.add([names[own + k] for k in stay.tolist()])
+                total[:kept.size] = kept.ravel()
+        names = list(numbers)
         yield rows()
 
     def choose(batches):
