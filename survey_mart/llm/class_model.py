@@ -295,30 +295,18 @@ def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame
         yield rows()
 
     def choose(batches):
-        """Sum what stands next to each word, whose rows follow one another, and give it its class."""
-        def rows(names, near):
-            return pa.record_batch([pa.array(names, pa.binary()), pa.array(near[:, :classes].sum(axis=1).astype(np.int64)),
-                                    pa.array((near @ likely).argmax(axis=1).astype(np.int32))], names=["word", "n", "class"])
-
-        last, held = None, np.zeros(width)
         for batch in batches:
-            found, packs = batch.column("word").to_pylist(), batch.column("packed").to_pylist()
-            changes = np.array([a != b for a, b in zip(found, [last, *found])])
-            place = np.repeat(np.cumsum(changes), [len(p) // 8 for p in packs])
+            packs = [b"".join(p) for p in batch.column("packs").to_pylist()]
+            word = np.repeat(np.arange(len(packs)), [len(p) // 8 for p in packs])
             n, slot = np.divmod(np.frombuffer(b"".join(packs), np.int64), 1 << SLOT_BITS)
-            near = np.bincount(place * width + slot, n, (changes.sum() + 1) * width).reshape(-1, width)
-            near[0] += held
-            names = [last] + [found[k] for k in np.flatnonzero(changes)]
-            if len(names) > 1:
-                done = slice(0 if last is not None else 1, -1)
-                yield rows(names[done], near[done])
-            last, held = names[-1], near[-1]
-        if last is not None:
-            yield rows([last], held[None])
-
-    # Sorted instead of grouped: no list of a word's rows is ever held.
+            near = np.bincount(word * width + slot, n, len(packs) * width).reshape(-1, width)
+            yield pa.record_batch([batch.column("word"), pa.array(near[:, :classes].sum(axis=1).astype(np.int64)),
+                                   pa.array((near @ likely).argmax(axis=1).astype(np.int32))], names=["word", "n", "class"])
+
+    # A word has a few rows from each task at most, as frequent ones stay there to the end.
     others = (texts.select("text").mapInArrow(count, "word binary, packed binary")
-              .repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word binary, n long, class int"))
+              .groupBy("word").agg(F.collect_list("packed").alias("packs"))
+              .mapInArrow(choose, "word binary, n long, class int"))
     units = texts.sparkSession.createDataFrame(
         [(bytearray(word), int(model.classes[1 + k])) for k, word in enumerate(model.units)], "word binary, class int")
     return others.unionByName(counts.join(F.broadcast(units), "word"))
