@@ -33,6 +33,7 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from http.client import HTTPException
 
 from pyspark.sql.datasource import (
     DataSource,
@@ -96,7 +97,11 @@ class PagedFeedReader(DataSourceReader):
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.backoff * (2 ** (attempt - 1)))
-            status, body = fetch(page_no, self._params())
+            try:
+                status, body = fetch(page_no, self._params())
+            except (OSError, HTTPException) as failure:
+                # A timeout or a broken connection; only its kind is told, as its text may hold the token.
+                status, body = type(failure).__name__, ""
             if status == 200 and _is_array(body):
                 return status, body
         raise RuntimeError(f"page {page_no} of the feed still fails after {self.retries} retries (status {status})")

@@ -9,8 +9,10 @@ calls = {}
 
 
 def flaky(page_no, params):
-    """Made-up feed of four pages; page 1 fails twice, page 2 as often as asked."""
+    """Made-up feed of four pages; pages 1 and 3 fail at first, page 2 as often as asked."""
     calls[page_no] = calls.get(page_no, 0) + 1
+    if page_no == 3 and calls[page_no] == 1 or page_no == 0 and params["pulse_id"] == "unreachable":
+        raise TimeoutError("token=abc")  # made up
     if page_no == 1 and calls[page_no] <= 2:
         return 500, "{}"
     if page_no == 2 and params["pulse_id"] == "broken":
@@ -37,6 +39,12 @@ def test_a_page_that_keeps_failing_is_an_error(monkeypatch):
         [row for part in feed.partitions() for row in feed.read(part)]
 
 
+def test_an_unreachable_feed_is_an_error_that_tells_no_secret(monkeypatch):
+    with pytest.raises(RuntimeError, match="TimeoutError") as error:
+        reader(monkeypatch, "unreachable").partitions()
+    assert "abc" not in str(error.value)
+
+
 def test_exactly_complete_arrays_are_usable(spark):
     # Made-up page bodies.
     bodies = {'[{"id": "a"}]': True, '\n [{"id": "a"}]\r\n': True, "[]": True, '[{"id": "c"}] junk]': False,
