@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from survey_mart.llm import resampling, toxicity, vector_codes
+from survey_mart.llm import jobs, resampling, toxicity, vector_codes
 
 
 def compressed_plainly(vectors, parts, entries, rounds):
@@ -163,3 +163,17 @@ def test_toxicity_on_unseen_and_disguised_words(spark):
     assert toxicity.learn(docs, labels.where("toxic = 0")) is None and toxicity.learn(docs.where("false"), labels) is None
     assert {r.score for r in toxicity.score(docs, None).collect()} == {0.0}
     assert toxicity.score(docs.where("false"), model).count() == 0
+
+
+def test_compressed_vectors_job_adds_up_labels_and_codebooks(spark, odd):
+    rows = spark.read.parquet(f"{odd}/embeddings.parquet").collect()
+    kept = [r for r in rows if r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)]
+    want, books = compressed_plainly({r.vec_id: r.embedding for r in kept}, 4, 256, 4)
+    error = {i: sum(d for d, _ in own) for i, own in want.items()}
+    by_label = Counter()
+    for r in kept:
+        by_label[r.label] += error[r.vec_id]
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    found = jobs.compressed_vectors(spark, odd).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (r.vec_id, "".join(f"{k:02x}" for _, k in want[r.vec_id]), error[r.vec_id], by_label[r.label], digest) for r in kept)
