@@ -1,11 +1,14 @@
 """A class-based bigram language model, learnt by exchange clustering.
 
 Every word belongs to a class, and P(word | previous word) = P(class | previous class) *
-P(word | class). The clustering first moves one unit at a time to the class where the
-training text becomes most likely. A unit is a frequent word, or all other words with the
-same ending. Then every other word of the training text gets the class that its own
-neighbours make likeliest; only words never seen there keep the class of their ending. The
-table of all words grows with the text, so classes and counts are looked up by a join.
+P(word | class). Frequent words, and the endings that stand for all others, first move one by
+one to the class where the training text becomes most likely. From there every word of the
+text takes part: all words move at once to their likeliest class, the class counts are taken
+anew, and this repeats until the text's likelihood stops rising.
+
+A word's neighbours are counted by class, in a row of bounded length however often it occurs.
+A word beyond the ``known`` most frequent ones has its own class where it is predicted; the
+word after it sees the class of its ending, so that texts are scored without looking up both.
 
 Words are what stands between ASCII white space, with A-Z lower-cased; every text closes
 with one end token, which is also what its first word follows.
@@ -14,7 +17,6 @@ with one end token, which is also what its first word follows.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +30,7 @@ END = b""
 ENDING = 3  # bytes
 UNSEEN = 0.1  # added to every count, and the count of a word never seen
 FLUSH = 400_000
-STRETCH = 50_000  # tokens looked up at once
-PLACED = 60_000  # words whose neighbours a task counts at once, in a table of 100 numbers each
-SLOT_BITS = 9  # of a packed count: which class stands next to the word, and on which side
+LEAST_GAIN = 1e-3  # of log10 likelihood for each token, below which words stop moving
 COUNTED = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
 
@@ -39,25 +39,26 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split() + [END]
 
 
-class Units(dict):
-    """Unit number of a word: its own, or that of its ending; 0 for all other words."""
+class Numbers(dict):
+    """Number of a word: its own from 1 if it is known, then those of endings; 0 for all other words."""
 
-    def __init__(self, frequent: list[bytes], endings: list[bytes]):
-        super().__init__((word, 1 + k) for k, word in enumerate(frequent))
-        self.endings = {ending: 1 + len(frequent) + k for k, ending in enumerate(endings)}
-        self.size = 1 + len(frequent) + len(endings)
+    def __init__(self, known: list[bytes], endings: list[bytes]):
+        super().__init__((word, 1 + k) for k, word in enumerate(known))
+        self.endings = {ending: 1 + len(known) + k for k, ending in enumerate(endings)}
+        self.size = 1 + len(known) + len(endings)
 
     def __missing__(self, word: bytes) -> int:
         return self.endings.get(word[-ENDING:], 0)
 
     def __reduce__(self):
-        return Units, (list(self), list(self.endings))
+        return Numbers, (list(self), list(self.endings))
 
 
 class Model(NamedTuple):
-    units: Units
-    classes: np.ndarray  # class of each unit
-    steps: np.ndarray  # log10 P(class | previous class)
+    groups: np.ndarray  # class that the next word sees, by number
+    places: np.ndarray  # own class of each known word
+    counts: np.ndarray  # of each known word
+    steps: np.ndarray  # log10 P(class | class before)
     sizes: np.ndarray  # log10 of each class's total count with its unseen words
 
 
@@ -100,31 +101,68 @@ def most_frequent(counts: DataFrame, size: int) -> list[tuple]:
     return sorted(zip(*found.values()), key=lambda x: (-x[1], x[0]))
 
 
-def neighbour_counts(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one (units x units)."""
-    size = units.size
+def numbered(docs: DataFrame, numbers: Numbers) -> DataFrame:
+    """``(row, doc_id, held_out, numbers, others)``: each text as 32-bit numbers, the end token first.
 
-    def count(batches):
-        total = np.zeros(size * size, np.int64)
+    ``others`` holds the words without a number of their own, in order, between line breaks.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+
+    def run(batches):
+        own = shared.value
+        known = len(own)
         for batch in batches:
-            pairs, held = [], 0
+            found, others = [], []
             for text in batch.column("text").to_pylist():
-                found = np.fromiter(map(units.__getitem__, [END, *words(text)]), np.int64)
-                pairs.append(found[:-1] * size + found[1:])
-                held += len(found)
-                if held > 1_000_000:
-                    np.add.at(total, np.concatenate(pairs), 1)
-                    pairs, held = [], 0
-            if pairs:
-                np.add.at(total, np.concatenate(pairs), 1)
+                tokens = [END, *words(text)]
+                at = np.fromiter(map(own.__getitem__, tokens), np.int32, len(tokens))
+                found.append(at.tobytes())
+                others.append(b"\n".join([tokens[k + 1] for k in np.flatnonzero(unknown(at[1:], known)).tolist()]))
+            yield (batch.drop_columns(["text"]).append_column("numbers", pa.array(found, pa.binary()))
+                   .append_column("others", pa.array(others, pa.binary())))
+
+    return (docs.select("row", "doc_id", "held_out", "text")
+            .mapInArrow(run, "row long, doc_id long, held_out boolean, numbers binary, others binary"))
+
+
+def unknown(numbers: np.ndarray, known: int) -> np.ndarray:
+    return (numbers == 0) | (numbers > known)
+
+
+def neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of all words before another one, of the words after them, and each pair's text in the batch."""
+    texts = batch.column("numbers").to_pylist()
+    found = np.frombuffer(b"".join(texts), np.int32)
+    sizes = np.array([len(text) // 4 for text in texts])
+    ends = np.cumsum(sizes)
+    return np.delete(found, ends - 1), np.delete(found, ends - sizes), np.repeat(np.arange(len(texts)), sizes - 1)
+
+
+def other_words(batch: pa.RecordBatch, missing: np.ndarray, text: np.ndarray) -> list[bytes]:
+    """The words behind the ``missing`` pairs, from the texts that have any."""
+    column = batch.column("others").to_pylist()
+    found = [column[k] for k in np.unique(text[missing]).tolist()]
+    return b"\n".join(found).split(b"\n") if found else []
+
+
+def follow_counts(texts: DataFrame, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How often each value of ``after`` follows each one of ``before``, both given by number; -1 is left out."""
+    height, width = int(after.max()) + 1, int(before.max()) + 1
+
+    def count(batches):
+        total = np.zeros(height * width, np.int32)
+        for batch in batches:
+            first, second, _ = neighbours(batch)
+            at = after[second]
+            np.add.at(total, (at.astype(np.int64) * width + before[first])[at >= 0], np.int32(1))
         seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["pair", "n"])
 
-    counts = (texts.select("text").mapInArrow(count, "pair long, n long")
+    counts = (texts.select("numbers").mapInArrow(count, "pair long, n long")
               .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    table = np.zeros(size * size)
+    table = np.zeros(height * width)
     table[counts["pair"].to_numpy()] = counts["n"].to_numpy()
-    return table.reshape(size, size)
+    return table.reshape(height, width)
 
 
 def exchange(follows: np.ndarray, classes: int, passes: int = 8) -> np.ndarray:
@@ -186,235 +224,203 @@ def fitted(table: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.ndar
     return steps, np.log10(seen + UNSEEN * (distinct + 1))
 
 
-def learn(texts: DataFrame, counts: DataFrame, classes: int = 48, frequent: int = 1_000, endings: int = 600) -> Model:
-    """Fit the classes of units; ``counts`` are the word counts of the same ``texts``, checkpointed."""
-    top = [word for word, _ in most_frequent(counts, frequent)]
-    known = counts.sparkSession.createDataFrame([(bytearray(w),) for w in top], "word binary")
-    rare = counts.join(F.broadcast(known), "word", "left_anti")
-    # Distinct words by ending: with the frequent ones they make up all words of a class.
-    by_ending = (rare.groupBy(F.expr(f"substring(word, -{ENDING}, {ENDING})").alias("ending"))
-                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")))
-    listed = by_ending.orderBy(F.desc("n"), "ending").limit(endings).collect()
-    units = Units(top, [bytes(r["ending"]) for r in listed])
-    distinct = np.array([0] + [1] * len(top) + [r["distinct"] for r in listed], np.float64)
-    distinct[0] = counts.count() - distinct.sum()
-    follows = neighbour_counts(texts, units)
-    place = exchange(follows, classes)
-    member = np.zeros((units.size, classes))
-    member[np.arange(units.size), place] = 1
-    return Model(units, place, *fitted(member.T @ follows @ member, member.T @ distinct))
+def likeliest(near: np.ndarray, table: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """The class where each word is likeliest; ``near`` has its number of places behind each class.
 
+    A class without words draws none, as all that is known of it is what smoothing gives it.
+    """
+    steps, sizes = fitted(table, distinct)
+    gains = np.rint(1000 * (steps - sizes))  # whole numbers: sums do not depend on their order
+    gains[:, distinct == 0] = -1e6
+    return (near @ gains).argmax(axis=1)
 
-class Numbers(dict):
-    """Numbers words as they are met, those that are units first, and notes the class of each one's unit."""
-
-    def __init__(self, model: Model):
-        super().__init__((word, k) for k, word in enumerate(model.units))
-        places = model.classes.tolist()
-        self.classes = bytearray(places[1:1 + len(self)])
-        self.other = places[0]
-        self.endings = {ending: places[unit] for ending, unit in model.units.endings.items()}
-
-    def meet(self, tokens: list[bytes]) -> None:
-        """Number those of the words that are new."""
-        self.add(list(set(tokens).difference(self)))
 
-    def add(self, new: list[bytes]) -> None:
-        self.update(zip(new, range(len(self), len(self) + len(new))))
-        self.classes.extend([self.endings.get(word[-ENDING:], self.other) for word in new])
+def in_classes(near: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each other one, and the number of words in each."""
+    classes = near.shape[1]
+    table = np.stack([np.bincount(places, column, classes) for column in near.T])
+    return table, np.bincount(places, minlength=classes).astype(np.float64)
 
 
-def stretches(batches):
-    """Tokens of consecutive texts, a list for each text, about STRETCH of them in all.
+def other_neighbours(texts: DataFrame, groups: np.ndarray, known: int) -> DataFrame:
+    """``(word, near)`` for every word without a number: how often it follows each class, as ``(class, n)``."""
+    def count(batches):
+        for batch in batches:
+            first, second, text = neighbours(batch)
+            missing = np.flatnonzero(unknown(second, known))
+            yield pa.record_batch([pa.array(other_words(batch, missing, text), pa.binary()),
+                                   pa.array(groups[first[missing]].astype(np.int32))], names=["word", "class"])
 
-    A longer text is cut; its next part starts with the last token of the one before.
-    """
-    held, size = [], 0
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            tokens = [END, *words(text)]
-            for start in range(0, len(tokens) - 1, STRETCH):
-                held.append(tokens[start:start + STRETCH + 1])
-                size += len(held[-1])
-                if size >= STRETCH:
-                    yield held
-                    held, size = [], 0
-    if held:
-        yield held
-
-
-def word_classes(texts: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """``(word, n, class)`` for every word of ``texts``.
-
-    A word that is a unit keeps its class. Any other one gets the class in which the model finds
-    all its places in the text likeliest, from the classes of the words before and after it.
-    """
-    classes = len(model.steps)
-    width = 2 * classes  # the class after the word, then the class before it
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    # In whole thousandths, so that sums do not depend on their order.
-    likely = np.rint(1000 * np.concatenate([model.steps.T, model.steps - model.sizes]))
+    # Both groupings use one shuffle. A word's list has one entry for each class at most.
+    return (texts.select("numbers", "others").mapInArrow(count, "word binary, class int").repartition("word")
+            .groupBy("word", "class").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("word").agg(F.collect_list(F.struct("class", "n")).alias("near")))
 
-    def count(batches):
-        own = len(shared.value.units)
-        numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
 
-        def rows():
-            seen = np.flatnonzero(total)
-            word, slot = np.divmod(seen, width)
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            packed = (total[seen].astype(np.int64) << SLOT_BITS) + slot
-            ends = pa.py_buffer(np.append(starts, len(seen)).astype(np.int32) * 8)
-            return pa.record_batch([pa.array([names[own + k] for k in word[starts].tolist()], pa.binary()),
-                                    pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(packed)])],
-                                   names=["word", "packed"])
-
-        for held in stretches(batches):
-            tokens = list(chain.from_iterable(held))
-            numbers.meet(tokens)
-            found = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-            at = np.frombuffer(bytes(numbers.classes), np.uint8)[found].astype(np.int64)
-            while (len(numbers) - own) * width > len(total):
-                total = np.concatenate([total, np.zeros_like(total)])
-            followed = np.delete(np.arange(len(tokens)), np.cumsum([len(part) for part in held]) - 1)
-            first, second = found[followed] - own, found[followed + 1] - own
-            slots = np.concatenate([(first * width + at[followed + 1])[first >= 0],
-                                    (second * width + classes + at[followed])[second >= 0]])
-            np.add.at(total, slots, np.int32(1))  # of the table's own type, which numpy adds much faster
-            if len(numbers) - own > PLACED - 15_000:
-                # The words met most often stay, as they will come again; only the others leave the task now.
-                names, table = list(numbers), total.reshape(-1, width)
-                stay = np.argsort(-table[:len(names) - own].sum(axis=1), kind="stable")[:PLACED // 3]
-                kept = table[stay]
-                table[stay] = 0
-                yield rows()
-                numbers, total = Numbers(shared.value), np.zeros(PLACED * width, np.int32)
-                numbers.add([names[own + k] for k in stay.tolist()])
-                total[:kept.size] = kept.ravel()
-        names = list(numbers)
-        yield rows()
+def near_table(batch: pa.RecordBatch, classes: int) -> np.ndarray:
+    """``near`` of the batch's words as a table of words by classes."""
+    near = batch.column("near")
+    word = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy(zero_copy_only=False))
+    at, n = (near.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+    return np.bincount(word * classes + at, n, len(near) * classes).reshape(-1, classes)
 
-    def choose(batches):
-        for batch in batches:
-            packs = [b"".join(p) for p in batch.column("packs").to_pylist()]
-            word = np.repeat(np.arange(len(packs)), [len(p) // 8 for p in packs])
-            n, slot = np.divmod(np.frombuffer(b"".join(packs), np.int64), 1 << SLOT_BITS)
-            near = np.bincount(word * width + slot, n, len(packs) * width).reshape(-1, width)
-            yield pa.record_batch([batch.column("word"), pa.array(near[:, :classes].sum(axis=1).astype(np.int64)),
-                                   pa.array((near @ likely).argmax(axis=1).astype(np.int32))], names=["word", "n", "class"])
-
-    # A word has a few rows from each task at most, as frequent ones stay there to the end.
-    others = (texts.select("text").mapInArrow(count, "word binary, packed binary")
-              .groupBy("word").agg(F.collect_list("packed").alias("packs"))
-              .mapInArrow(choose, "word binary, n long, class int"))
-    units = texts.sparkSession.createDataFrame(
-        [(bytearray(word), int(model.classes[1 + k])) for k, word in enumerate(model.units)], "word binary, class int")
-    return others.unionByName(counts.join(F.broadcast(units), "word"))
-
-
-def in_classes(docs: DataFrame, vocabulary: DataFrame, model: Model, table_size: int = 50_000) -> DataFrame:
-    """``(doc_id, held_out, n_tokens, n_known, log_counts, classes)`` for every row of ``docs``.
-
-    ``log_counts`` sums log10(count + 0.1) over the tokens. ``classes`` has one byte for the end
-    token before the text and one for each of its tokens. Frequent words are looked up in a table
-    of bounded size, all others by a join with ``vocabulary``.
-    """
-    frequent = most_frequent(vocabulary, table_size)
-    shared = docs.sparkSession.sparkContext.broadcast((
-        {word: k for k, (word, _, _) in enumerate(frequent)},
-        np.log10(np.array([n for _, n, _ in frequent] + [1 - UNSEEN]) + UNSEEN),  # the last one: 0 for other words
-        np.array([c for _, _, c in frequent] + [0], np.uint8), model))
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("log_counts", pa.float64()), ("classes", pa.binary()),
-                        ("word", pa.binary()), ("at", pa.int32())])
 
-    def table(rows, names):
-        columns = dict(zip(names, zip(*rows)))
-        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(rows), f.type)
-                                for f in schema], schema=schema)
+def others_in_classes(others: DataFrame, table: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``in_classes`` gives for the words of ``others`` in their likeliest classes."""
+    classes = len(table)
 
-    def run(batches):
-        numbers, logs, classes, (units, place, _, _) = shared.value
-        other = len(numbers)
-        for batch in batches:
-            own, rare = [], []
-            columns = zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "held_out", "text")))
-            for row, doc_id, held_out, text in columns:
-                tokens = [END, *words(text)]
-                found = np.array([numbers.get(w, other) for w in tokens])
-                at = classes[found]
-                missing = np.flatnonzero(found == other).tolist()
-                for k in missing:
-                    at[k] = place[units[tokens[k]]]
-                    rare.append((row, tokens[k], k))
-                # No word has a blank: the document's own row finds none, and spreads evenly in the join.
-                own.append((row, doc_id, held_out, len(tokens) - 1, int((found[1:] != other).sum()),
-                            float(logs[found[1:]].sum()), at.tobytes(), b" %d" % row))
-                if len(rare) > 200_000:
-                    yield table(rare, ("row", "word", "at"))
-                    rare = []
-            if own:
-                yield table(own, schema.names[:-1])
-            if rare:
-                yield table(rare, ("row", "word", "at"))
-
-    def complete(batches):
-        for batch in batches:
-            found = batch.column("found")
-            ends = np.append(0, np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False)))
-            at, chosen = (found.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            whole = []
-            for k, classes in enumerate(batch.column("classes").to_pylist()):
-                own = np.frombuffer(classes, np.uint8).copy()
-                own[at[ends[k]:ends[k + 1]]] = chosen[ends[k]:ends[k + 1]]
-                whole.append(own.tobytes())
-            yield batch.drop_columns(["found", "classes"]).append_column("classes", pa.array(whole, pa.binary()))
-
-    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, classes binary"
-    looked_up = (docs.select("row", "doc_id", "held_out", "text")
-                 .mapInArrow(run, f"row long, {kinds}, word binary, at int").join(vocabulary, "word", "left"))
-    counted = F.col("at") > 0  # the end token before the text is no token of it
-    return looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count_if(counted & F.col("n").isNotNull())).alias("n_known"),
-        (F.sum("log_counts") + F.sum(F.when(counted, F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).otherwise(0.0)))
-        .alias("log_counts"),
-        F.max("classes").alias("classes"),
-        F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("found"),
-    ).drop("row").mapInArrow(complete, kinds)
-
-
-def class_steps(texts: DataFrame, classes: int) -> np.ndarray:
-    """How often each class follows each other one in the ``classes`` of ``texts``."""
     def count(batches):
-        total = np.zeros(classes * classes, np.int64)
+        total = np.zeros((classes + 1, classes))
         for batch in batches:
-            for text in batch.column("classes").to_pylist():
-                at = np.frombuffer(text, np.uint8).astype(np.int64)
-                np.add.at(total, at[:-1] * classes + at[1:], 1)
+            near = near_table(batch, classes)
+            follow, members = in_classes(near, likeliest(near, table, distinct))
+            total[:-1] += follow
+            total[-1] += members
         seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+        yield pa.record_batch([pa.array(seen), pa.array(total.ravel()[seen])], names=["at", "n"])
 
-    table = np.zeros(classes * classes)
-    for pair, n in texts.select("classes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
-        table[pair] = n
-    return table.reshape(classes, classes)
+    found = np.zeros((classes + 1) * classes)
+    for at, n in others.select("near").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n")).collect():
+        found[at] = n
+    found = found.reshape(-1, classes)
+    return found[:-1], found[-1]
 
 
-def class_scores(texts: DataFrame, steps: np.ndarray, sizes: np.ndarray) -> DataFrame:
-    """Replace ``classes`` by ``class_score``, the model's log10 probability without the words' own counts."""
-    gains = steps - sizes
+def settle(near: np.ndarray, table: np.ndarray, distinct: np.ndarray, others: DataFrame | None = None):
+    """Move all words to their likeliest classes until the text gets no likelier.
 
-    def run(batches):
+    Returns the classes of the known words, whose neighbours are ``near``, the class counts that
+    placed all words last, and the counts that these places give.
+    """
+    def likelihood(x: np.ndarray) -> float:
+        part = lambda n: float((n * np.log10(np.maximum(n, 1))).sum())
+        return part(x) - part(x.sum(axis=0)) - part(x.sum(axis=1))
+
+    reached = -np.inf
+    while True:
+        places = likeliest(near, table, distinct)
+        new, members = in_classes(near, places)
+        if others is not None:
+            more, more_members = others_in_classes(others, table, distinct)
+            new, members = new + more, members + more_members
+        now = likelihood(new)
+        if now - reached <= LEAST_GAIN * new.sum():
+            return places, (table, distinct), (new, members)
+        reached, table, distinct = now, new, members
+
+
+def units_of(numbers: Numbers, frequent: int) -> np.ndarray:
+    """Unit of each number: the most frequent words are one each, all others go by their ending."""
+    known, size = len(numbers), len(numbers.endings)
+    single = min(frequent, known)
+    ending = {e: 1 + single + k for k, e in enumerate(numbers.endings)}
+    rest = [ending.get(word[-ENDING:], 0) for word in list(numbers)[single:]]
+    return np.array([0, *range(1, 1 + single), *rest, *range(1 + single, 1 + single + size)])
+
+
+def learn(texts: DataFrame, numbers: Numbers, counts: np.ndarray, classes: int = 48,
+          frequent: int = 1_000) -> tuple[Model, DataFrame]:
+    """The model of numbered ``texts``, and ``(word, n, class)`` for all words that are not known.
+
+    ``counts`` are those of the known words.
+    """
+    known = len(numbers)
+    units = units_of(numbers, frequent)
+    single = exchange(follow_counts(texts, units, units).T, classes)
+    groups = single[units]
+    own = np.arange(numbers.size) - 1
+    own[known + 1:] = -1
+
+    def known_neighbours() -> np.ndarray:
+        found = np.zeros((known, classes))
+        if known:
+            part = follow_counts(texts, groups, own)
+            found[:len(part), :part.shape[1]] = part
+        return found
+
+    near = known_neighbours()
+    groups[1:known + 1], _, _ = settle(near, *in_classes(near, groups[1:known + 1]))
+    near = known_neighbours()
+    others = other_neighbours(texts, groups, known).checkpoint()
+    places, last, reached = settle(near, *in_classes(near, groups[1:known + 1]), others)
+
+    def place(batches):
         for batch in batches:
-            found = [np.frombuffer(text, np.uint8) for text in batch.column("classes").to_pylist()]
-            scores = pa.array([float(gains[at[:-1], at[1:]].sum()) for at in found], pa.float64())
-            yield batch.drop_columns(["classes"]).append_column("class_score", scores)
+            near = near_table(batch, classes)
+            yield pa.record_batch([batch.column("word"), pa.array(near.sum(axis=1).astype(np.int64)),
+                                   pa.array(likeliest(near, *last).astype(np.int32))], names=["word", "n", "class"])
+
+    return Model(groups, places, counts, *fitted(*reached)), others.mapInArrow(place, "word binary, n long, class int")
+
+
+def scores(texts: DataFrame, model: Model, others: DataFrame) -> DataFrame:
+    """``(doc_id, held_out, n_tokens, n_known, log_counts, class_score)`` for every numbered text.
 
-    return texts.mapInArrow(run, texts.drop("classes").schema.add("class_score", "double"))
+    ``log_counts`` sums log10(count + 0.1) over the tokens, and ``class_score`` is the rest of the
+    model's log10 probability. Known words are scored in place, all ``others`` by a join.
+    """
+    known = len(model.places)
+    gains = model.steps - model.sizes
+    # A word never seen may belong to any class; it takes the share that each keeps for such words.
+    unseen = np.log10((10 ** gains).sum(axis=1))
+    places = np.concatenate([[0], model.places, np.zeros(len(model.groups) - known - 1, np.int64)])
+    logs = np.log10(np.concatenate([[1], model.counts + UNSEEN, np.ones(len(model.groups) - known - 1)]))
+    shared = texts.sparkSession.sparkContext.broadcast((model.groups, places, logs))
+    kinds = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, class_score double"
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                        ("n_known", pa.int64()), ("log_counts", pa.float64()), ("class_score", pa.float64()),
+                        ("word", pa.binary()), ("before", pa.int32())])
 
+    def table(size, **columns):
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                for f in schema], schema=schema)
 
-def score_documents(docs: DataFrame) -> DataFrame:
+    def run(batches):
+        groups, places, logs = shared.value
+        for batch in batches:
+            size = len(batch)
+            first, second, text = neighbours(batch)
+            before, missing = groups[first], unknown(second, known)
+            met = np.flatnonzero(~missing)
+            sums = lambda values: np.bincount(text[met], values, size)
+            row = batch.column("row").to_numpy()
+            # No word has a blank: the text's own row finds none, and spreads evenly in the join.
+            yield table(size, row=row, doc_id=batch.column("doc_id"), held_out=batch.column("held_out"),
+                        n_tokens=np.bincount(text, minlength=size), n_known=np.bincount(text[met], minlength=size),
+                        log_counts=sums(logs[second[met]]), class_score=sums(gains[before[met], places[second[met]]]),
+                        word=[b" %d" % k for k in row.tolist()])
+            missing = np.flatnonzero(missing)
+            yield table(len(missing), row=row[text[missing]], word=other_words(batch, missing, text),
+                        before=before[missing])
+
+    def value(batches):
+        for batch in batches:
+            columns = {f.name: batch.column(f.name) for f in schema if f.name not in ("word", "before")}
+            word = np.flatnonzero(batch.column("before").is_valid().to_numpy(zero_copy_only=False))
+            before = batch.column("before").drop_null().to_numpy()
+            n, at = (batch.column(c).fill_null(0).to_numpy()[word] for c in ("n", "class"))
+            for name, found in (("n_known", (n > 0).astype(np.int64)), ("log_counts", np.log10(n + UNSEEN)),
+                                ("class_score", np.where(n > 0, gains[before, at], unseen[before]))):
+                whole = columns[name].fill_null(0).to_numpy().copy()
+                whole[word] = found
+                columns[name] = pa.array(whole)
+            yield pa.record_batch(columns)
+
+    return (texts.mapInArrow(run, f"{kinds}, word binary, before int").join(others, "word", "left")
+            .mapInArrow(value, kinds).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
+                 *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "class_score"))).drop("row"))
+
+
+def number_words(counts: DataFrame, known: int = 100_000, endings: int = 600) -> tuple[Numbers, np.ndarray]:
+    """Numbers for about ``known`` most frequent words and the most frequent endings, and those words' counts."""
+    top = most_frequent(counts, known)
+    listed = (counts.groupBy(F.expr(f"substring(word, -{ENDING}, {ENDING})").alias("ending"))
+              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(endings).collect())
+    return Numbers([word for word, _ in top], [bytes(r["ending"]) for r in listed]), np.array([n for _, n in top], np.float64)
+
+
+def score_documents(docs: DataFrame, known: int = 100_000) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
 
     Learns from the rows whose ``held_out`` is false. ``score`` is the text's log10
@@ -425,17 +431,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scratch_root(docs.sparkSession)
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "held_out",
                        F.col("text").cast("string"))
-    texts = docs.where("not held_out")
-    counts = word_counts(texts).checkpoint()
+    counts = word_counts(docs.where("not held_out")).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, total = size["tokens"], size["tokens"] + UNSEEN * (size["distinct"] + 1)
-    model = learn(texts, counts)
-    vocabulary = word_classes(texts, counts, model).checkpoint()
-    found = in_classes(docs, vocabulary, model).checkpoint()
-    distinct = np.zeros(len(model.steps))
-    for at, n in vocabulary.groupBy("class").count().collect():
-        distinct[at] = n
-    scored = class_scores(found, *fitted(class_steps(found.where("not held_out"), len(distinct)), distinct))
+    numbers, known_counts = number_words(counts, known)
+    texts = numbered(docs, numbers).checkpoint()
+    scored = scores(texts, *learn(texts.where("not held_out"), numbers, known_counts))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("log_counts") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
                          (F.col("log_counts") + F.col("class_score")).alias("score"))

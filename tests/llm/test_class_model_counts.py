@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from survey_mart.llm import class_model
 
@@ -30,27 +31,52 @@ def test_base_scores_follow_from_word_counts(docs):
     assert {r.train_tokens for r in found} == {counts.total()} and all(r.score < 0 for r in found)
 
 
-def test_words_get_the_class_that_counting_by_hand_gives(docs):
-    texts = docs.where("not held_out")
-    counts = class_model.word_counts(texts).checkpoint()
-    model = class_model.learn(texts, counts, classes=5, frequent=40, endings=10)
-    near = {}
-    for r in texts.collect():
+def fit(docs, known, **settings):
+    """The parts of a model of ``docs`` with that many known words, and every word's class and count."""
+    counts = class_model.word_counts(docs.where("not held_out")).checkpoint()
+    numbers, sizes = class_model.number_words(counts, known, endings=10)
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    texts = class_model.numbered(rows, numbers).checkpoint()
+    model, others = class_model.learn(texts.where("not held_out"), numbers, sizes, **settings)
+    placed = {word: (int(c), int(n)) for word, c, n in zip(numbers, model.places, model.counts)}
+    return numbers, model, placed | {bytes(r["word"]): (r["class"], r["n"]) for r in others.collect()}
+
+
+@pytest.mark.parametrize("known", [0, 40, 100_000])
+def test_every_word_stands_in_its_likeliest_class(docs, monkeypatch, known):
+    monkeypatch.setattr(class_model, "LEAST_GAIN", 0)
+    numbers, model, placed = fit(docs, known, classes=5, frequent=20)
+    near, counts = {}, Counter()
+    for r in docs.where("not held_out").collect():
         tokens = [b"", *class_model.words(r.text)]
+        counts.update(tokens[1:])
         for a, b in zip(tokens, tokens[1:]):
-            place = lambda w: int(model.classes[model.units[w]])
-            near.setdefault(a, Counter())[0, place(b)] += 1
-            near.setdefault(b, Counter())[1, place(a)] += 1
-    likely = np.rint(1000 * np.stack([model.steps.T, model.steps - model.sizes]))
-    want = {w: (int(model.classes[model.units[w]]) if w in model.units
-                else int(sum(n * likely[side, c] for (side, c), n in own.items()).argmax())) for w, own in near.items()}
-    assert {bytes(r["word"]): r["class"] for r in class_model.word_classes(texts, counts, model).collect()} == want
-
-
-@pytest.mark.parametrize("stretch", [1, 7, 50_000])
-def test_cut_texts_keep_every_pair_of_neighbours(docs, monkeypatch, stretch):
-    monkeypatch.setattr(class_model, "STRETCH", stretch)
-    pairs = Counter(pair for held in class_model.stretches(docs.select("text").toArrow().to_batches())
-                    for tokens in held for pair in zip(tokens, tokens[1:]))
-    assert pairs == Counter(pair for r in docs.collect() for tokens in [[b"", *class_model.words(r.text)]]
-                            for pair in zip(tokens, tokens[1:]))
+            near.setdefault(b, Counter())[int(model.groups[numbers[a]])] += 1
+    assert {word: n for word, (_, n) in placed.items()} == counts
+    gains = np.rint(1000 * (model.steps - model.sizes))
+    gains[:, sorted(set(range(5)) - {c for c, _ in placed.values()})] = -1e6  # no word moves to an empty class
+    assert {word: c for word, (c, _) in placed.items()} == {
+        word: int(sum(n * gains[c] for c, n in own.items()).argmax()) for word, own in near.items()}
+
+
+@pytest.mark.parametrize("known", [0, 40, 100_000])
+def test_scores_follow_from_classes(docs, known):
+    numbers, model, placed = fit(docs, known)
+    steps, sizes = 10 ** model.steps, 10 ** model.sizes
+
+    def chance(a, b):
+        before = int(model.groups[numbers[a]])
+        if b in placed:
+            at, n = placed[b]
+            return steps[before, at] * (n + 0.1) / sizes[at]
+        return sum(steps[before] * 0.1 / sizes)
+
+    # All words and one unseen word make up everything that can follow.
+    assert sum(chance(b"", word) for word in [*placed, b"never seen"]) == pytest.approx(1)
+    want = sorted((r.doc_id, round(sum(math.log10(chance(a, b)) for a, b in zip([b"", *tokens], tokens)), 5))
+                  for r in docs.collect() for tokens in [class_model.words(r.text)])
+    counts = class_model.word_counts(docs.where("not held_out")).checkpoint()
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    texts = class_model.numbered(rows, numbers).checkpoint()
+    found = class_model.scores(texts, *class_model.learn(texts.where("not held_out"), numbers, model.counts)).collect()
+    assert sorted((r.doc_id, round(r.log_counts + r.class_score, 5)) for r in found) == want

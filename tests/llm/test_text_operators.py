@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from survey_mart.llm import (chat, class_model, encoding, exact_dedup, jobs, language_id, main_text, near_dedup, packing,
@@ -158,6 +159,15 @@ def test_documents_without_labels_stay_if_they_have_a_letter(spark):
     assert sorted(r.doc_id for r in jobs.in_known_language(spark, docs).collect()) == [0, 1]
 
 
+def class_parts(frame, known=100_000):
+    """A model of four classes, and every word of ``frame`` with its count and class."""
+    numbers, counts = class_model.number_words(class_model.word_counts(frame).checkpoint(), known)
+    texts = class_model.numbered(frame.withColumn("row", F.monotonically_increasing_id()), numbers).checkpoint()
+    model, others = class_model.learn(texts, numbers, counts, classes=4)
+    found = [{"word": word, "n": int(n), "class": int(c)} for word, n, c in zip(numbers, counts, model.places)]
+    return model, found + [r.asDict() for r in others.collect()]
+
+
 def test_class_model_sums_to_one_and_beats_single_words(spark):
     rng = random.Random(2)
     line = lambda: " ".join(rng.choice(kind) for _ in range(30) for kind in ("abcdefgh", "stuvwxyz"))
@@ -166,8 +176,7 @@ def test_class_model_sums_to_one_and_beats_single_words(spark):
     rows = class_model.score_documents(frame).collect()
     held = [r for r in rows if r.held_out]
     assert len(rows) == 60 and sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
-    counts = class_model.word_counts(frame).checkpoint()
-    model = class_model.learn(frame, counts, classes=4)
+    model, _ = class_parts(frame)
     assert np.allclose((10 ** model.steps).sum(axis=1), 1)
 
 
@@ -179,8 +188,7 @@ def test_class_model_learns_words_beyond_the_frequent_ones_from_their_neighbours
     held = [r for r in class_model.score_documents(frame).collect() if r.held_out]
     assert sum(r.score - r.base_score for r in held) > 0.25 * sum(r.n_tokens for r in held)
     texts = frame.where("not held_out")
-    counts = class_model.word_counts(texts).checkpoint()
-    found = class_model.word_classes(texts, counts, class_model.learn(texts, counts, classes=4)).collect()
+    _, found = class_parts(texts, known=2_000)
     assert Counter({bytes(r["word"]): r["n"] for r in found}) == Counter(
         w for r in texts.collect() for w in class_model.words(r.text))
     kinds = Counter((r["class"], bytes(r["word"])[:1]) for r in found if r["word"])
