@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from survey_mart.operators.flatten import flatten_submissions, with_response_count
-from survey_mart.plans import diagnostics, feed, identity, inference, model, repair, reports, research, runs
+from survey_mart.plans import (adjusted, diagnostics, feed, identity, inference, model, repair, reports, research, runs,
+                               themes)
 from survey_mart.plans.sql_steps import STEPS, append_sql_step
 from survey_mart.plans.store import RunPaused, TableStore, scratch_root
 from survey_mart.schemas import FACT_RESPONSE, MODEL_LOAD_ORDER, STAGING, SUBMISSION_FIELDS
@@ -244,6 +245,12 @@ def comments_export(spark: SparkSession, folder: str) -> DataFrame:
     return reports.comments_export(TableFolder(spark, folder).pulse_responses)
 
 
+def comment_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text comments grouped by what they are about, with the words that mark each theme."""
+    comments = reports.comments_export(TableFolder(spark, folder).pulse_responses)
+    return themes.comment_themes(comments.drop("participant_id"))
+
+
 def multi_select_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each option of a select-all question is chosen."""
     return reports.multi_select_counts(staging_of(spark, folder))
@@ -615,6 +622,11 @@ def nonresponse_weights(spark: SparkSession, folder: str, settings: LoadSettings
     return research.nonresponse_weights(t.dim_respondent, t.dim_survey, t.students, settings)
 
 
+def adjusted_favorable_rates(spark: SparkSession, folder: str, settings: LoadSettings = DEFAULT) -> DataFrame:
+    """Each student's favourable share in a school year as if all had answered every question."""
+    return adjusted.adjusted_favorable_rates(TableFolder(spark, folder).pulse_responses, settings)
+
+
 def research_extract(spark: SparkSession, folder: str, secret_path: str | None = None,
                      settings: LoadSettings = DEFAULT) -> DataFrame:
     """Answers without identities; the pseudonyms' secret is created at ``secret_path`` (or in the shared folder) once."""
