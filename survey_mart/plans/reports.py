@@ -300,23 +300,24 @@ def multi_select_counts(staging: DataFrame) -> DataFrame:
     An answer is a distinct (submission id, question id); a question is select-all
     when some answer to it holds two or more distinct choices, spellings of one label not counted.
     """
-    answers = staging.select("id", "responses_question_id", "choice").distinct()
-    per_answer = answers.groupBy("id", "responses_question_id").agg(
-        F.countDistinct(fold("choice")).alias("_n")
-    )
-    per_question = per_answer.groupBy("responses_question_id").agg(
-        F.max("_n").alias("_most"), F.count(F.lit(1)).alias("_answers")
+    question = F.col("responses_question_id")
+    chosen = staging.where(question.isNotNull()).groupBy(question, "id", fold("choice").alias("label")).agg(
+        F.min("choice").alias("option"))
+    answers = chosen.groupBy(question, "id").agg(
+        F.count("label").alias("_n"), F.collect_list(F.struct(F.lit(False).alias("whole"), "label", "option")).alias("_options"))
+    # Each answer counts for its options and once for the question as a whole.
+    whole = F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("label"),
+                     F.lit(None).cast("string").alias("option"))
+    counted = answers.select(question, "id", "_n", F.inline(F.array_append("_options", whole))).groupBy(
+        question, "whole", "label").agg(
+        F.min("option").alias("option"), F.count("id").alias("answers"), F.count(F.lit(1)).alias("_all"),
+        F.max("_n").alias("_most"))
+    options = counted.groupBy(question).agg(
+        F.max(F.when(F.col("whole"), F.col("_all"))).alias("_answers"), F.max("_most").alias("_most"),
+        F.collect_list(F.when(~F.col("whole"), F.struct("label", "option", "answers"))).alias("_options"),
     ).where(F.col("_most") >= 2)
-    options = answers.groupBy("responses_question_id", fold("choice").alias("label")).agg(
-        F.min("choice").alias("option"), F.countDistinct("id").alias("answers")
-    )
-    out = options.join(per_question, "responses_question_id", "left_semi").join(
-        per_question.select("responses_question_id", "_answers"), "responses_question_id"
-    )
-    return out.select(
-        F.col("responses_question_id").alias("question_id"), "label", "option", "answers",
-        (F.col("answers") / F.col("_answers")).alias("share"),
-    )
+    return options.select(question.alias("question_id"), "_answers", F.inline("_options")).select(
+        "question_id", "label", "option", "answers", (F.col("answers") / F.col("_answers")).alias("share"))
 
 
 def skip_rate_by_question(landed: DataFrame) -> DataFrame:
