@@ -153,7 +153,7 @@ def new_respondents(staging: DataFrame, dim_survey: DataFrame, students: DataFra
     keys = respondent_keys(staging, dim_survey, settings)
     loaded = dim_respondent.select(
         F.col("respondent_key").alias("_r_key"), F.col("survey_key").alias("_r_survey")
-    )
+    ).hint("merge")
     fresh = keys.join(
         loaded,
         (keys["participant_id"] == loaded["_r_key"]) & (keys["survey_key"] == loaded["_r_survey"]),

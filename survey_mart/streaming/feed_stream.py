@@ -1,7 +1,8 @@
 """Streaming jobs over fetched feed pages.
 
-Pages are read with the file source as they land (``maxFilesPerTrigger`` bounds a
-micro-batch) and parsed by the same code as the batch jobs. Outputs go through
+Pages are read with the file source as they land and parsed by the same code as the
+batch jobs. A micro-batch is bounded by its bytes, not by its number of files: each batch
+has a fixed cost (state, lookups), which many small page files must not multiply. Outputs go through
 sinks that survive restarts without loss or repeats:
 
 * ``foreachBatch`` writes each micro-batch into its own ``batch_id=N`` partition
@@ -32,6 +33,9 @@ from survey_mart.sources.feed_pages import land_pages, rejected_pages
 
 BATCH = "batch_id"
 
+# Size of the page files (compressed) that one micro-batch reads, about.
+BATCH_BYTES = 128 << 20
+
 
 def page_stream(spark: SparkSession, pages_path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,6 +43,8 @@ def page_stream(spark: SparkSession, pages_path: str,
     reader = spark.readStream.schema(FEED_PAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(pages_path)
 
 

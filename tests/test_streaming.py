@@ -88,3 +88,16 @@ def test_fact_stream_matches_batch_facts(spark, odd):
     want = fact_rows(staging, t.dim_survey, t.dim_question, t.dim_respondent, LoadSettings(),
                      as_of=None, carry=["page_id"])
     assert bag(jobs.stream_fact_load(spark, odd)) == bag(want)
+
+
+def test_many_small_page_files_make_one_batch(spark, tmp_path):
+    # Made-up pages: submission "b" comes again on every page.
+    pages = [(n, n, 200, f'[{{"id": "a{n}"}}, {{"id": "b"}}]') for n in range(6)]
+    spark.createDataFrame(pages, "page_id long, page_no int, http_status int, body string").withColumn(
+        "fetched_at", F.lit("2025-06-01").cast("timestamp")).repartition(6, "page_id").write.option(
+        "maxRecordsPerFile", 1).parquet(f"{tmp_path}/feed_pages.parquet")
+    first = feed_stream.first_submissions(jobs._pages_stream(spark, str(tmp_path)))
+    feed_stream.run_until_caught_up(feed_stream.append_stream(first, f"{tmp_path}/out", f"{tmp_path}/ckpt"))
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert {r["batch_id"] for r in out.collect()} == {0}
+    assert {(r["id"], r["page_id"]) for r in out.collect()} == {(f"a{n}", n) for n in range(6)} | {("b", 0)}
