@@ -294,7 +294,7 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
     bound, so open windows count); ``as_of=None`` or ``lookback=None`` loads every
     window. Nothing is de-duplicated: repeated staging or dimension rows multiply.
     Survey and question lookups are broadcast; the respondent dimension grows with
-    the feed, so that join shuffles on (participant id, survey key), the only
+    the feed, so that join always shuffles on (participant id, survey key), the only
     shuffle of the fact load. ``carry`` columns of staging (such as ``page_id``)
     are kept in front of the fact columns.
     """
@@ -322,7 +322,7 @@ def fact_rows(staging: DataFrame, dim_survey: DataFrame, dim_question: DataFrame
     )
     respondents = dim_respondent.select(
         "respondent_key", F.col("survey_key").alias("_r_survey")
-    )
+    ).hint("merge")
     rows = rows.join(
         respondents,
         (rows["participant_id"] == respondents["respondent_key"])

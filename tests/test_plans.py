@@ -54,6 +54,11 @@ def test_fact_lookups_are_broadcast_hash_joins(spark, small):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_facts_never_broadcast_the_respondents(spark, small):
+    plan = plan_of(jobs.fact_response(spark, small))
+    assert "SortMergeJoin" in plan
+
+
 def test_new_respondents_never_broadcast_the_roster_or_the_respondents(spark, small):
     assert plan_of(jobs.dim_respondent(spark, small)).count("SortMergeJoin Inner") + plan_of(
         jobs.dim_respondent(spark, small)).count("SortMergeJoin LeftAnti") >= 2
