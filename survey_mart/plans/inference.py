@@ -18,6 +18,7 @@ from survey_mart.operators.lookups import broadcast_if_small
 from survey_mart.plans.model import new_response_items
 from survey_mart.plans.store import scratch_root
 from survey_mart.settings import LoadSettings
+from survey_mart.sources.tables import grouping_tasks
 
 
 def infer_response_types(staging: DataFrame, dim_response_item: DataFrame,
@@ -96,20 +97,9 @@ def assistance_examples(landed: DataFrame) -> DataFrame:
     asked = landed.where(true_text("needs_assistance_asked")
                          & F.col("needs_assistance").isNotNull()
                          & F.col("id").isNotNull())
-    latest = asked.groupBy("id").agg(F.max_by(
-        F.struct("needs_assistance", "responses", "pulse_id", "pulse_respondent_type",
-                 "responded_at"),
-        F.struct("fetched_at", "page_no")).alias("s"))
-    rows = latest.select(
-        "id",
-        true_text("s.needs_assistance").cast("double").alias("label"),
-        text_to_timestamp("s.responded_at").alias("responded_at"),
-        F.col("s.responses").alias("responses"),
-        F.concat(F.lit("survey="), F.coalesce(text_to_long("s.pulse_id").cast("string"),
-                                              F.lit("?"))).alias("_survey"),
-        F.concat(F.lit("audience="), F.coalesce(F.lower("s.pulse_respondent_type"),
-                                                F.lit("?"))).alias("_audience"),
-    )
+    responded_at = text_to_timestamp("responded_at")
+    survey = F.concat(F.lit("survey="), F.coalesce(text_to_long("pulse_id").cast("string"), F.lit("?")))
+    audience = F.concat(F.lit("audience="), F.coalesce(F.lower("pulse_respondent_type"), F.lit("?")))
 
     def answer_tokens(a):
         qid = F.concat(F.lit("q"), F.coalesce(F.trim(a["question_id"]), F.lit("?")))
@@ -128,13 +118,16 @@ def assistance_examples(landed: DataFrame) -> DataFrame:
                                    lambda a: F.coalesce(answer_tokens(a),
                                                         F.array().cast("array<string>"))))
     when_tokens = F.array(
-        F.concat(F.lit("weekday="), F.coalesce(F.dayofweek("responded_at").cast("string"),
-                                               F.lit("?"))),
-        F.concat(F.lit("hour="), F.coalesce(F.hour("responded_at").cast("string"), F.lit("?"))),
+        F.concat(F.lit("weekday="), F.coalesce(F.dayofweek(responded_at).cast("string"), F.lit("?"))),
+        F.concat(F.lit("hour="), F.coalesce(F.hour(responded_at).cast("string"), F.lit("?"))),
     )
-    return rows.select(
-        "id", "label", "responded_at",
-        F.concat(tokens, F.array("_survey", "_audience"), when_tokens).alias("tokens"))
+    # Only the words travel to where a submission's copies meet, not the nested answers.
+    copies = asked.select(
+        "id", F.struct("fetched_at", "page_no").alias("_landed"),
+        F.struct(true_text("needs_assistance").cast("double").alias("label"), responded_at.alias("responded_at"),
+                 F.concat(tokens, F.array(survey, audience), when_tokens).alias("tokens")).alias("s"))
+    latest = copies.repartition(grouping_tasks(landed), "id").groupBy("id").agg(F.max_by("s", "_landed").alias("s"))
+    return latest.select("id", "s.label", "s.responded_at", "s.tokens")
 
 
 def predict_needs_assistance(landed: DataFrame, split: datetime = datetime(2025, 1, 1),

@@ -12,6 +12,7 @@ from survey_mart import jobs, schemas
 from survey_mart.operators.flatten import flatten_submissions
 from survey_mart.plans import identity, inference
 from survey_mart.settings import LoadSettings
+from survey_mart.sources import tables
 from survey_mart.sources.tables import TableFolder
 
 
@@ -104,6 +105,12 @@ def test_new_label_on_agreement_questions_is_guessed_by_co_occurrence(spark):
     assert got["Art"]["method"] == "none"
 
 
+def test_a_longer_history_is_learned_from_in_more_tasks(spark, small, monkeypatch):
+    landed = TableFolder(spark, small).pulse_responses
+    monkeypatch.setattr(tables, "SUBMISSIONS_PER_TASK", 20)
+    assert inference.assistance_examples(landed).rdd.getNumPartitions() == landed.count() // 20 + 1
+
+
 def test_needs_assistance_scores_rank_well(spark, medium):
     scores = jobs.predict_needs_assistance(spark, medium)
     examples = inference.assistance_examples(TableFolder(spark, medium).pulse_responses)
