@@ -39,13 +39,16 @@ BATCH_BYTES = 128 << 20
 
 def page_stream(spark: SparkSession, pages_path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed pages as a stream from a folder (or file pattern) where page files land."""
+    """Feed pages as a stream from a folder (or file pattern) where page files land.
+
+    A file can hold many pages, each with much JSON to parse, so pages are dealt over all cores.
+    """
     reader = spark.readStream.schema(FEED_PAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(pages_path)
+    return reader.parquet(pages_path).repartition(spark.sparkContext.defaultParallelism)
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -105,7 +108,7 @@ def _first_rows(key_cols: list[str], order_cols: list[str], schema: T.StructType
         for chunk in chunks:
             if chunk.empty:
                 continue
-            top = chunk.sort_values(order_cols, kind="mergesort").head(1)
+            top = chunk if len(chunk) == 1 else chunk.sort_values(order_cols, kind="mergesort").head(1)
             if best is None or tuple(top[order_cols].iloc[0]) < tuple(best[order_cols].iloc[0]):
                 best = top
         if best is None:

@@ -101,3 +101,8 @@ def test_many_small_page_files_make_one_batch(spark, tmp_path):
     out = spark.read.parquet(f"{tmp_path}/out")
     assert {r["batch_id"] for r in out.collect()} == {0}
     assert {(r["id"], r["page_id"]) for r in out.collect()} == {(f"a{n}", n) for n in range(6)} | {("b", 0)}
+
+
+def test_streamed_pages_are_dealt_over_all_cores(spark, odd):
+    stream = jobs._pages_stream(spark, odd)
+    assert f"Repartition {spark.sparkContext.defaultParallelism}, true" in stream._jdf.queryExecution().logical().toString()
