@@ -64,6 +64,11 @@ def test_new_respondents_never_broadcast_the_roster_or_the_respondents(spark, sm
         jobs.dim_respondent(spark, small)).count("SortMergeJoin LeftAnti") >= 2
 
 
+def test_pages_are_parsed_after_they_are_dealt_over_tasks(spark, small):
+    plan = plan_of(jobs.land_feed_pages(spark, small))
+    assert plan.index("from_json") > plan.rindex("RoundRobinPartitioning")
+
+
 def test_scans_read_only_the_fields_a_job_uses(spark, small):
     plan = plan_of(jobs.dim_respondent(spark, small))
     landed_scan = [line for line in plan.splitlines()
