@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from survey_mart import jobs
+from survey_mart.plans import reports
 
 BATCH_JOBS = [
     "flatten_responses", "flatten_keep_empty", "incremental_cursor", "dim_survey",
@@ -69,6 +71,11 @@ def test_pages_are_parsed_after_they_are_dealt_over_tasks(spark, small):
     assert plan.index("from_json") > plan.rindex("RoundRobinPartitioning")
 
 
+def test_select_all_answers_are_grouped_in_the_given_number_of_tasks(spark, small):
+    plan = plan_of(reports.multi_select_counts(jobs.staging_of(spark, small), 37))
+    assert re.search(r"hashpartitioning\(id#\d+, 37\), REPARTITION_BY_NUM", plan)
+
+
 def test_scans_read_only_the_fields_a_job_uses(spark, small):
     plan = plan_of(jobs.dim_respondent(spark, small))
     landed_scan = [line for line in plan.splitlines()
