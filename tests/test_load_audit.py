@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from survey_mart import jobs
 from survey_mart.plans.sql_steps import append_sql_step
+from survey_mart.plans.store import TableStore, names_in
 from survey_mart.schemas import MODEL_LOAD_ORDER
 from survey_mart.settings import LoadSettings
 from survey_mart.sources.feed_pages import land_pages
@@ -49,3 +50,10 @@ def test_stored_statement_counts_what_belongs_to_each_survey(spark, odd, tmp_pat
     store = jobs.seeded_store(spark, odd)
     assert append_sql_step(spark, store, other, LoadSettings()) == "survey_names"
     assert store.read_plain("survey_names").columns == ["name"]
+
+
+def test_weekly_runs_write_no_copy_of_the_landed_history(spark, odd, monkeypatch):
+    stores, fresh = [], TableStore.fresh
+    monkeypatch.setattr(TableStore, "fresh", lambda *a, **k: stores.append(fresh(*a, **k)) or stores[-1])
+    runs_done = jobs.load_audit(spark, odd).select("load_id").distinct().count()
+    assert len(names_in(spark, f"{stores[0].root}/staging")) == runs_done
